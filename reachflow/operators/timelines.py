@@ -45,13 +45,15 @@ def _empty_likes():
 
 def upload_photos(events: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """One row per photo key (username, photo_id) with its tick and photo fields;
-    when several uploads share owner and second, the greatest fields win."""
+    when several uploads share owner and second, the one with the greatest
+    message coordinates wins."""
     ups = events.where((F.col("event") == PHOTO_UPLOAD) & F.col("username").isNotNull())
-    fields = F.struct(
-        F.col("tags").alias("g_tags"), "latitude", "longitude", "photo_link"
+    latest = F.struct(
+        "msg_topic", "msg_partition", "msg_offset",
+        F.struct(F.col("tags").alias("g_tags"), "latitude", "longitude", "photo_link").alias("f"),
     )
     return ups.groupBy(F.col("username"), F.col("created_time").alias("photo_id")).agg(
-        F.max(fields).alias("_f"), F.min("event_time").alias("_t")
+        F.max(latest)["f"].alias("_f"), F.min("event_time").alias("_t")
     ).select(
         "username",
         "photo_id",

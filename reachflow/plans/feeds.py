@@ -13,6 +13,7 @@ from reachflow.plans.graph import wire_events
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, POST_COLUMNS
 from reachflow.sources.events import read_events
 from reachflow.sources.stores import merge_touched_buckets, scan_by_key, write_bucketed
+from reachflow.plans.sql import EVENTS_CTE, WIRE_CTE
 from reachflow.sources.tables import new_run_dir, read_table
 
 
@@ -129,3 +130,153 @@ def home_timelines_merge(spark: SparkSession, root: str) -> DataFrame:
     hist = follow_history(inputs.stored_edges(spark, root), changes)
     base = TL.home_timelines(_timelines(spark, root), inputs.photo_events(spark, root), hist)
     return TL.home_timelines(base, live, hist)
+
+
+# DuckDB statements of the feed jobs (see plans.sql).
+REACTION_DELTAS_SQL = EVENTS_CTE + """
+SELECT followed_username AS username, photo_id, make_timestamp(floor(es / 90)::BIGINT * 90 * 1000000) AS tick_start,
+       coalesce(list_sort(list_distinct(list(follower_username) FILTER (WHERE event = 'like'))), []) AS g_likes,
+       coalesce(list_sort(list_distinct(list({'commenter': follower_username, 'text': text}) FILTER (WHERE event = 'comment'))), []) AS g_comments
+FROM evs
+WHERE event IN ('like', 'comment') AND followed_username IS NOT NULL AND photo_id IS NOT NULL AND follower_username IS NOT NULL
+GROUP BY ALL
+"""
+
+_PHOTO_CTE = """
+, up1 AS (
+  SELECT username, created_time AS photo_id, floor(min(es) / 90)::BIGINT AS tick,
+         max({'t': msg_topic, 'p': msg_partition, 'o': msg_offset,
+              'f': {'g_tags': tags, 'latitude': latitude, 'longitude': longitude, 'photo_link': photo_link}}).f AS f
+  FROM evs WHERE event = 'photo-upload' AND username IS NOT NULL GROUP BY ALL
+), rx1 AS (
+  SELECT DISTINCT followed_username AS username, photo_id, follower_username AS reactor, event,
+         CASE WHEN event = 'comment' THEN text END AS text, floor(es / 90)::BIGINT AS tick
+  FROM evs WHERE event IN ('like', 'comment')
+    AND followed_username IS NOT NULL AND photo_id IS NOT NULL AND follower_username IS NOT NULL
+)
+"""
+
+USER_POSTS_SQL = EVENTS_CTE + _PHOTO_CTE + """
+, keys AS (
+  SELECT username, photo_id FROM up1 UNION SELECT username, photo_id FROM rx1
+  UNION SELECT username, photo_id FROM post_state
+), lk AS (
+  SELECT username, photo_id, list(DISTINCT reactor) AS l FROM rx1 WHERE event = 'like' GROUP BY ALL
+), cm AS (
+  SELECT username, photo_id, list(DISTINCT {'commenter': reactor, 'text': text}) AS c FROM rx1 WHERE event = 'comment' GROUP BY ALL
+)
+SELECT k.username, k.photo_id,
+       list_sort(list_distinct(coalesce(cm.c, []) || coalesce(p.g_comments, []))) AS g_comments,
+       list_sort(list_distinct(coalesce(lk.l, []) || coalesce(p.g_likes, []))) AS g_likes,
+       CASE WHEN u.f IS NOT NULL THEN u.f.g_tags ELSE p.g_tags END AS g_tags,
+       CASE WHEN u.f IS NOT NULL THEN u.f.latitude ELSE p.latitude END AS latitude,
+       CASE WHEN u.f IS NOT NULL THEN u.f.longitude ELSE p.longitude END AS longitude,
+       CASE WHEN u.f IS NOT NULL THEN u.f.photo_link ELSE p.photo_link END AS photo_link
+FROM keys k
+LEFT JOIN up1 u USING (username, photo_id)
+LEFT JOIN lk USING (username, photo_id)
+LEFT JOIN cm USING (username, photo_id)
+LEFT JOIN post_state p USING (username, photo_id)
+"""
+
+_DELIVERY_CTE = _PHOTO_CTE + """
+, dup AS (
+  SELECT g.fr AS viewer, u.username, u.photo_id, u.f
+  FROM up1 u JOIN gall g ON g.fu = u.username AND g.tick <= u.tick
+  GROUP BY g.fr, u.username, u.photo_id, u.f HAVING arg_max(g.present, g.tick)
+), drx AS (
+  SELECT g.fr AS viewer, r.username, r.photo_id, r.reactor, r.event, r.text
+  FROM rx1 r JOIN gall g ON g.fu = r.username AND g.tick <= r.tick
+  GROUP BY g.fr, r.username, r.photo_id, r.reactor, r.event, r.text, r.tick HAVING arg_max(g.present, g.tick)
+)
+"""
+
+_HOME_CTE = """
+, keys AS (
+  SELECT viewer, photo_id, username FROM dup UNION SELECT viewer, photo_id, username FROM drx
+  UNION SELECT timeline_username, photo_id, photo_username FROM timeline_state
+), lk AS (
+  SELECT viewer, photo_id, username, list(DISTINCT reactor) AS l FROM drx WHERE event = 'like' GROUP BY ALL
+), cm AS (
+  SELECT viewer, photo_id, username, list(DISTINCT {'commenter': reactor, 'text': text}) AS c FROM drx WHERE event = 'comment' GROUP BY ALL
+), home AS (
+  SELECT k.viewer AS timeline_username, k.photo_id, k.username AS photo_username,
+         list_sort(list_distinct(coalesce(cm.c, []) || coalesce(t.g_comments, []))) AS g_comments,
+         list_sort(list_distinct(coalesce(lk.l, []) || coalesce(t.g_likes, []))) AS g_likes,
+         CASE WHEN d.f IS NOT NULL THEN d.f.g_tags ELSE t.g_tags END AS g_tags,
+         CASE WHEN d.f IS NOT NULL THEN d.f.latitude ELSE t.photo_latitude END AS photo_latitude,
+         CASE WHEN d.f IS NOT NULL THEN d.f.photo_link ELSE t.photo_link END AS photo_link,
+         CASE WHEN d.f IS NOT NULL THEN d.f.longitude ELSE t.photo_longitude END AS photo_longitude
+  FROM keys k
+  LEFT JOIN dup d ON d.viewer = k.viewer AND d.photo_id = k.photo_id AND d.username = k.username
+  LEFT JOIN lk ON lk.viewer = k.viewer AND lk.photo_id = k.photo_id AND lk.username = k.username
+  LEFT JOIN cm ON cm.viewer = k.viewer AND cm.photo_id = k.photo_id AND cm.username = k.username
+  LEFT JOIN timeline_state t ON t.timeline_username = k.viewer AND t.photo_id = k.photo_id AND t.photo_username = k.username
+), page AS (
+  SELECT timeline_username, row_number() OVER (PARTITION BY timeline_username ORDER BY photo_id DESC, photo_username)::INTEGER AS rank,
+         photo_id, photo_username, g_comments, g_likes, g_tags, photo_latitude, photo_link, photo_longitude
+  FROM home QUALIFY rank <= 20
+)
+"""
+
+HOME_TIMELINES_SQL = EVENTS_CTE + _DELIVERY_CTE + _HOME_CTE + """
+SELECT * FROM home
+"""
+
+TIMELINE_PAGE_SQL = EVENTS_CTE + _DELIVERY_CTE + _HOME_CTE + """
+SELECT * FROM page
+"""
+
+FEED_CARDS_SQL = EVENTS_CTE + _DELIVERY_CTE + _HOME_CTE + """
+SELECT timeline_username, rank, photo_id, photo_username, g_tags, photo_link, len(g_likes)::INTEGER AS like_count,
+       array_to_string(g_likes, ',') AS liked_by
+FROM page WHERE photo_link IS NOT NULL AND photo_link <> ''
+"""
+
+FEED_COMMENTS_SQL = EVENTS_CTE + _DELIVERY_CTE + _HOME_CTE + """
+SELECT timeline_username, rank, photo_id, photo_username, (generate_subscripts(g_comments, 1) - 1)::INTEGER AS pos,
+       unnest(g_comments).commenter AS commenter, unnest(g_comments).text AS text
+FROM page WHERE photo_link IS NOT NULL AND photo_link <> ''
+"""
+
+FAN_OUT_PHOTOS_SQL = EVENTS_CTE + _DELIVERY_CTE + """
+SELECT viewer AS timeline_username, photo_id, username AS photo_username, f.g_tags AS g_tags,
+       f.latitude AS photo_latitude, f.photo_link AS photo_link, f.longitude AS photo_longitude
+FROM dup
+"""
+
+FAN_OUT_LIKES_SQL = EVENTS_CTE + _DELIVERY_CTE + """
+SELECT DISTINCT viewer AS timeline_username, photo_id, username AS photo_username, reactor AS liker
+FROM drx WHERE event = 'like'
+"""
+
+FAN_OUT_COMMENTS_SQL = EVENTS_CTE + _DELIVERY_CTE + """
+SELECT DISTINCT viewer AS timeline_username, photo_id, username AS photo_username, reactor AS commenter, text
+FROM drx WHERE event = 'comment'
+"""
+
+CONFORM_POSTS_TO_TIMELINE_SQL = """
+SELECT username AS timeline_username, photo_id, username AS photo_username, coalesce(g_comments, []) AS g_comments,
+       coalesce(g_likes, []) AS g_likes, g_tags, latitude AS photo_latitude, photo_link, longitude AS photo_longitude
+FROM post_state
+"""
+
+APPEND_COMMENTS_SQL = EVENTS_CTE + """
+, c AS (
+  SELECT followed_username AS username, photo_id,
+         list({'commenter': follower_username, 'text': text} ORDER BY created_time, msg_topic, msg_partition, msg_offset) AS l
+  FROM evs WHERE event = 'comment' AND followed_username IS NOT NULL AND photo_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.username, p.photo_id, coalesce(p.g_comments, []) || coalesce(c.l, []) AS comments
+FROM post_state p LEFT JOIN c USING (username, photo_id)
+"""
+
+USER_DIRECTORY_SQL = EVENTS_CTE + """
+, s AS (
+  SELECT username, max({'created_time': created_time, 'full_name': full_name}) AS m
+  FROM evs WHERE event = 'create-user' AND username IS NOT NULL GROUP BY username
+)
+SELECT username, m.created_time AS created_time, m.full_name AS full_name FROM s
+UNION ALL
+SELECT username, created_time, full_name FROM user_profiles WHERE username NOT IN (SELECT username FROM s)
+"""

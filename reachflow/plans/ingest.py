@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reachflow.functions.text import derive_username
 from reachflow.functions.time import utc_date_text, utc_text
 from reachflow.operators import extract, reports
-from reachflow.plans.sql import EVENTS_CTE
+from reachflow.plans.sql import EVENTS_CTE, WIRE_CTE
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, MESSAGE_KEY, PHOTO_UPLOAD, PAYLOAD_FIELDS
 from reachflow.sources import archive, messages, publish
 from reachflow.sources.events import distinct_messages, read_events
@@ -173,11 +173,23 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
     return messages.parse_events(read_table(spark, root, "wire_messages"))
 
 
+PARSE_EVENTS_SQL = WIRE_CTE + """
+SELECT msg_topic, msg_partition, msg_offset, msg_key, arrival_time, event, created_time, partition_date, username,
+       full_name, tags, photo_link, latitude, longitude, follower_username, followed_username, photo_id, text, event_time
+FROM wev
+"""
+
+
 def reject_messages(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine of raw messages that cannot become events, with reason."""
     return messages.reject_messages(read_table(spark, root, "wire_messages"))
 
 
+REJECT_MESSAGES_SQL = WIRE_CTE + """
+SELECT msg_topic, msg_partition, msg_offset, arrival_time, value, reason FROM wr WHERE reason IS NOT NULL
+"""
+
+
 def publish_events(spark: SparkSession, root: str) -> DataFrame:
     """Encode the log's events as keyed JSON messages routed by type, write them to
     a topic-partitioned message folder and return what was sent."""

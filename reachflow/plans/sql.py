@@ -61,3 +61,45 @@ AUDIENCE_CTE = """
   HAVING arg_max(present, tick)
 )
 """
+
+# Distinct raw live messages classified as usable events or rejects.
+WIRE_CTE = """
+WITH wm AS (
+  SELECT DISTINCT ON (msg_topic, msg_partition, msg_offset) * FROM wire_messages
+), wj AS (
+  SELECT *, CASE WHEN json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+                 THEN value END AS js
+  FROM wm
+), wp AS (
+  SELECT msg_topic, msg_partition, msg_offset, msg_key, arrival_time, value, js,
+         json_extract_string(js, '$.event') AS event,
+         json_extract_string(js, '$.created_time') AS created_time,
+         json_extract_string(js, '$.partition_date') AS pd,
+         json_extract_string(js, '$.username') AS username,
+         json_extract_string(js, '$.full_name') AS full_name,
+         json_extract_string(js, '$.tags') AS tags,
+         json_extract_string(js, '$.photo_link') AS photo_link,
+         json_extract_string(js, '$.latitude') AS latitude,
+         json_extract_string(js, '$.longitude') AS longitude,
+         json_extract_string(js, '$.follower_username') AS follower_username,
+         json_extract_string(js, '$.followed_username') AS followed_username,
+         json_extract_string(js, '$.photo_id') AS photo_id,
+         json_extract_string(js, '$.text') AS text
+  FROM wj
+), wc AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(created_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(created_time, '%Y-%m-%d %H:%M:%S') END AS et,
+  FROM wp
+), wr AS (
+  SELECT *, CASE WHEN js IS NULL THEN 'not_json' WHEN event IS NULL THEN 'no_event'
+                 WHEN et IS NULL THEN 'bad_time' END AS reason
+  FROM wc
+), wev AS (
+  SELECT msg_topic, msg_partition, msg_offset, msg_key, arrival_time, event, created_time,
+         coalesce(pd, substr(created_time, 1, 10)) AS partition_date, username, full_name, tags, photo_link,
+         latitude, longitude, follower_username, followed_username, photo_id, text, et AS event_time,
+         epoch(et)::BIGINT AS es
+  FROM wr WHERE reason IS NULL
+)
+"""
