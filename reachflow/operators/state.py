@@ -33,9 +33,15 @@ def upsert_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> D
 
 
 def replace_rows(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace whole rows by key; other keys stay as they are."""
+    """Replace whole rows by key (a NULL key part matches NULL); other keys stay
+    as they are."""
     keys = list(keys)
-    kept = target.join(updates.select(*keys), keys, "left_anti")
+    u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    cond = None
+    for k in keys:
+        c = target[k].eqNullSafe(u[f"_u_{k}"])
+        cond = c if cond is None else cond & c
+    kept = target.join(u, cond, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "bucket"
 
@@ -42,8 +43,13 @@ def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int)
     df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
-def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A bucketed table, with its bucket column; give ``schema`` (without the
+    bucket column) when the table may hold no rows yet."""
+    if schema is None:
+        return spark.read.parquet(path)
+    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+    return spark.read.schema(full).parquet(path)
 
 
 def merge_touched_buckets(
@@ -55,6 +61,7 @@ def merge_touched_buckets(
     buckets: int,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     staging: str,
+    schema: T.StructType | None = None,
 ) -> list[int]:
     """Apply ``batch`` to the bucketed table at ``path``, rewriting only the
     buckets whose keys the batch touches.
@@ -63,17 +70,18 @@ def merge_touched_buckets(
     brought to the driver; the old rows of those buckets are read with partition
     pruning, merged, staged, then swapped in with a dynamic partition overwrite,
     so the table is never overwritten while it is being read. ``merge(old,
-    batch)`` must be idempotent, which makes a retried batch harmless.
+    batch)`` must be idempotent, which makes a retried batch harmless. Give
+    ``schema`` (without the bucket column) while the table may hold no rows.
     """
     bucket = bucket_of(batch_keys, buckets)
     touched = sorted(r[0] for r in batch.select(bucket.alias(BUCKET)).distinct().collect())
     if not touched:
         return []
-    old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    old = read_bucketed(spark, path, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets))
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
+        spark.read.schema(merged.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
