@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from reachflow.operators import reach as R
@@ -36,7 +37,7 @@ from reachflow.operators.graph import EDGE, edge_changes, follow_history, latest
 from reachflow.operators.state import replace_rows
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_SECONDS, WINDOW_SECONDS
 from reachflow.sources.messages import EVENT_COLUMNS
-from reachflow.sources.stores import bucket_of, merge_touched_buckets, read_version, write_bucketed, write_version
+from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_version, write_bucketed, write_version
 from reachflow.streaming.ingest import _trigger
 
 PHOTO_KEY = ["username", "photo_id"]
@@ -44,6 +45,36 @@ FEED_KEY = ["timeline_username", "photo_id", "photo_username"]
 USER_COLUMNS = ["username", "created_time", "full_name"]
 PARTS = ("graph", "users", "posts", "timelines", "metrics", "reach", "served")
 
+_COMMENTS = "array<struct<commenter:string,text:string>>"
+# Layout of every bucketed state table (without its bucket column).
+_TABLE_DDL = {
+        "graph": "followed_username string, follower_username string, tick bigint, present boolean",
+        "users": "username string, created_time string, full_name string, live boolean",
+        "posts": f"username string, photo_id string, g_comments {_COMMENTS}, g_likes array<string>, "
+                 "g_tags string, latitude string, longitude string, photo_link string",
+        "timelines": f"timeline_username string, photo_id string, photo_username string, g_comments {_COMMENTS}, "
+                     "g_likes array<string>, g_tags string, photo_latitude string, photo_link string, photo_longitude string",
+        "brands": "window_start timestamp, window_end timestamp, tag string, frequency bigint",
+        "influencers": "window_start timestamp, window_end timestamp, username string, frequency bigint",
+        "reach": "window_start timestamp, window_end timestamp, tag string, reach bigint, "
+                 "comment_frequency bigint, like_frequency bigint",
+}
+
+
+class _Schemas:
+    """Table layouts, parsed on first use (parsing needs a running session)."""
+
+    def __init__(self):
+        self._cache = {}
+
+    def __getitem__(self, name: str) -> T.StructType:
+        if name not in self._cache:
+            self._cache[name] = T.StructType.fromDDL(_TABLE_DDL[name])
+        return self._cache[name]
+
+
+SCHEMAS = _Schemas()
+
 
 @dataclass
 class StoredState:
@@ -72,7 +103,7 @@ class LiveStateJob:
         return f"{self.root}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("bucket")
+        return read_bucketed(self.spark, self.path(name), SCHEMAS[name]).drop("bucket")
 
     def retained(self) -> DataFrame:
         return self.spark.read.parquet(self.path("retained")).drop("event_day", "batch")
@@ -107,15 +138,10 @@ class LiveStateJob:
             feeds = TL.home_timelines(stored.timeline_state, archive, hist)
             write_bucketed(feeds, self.path("timelines"), FEED_KEY, self.buckets)
         if "metrics" in self.parts:
-            write_bucketed(spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, frequency bigint"),
-                           self.path("brands"), ["window_start"], self.buckets)
-            write_bucketed(spark.createDataFrame([], "window_start timestamp, window_end timestamp, username string, frequency bigint"),
-                           self.path("influencers"), ["window_start"], self.buckets)
+            for name in ("brands", "influencers"):
+                write_bucketed(spark.createDataFrame([], SCHEMAS[name]), self.path(name), ["window_start"], self.buckets)
         if "reach" in self.parts:
-            write_bucketed(
-                spark.createDataFrame([], "window_start timestamp, window_end timestamp, tag string, reach bigint, "
-                                          "comment_frequency bigint, like_frequency bigint"),
-                self.path("reach"), ["window_start"], self.buckets)
+            write_bucketed(spark.createDataFrame([], SCHEMAS["reach"]), self.path("reach"), ["window_start"], self.buckets)
         if "served" in self.parts:
             for name, df in stored.served.items():
                 write_version(df, self.path(f"served_{name}"), 0)
@@ -150,19 +176,19 @@ class LiveStateJob:
             changes = edge_changes(batch)
             merge_touched_buckets(
                 self.spark, self.path("graph"), changes, ["followed_username"], ["followed_username"], self.buckets,
-                lambda old, new: merge_edge_state(old, new), f"{staging}/graph",
+                lambda old, new: merge_edge_state(old, new), f"{staging}/graph", SCHEMAS["graph"],
             )
         if "users" in self.parts:
             signups = batch.where((F.col("event") == CREATE_USER) & F.col("username").isNotNull())
             merge_touched_buckets(
                 self.spark, self.path("users"), signups, ["username"], ["username"], self.buckets,
-                _merge_live_users, f"{staging}/users",
+                _merge_live_users, f"{staging}/users", SCHEMAS["users"],
             )
         if "posts" in self.parts:
             photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
             merge_touched_buckets(
                 self.spark, self.path("posts"), _photo_keys(photo), PHOTO_KEY, PHOTO_KEY, self.buckets,
-                lambda old, ev: TL.user_posts(old, photo), f"{staging}/posts",
+                lambda old, ev: TL.user_posts(old, photo), f"{staging}/posts", SCHEMAS["posts"],
             )
         if "timelines" in self.parts:
             photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
@@ -171,7 +197,7 @@ class LiveStateJob:
             merge_touched_buckets(
                 self.spark, self.path("timelines"), delivered, FEED_KEY, FEED_KEY, self.buckets,
                 lambda old, new: TL.home_timelines(old.unionByName(new), photo.limit(0), hist),
-                f"{staging}/timelines",
+                f"{staging}/timelines", SCHEMAS["timelines"],
             )
             delivered.unpersist()
         if "metrics" in self.parts or "reach" in self.parts:
@@ -229,7 +255,7 @@ class LiveStateJob:
         merge_touched_buckets(
             self.spark, self.path(name), windows, ["window_start"], ["window_start"], self.buckets,
             lambda old, _w: old.join(windows, "window_start", "left_anti").unionByName(fresh.select(*old.columns)),
-            staging,
+            staging, SCHEMAS[name],
         )
 
     def publish(self, version: int, close_all: bool = False) -> None:
