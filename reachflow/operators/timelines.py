@@ -34,6 +34,17 @@ from reachflow.settings import (
 
 PHOTO_FIELDS = ("g_tags", "latitude", "longitude", "photo_link")
 
+# Layouts of the stored posts and home feeds, as DDL.
+POST_SCHEMA = (
+    "username string, photo_id string, g_comments array<struct<commenter:string,text:string>>, "
+    "g_likes array<string>, g_tags string, latitude string, longitude string, photo_link string"
+)
+TIMELINE_SCHEMA = (
+    "timeline_username string, photo_id string, photo_username string, "
+    "g_comments array<struct<commenter:string,text:string>>, g_likes array<string>, g_tags string, "
+    "photo_latitude string, photo_link string, photo_longitude string"
+)
+
 
 def _empty_comments():
     return F.array().cast(COMMENTS_TYPE)

@@ -132,11 +132,20 @@ def home_timelines_merge(spark: SparkSession, root: str) -> DataFrame:
     return TL.home_timelines(base, live, hist)
 
 
+def _sorted_comments(expr: str) -> str:
+    """DuckDB: the distinct (commenter, text) pairs of a list expression, sorted
+    by commenter then text with NULLs first, as Spark's sort_array orders them."""
+    return (
+        "coalesce((SELECT list(c ORDER BY c.commenter NULLS FIRST, c.text NULLS FIRST) "
+        f"FROM (SELECT DISTINCT unnest({expr}) AS c)), [])"
+    )
+
+
 # DuckDB statements of the feed jobs (see plans.sql).
 REACTION_DELTAS_SQL = EVENTS_CTE + """
 SELECT followed_username AS username, photo_id, make_timestamp(floor(es / 90)::BIGINT * 90 * 1000000) AS tick_start,
        coalesce(list_sort(list_distinct(list(follower_username) FILTER (WHERE event = 'like'))), []) AS g_likes,
-       coalesce(list_sort(list_distinct(list({'commenter': follower_username, 'text': text}) FILTER (WHERE event = 'comment'))), []) AS g_comments
+       """ + _sorted_comments("list({'commenter': follower_username, 'text': text}) FILTER (WHERE event = 'comment')") + """ AS g_comments
 FROM evs
 WHERE event IN ('like', 'comment') AND followed_username IS NOT NULL AND photo_id IS NOT NULL AND follower_username IS NOT NULL
 GROUP BY ALL
@@ -166,7 +175,7 @@ USER_POSTS_SQL = EVENTS_CTE + _PHOTO_CTE + """
   SELECT username, photo_id, list(DISTINCT {'commenter': reactor, 'text': text}) AS c FROM rx1 WHERE event = 'comment' GROUP BY ALL
 )
 SELECT k.username, k.photo_id,
-       list_sort(list_distinct(coalesce(cm.c, []) || coalesce(p.g_comments, []))) AS g_comments,
+       """ + _sorted_comments("coalesce(cm.c, []) || coalesce(p.g_comments, [])") + """ AS g_comments,
        list_sort(list_distinct(coalesce(lk.l, []) || coalesce(p.g_likes, []))) AS g_likes,
        CASE WHEN u.f IS NOT NULL THEN u.f.g_tags ELSE p.g_tags END AS g_tags,
        CASE WHEN u.f IS NOT NULL THEN u.f.latitude ELSE p.latitude END AS latitude,
@@ -201,7 +210,7 @@ _HOME_CTE = """
   SELECT viewer, photo_id, username, list(DISTINCT {'commenter': reactor, 'text': text}) AS c FROM drx WHERE event = 'comment' GROUP BY ALL
 ), home AS (
   SELECT k.viewer AS timeline_username, k.photo_id, k.username AS photo_username,
-         list_sort(list_distinct(coalesce(cm.c, []) || coalesce(t.g_comments, []))) AS g_comments,
+         """ + _sorted_comments("coalesce(cm.c, []) || coalesce(t.g_comments, [])") + """ AS g_comments,
          list_sort(list_distinct(coalesce(lk.l, []) || coalesce(t.g_likes, []))) AS g_likes,
          CASE WHEN d.f IS NOT NULL THEN d.f.g_tags ELSE t.g_tags END AS g_tags,
          CASE WHEN d.f IS NOT NULL THEN d.f.latitude ELSE t.photo_latitude END AS photo_latitude,

@@ -193,7 +193,7 @@ class LiveStateJob:
         if "timelines" in self.parts:
             photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
             hist = self.history_for(_photo_keys(photo).select("username"))
-            delivered = TL.home_timelines(self.spark.createDataFrame([], TL_SCHEMA), photo, hist).persist()
+            delivered = TL.home_timelines(self.spark.createDataFrame([], TL.TIMELINE_SCHEMA), photo, hist).persist()
             merge_touched_buckets(
                 self.spark, self.path("timelines"), delivered, FEED_KEY, FEED_KEY, self.buckets,
                 lambda old, new: TL.home_timelines(old.unionByName(new), photo.limit(0), hist),
@@ -305,13 +305,6 @@ class LiveStateJob:
         return _trigger(writer, available_now, interval).start()
 
 
-TL_SCHEMA = (
-    "timeline_username string, photo_id string, photo_username string, "
-    "g_comments array<struct<commenter:string,text:string>>, g_likes array<string>, g_tags string, "
-    "photo_latitude string, photo_link string, photo_longitude string"
-)
-
-
 def _event_schema() -> str:
     cols = ", ".join(
         f"{c} {'int' if c == 'msg_partition' else 'bigint' if c == 'msg_offset' else 'timestamp' if c in ('arrival_time', 'event_time') else 'string'}"
