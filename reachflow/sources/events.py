@@ -3,8 +3,10 @@
 The log holds one row per delivered message; a redelivered message appears as
 identical copies sharing (msg_topic, msg_partition, msg_offset). Every job
 works on distinct messages whose created_time is valid. Because copies are
-identical, filters on event type and time run before the de-duplication, so
-they reach the Parquet scan and shrink the de-duplication shuffle.
+identical, de-duplicating the selected columns with ``distinct()`` equals
+de-duplicating by message key, and it plans as a hash aggregation with a
+map-side partial step (no sort). Filters on event type run before it and
+reach the Parquet scan, shrinking the de-duplication shuffle.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ def clean_events(
     df = df.select(*keep).withColumn("event_time", parse_event_time("created_time"))
     if require_time:
         df = df.where(F.col("event_time").isNotNull())
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
 
 
 def read_events(
@@ -58,4 +60,4 @@ def read_events(
 def distinct_messages(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """One row per message, any event or time, with the chosen columns."""
     df = raw if columns is None else raw.select(*dict.fromkeys(list(MESSAGE_KEY) + list(columns)))
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
