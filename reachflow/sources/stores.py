@@ -38,9 +38,15 @@ def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Shuffle rows so each bucket is written by one task, as one file."""
+    return df.repartition(buckets, F.col(BUCKET))
+
+
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Write a keyed table partitioned by hash bucket of its key."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    rows = _by_bucket(df.withColumn(BUCKET, bucket_of(keys, buckets)), buckets)
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -78,7 +84,7 @@ def merge_touched_buckets(
     if not touched:
         return []
     old = read_bucketed(spark, path, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets))
+    merged = _by_bucket(merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets)), len(touched))
     merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.schema(merged.schema).parquet(staging)
