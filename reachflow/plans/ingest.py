@@ -196,8 +196,9 @@ def publish_events(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "event_log").where(F.col("event").isin(
         "create-user", "photo-upload", "follow", "unfollow", "like", "comment"))
     events = distinct_messages(raw, list(PAYLOAD_FIELDS))
-    encoded = publish.encode_messages(events)
-    return encoded
+    path = new_run_dir(spark, "published")
+    publish.write_messages(publish.encode_messages(events), "parquet", path, keep=KEY)
+    return spark.read.parquet(path).select(*KEY, "topic", "key", "value")
 
 
 def archive_events(spark: SparkSession, root: str) -> DataFrame:

@@ -37,12 +37,15 @@ def encode_messages(events: DataFrame) -> DataFrame:
     )
 
 
-def write_messages(messages: DataFrame, fmt: str = "parquet", path: str | None = None, options: dict | None = None) -> None:
+def write_messages(
+    messages: DataFrame, fmt: str = "parquet", path: str | None = None, options: dict | None = None, keep=()
+) -> None:
     """Send messages to a message sink. ``fmt='kafka'`` routes each row by its
-    ``topic`` column; file formats write one folder per topic."""
+    ``topic`` column to that topic, keyed by ``key``; file formats write one
+    folder per topic, with the ``keep`` columns alongside."""
     opts = dict(options or {})
-    out = messages.select("topic", "key", "value")
     if fmt == "kafka":
-        out.write.format("kafka").options(**opts).save()
+        messages.select("topic", "key", "value").write.format("kafka").options(**opts).save()
         return
+    out = messages.select(*keep, "topic", "key", "value")
     out.write.mode("append").format(fmt).options(**opts).partitionBy("topic").save(path)
