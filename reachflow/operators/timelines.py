@@ -148,9 +148,43 @@ def fan_out_photos(photos: DataFrame, history: DataFrame, tick_seconds: int = TI
 
 
 def fan_out_deltas(deltas: DataFrame, history: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Reaction deltas to the feeds of the owner's followers at the delta's tick."""
+    """Reaction deltas to the feeds of the owner's followers at the delta's tick.
+
+    Followers of one owner mostly share a follow interval (all stored edges
+    share one, and so do edges added in the same tick). Deltas are therefore
+    first matched to the owner's distinct intervals and merged per (photo,
+    interval); only those merged sets are copied to the followers of each
+    interval. A popular owner's photo then costs one row per follower, not one
+    per follower and tick with reactions.
+    """
+    intervals = history.select(
+        F.col("followed_username").alias("_owner"), F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to")
+    ).distinct()
     at = deltas.withColumn("_at", tick_start("tick", tick_seconds))
-    fanned = followers_at(at, history, "username", "_at", alias="timeline_username")
+    matched = at.join(
+        intervals,
+        (at["username"] == intervals["_owner"])
+        & (intervals["_from"].isNull() | (intervals["_from"] <= at["_at"]))
+        & (intervals["_to"].isNull() | (at["_at"] < intervals["_to"])),
+        "inner",
+    )
+    per_interval = matched.groupBy("username", "photo_id", "_from", "_to").agg(
+        F.array_distinct(F.flatten(F.collect_list("g_likes"))).alias("g_likes"),
+        F.array_distinct(F.flatten(F.collect_list("g_comments"))).alias("g_comments"),
+    )
+    members = history.select(
+        F.col("followed_username").alias("_owner"),
+        F.col("follower_username").alias("timeline_username"),
+        F.col("valid_from").alias("_m_from"),
+        F.col("valid_to").alias("_m_to"),
+    )
+    fanned = per_interval.join(
+        members,
+        (per_interval["username"] == members["_owner"])
+        & per_interval["_from"].eqNullSafe(members["_m_from"])
+        & per_interval["_to"].eqNullSafe(members["_m_to"]),
+        "inner",
+    )
     return fanned.select(
         "timeline_username", "photo_id", F.col("username").alias("photo_username"), "g_likes", "g_comments"
     )
