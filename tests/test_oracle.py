@@ -10,9 +10,9 @@ import os
 import pytest
 
 import oracle
-from reachflow.plans import feeds, graph, ingest, reach, trends
+from reachflow.plans import feeds, graph, ingest, quality, reach, trends
 
-MODULES = (ingest, graph, reach, trends, feeds)
+MODULES = (ingest, graph, reach, trends, feeds, quality)
 
 
 def pairs():
