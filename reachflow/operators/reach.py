@@ -26,13 +26,23 @@ def photo_reactions(events: DataFrame, length: int = WINDOW_SECONDS, slide: int
     """One row per window, upload and reaction that both fall in the window, with
     reaction.followed_username = upload.username and reaction.photo_id =
     upload.created_time. Repeats stay repeated."""
-    uploads = events.where(F.col("event") == PHOTO_UPLOAD).select(
+    return match_reactions(
+        events.where(F.col("event") == PHOTO_UPLOAD), events.where(F.col("event").isin(LIKE, COMMENT)), length, slide
+    )
+
+
+def match_reactions(
+    uploads: DataFrame, reactions: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS
+) -> DataFrame:
+    """``photo_reactions`` over uploads and reactions read separately, so each
+    side's scan reads only its own columns."""
+    uploads = uploads.select(
         F.col("username").alias("_owner"),
         F.col("created_time").alias("_photo"),
         F.col("tags").alias("tag"),
         F.col("event_time").alias("_t_up"),
     )
-    reacts = events.where(F.col("event").isin(LIKE, COMMENT)).select(
+    reacts = reactions.select(
         F.col("followed_username").alias("_r_owner"),
         F.col("photo_id").alias("_r_photo"),
         F.col("follower_username").alias("reactor"),
@@ -111,7 +121,10 @@ def brand_audience(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def all_seeds(pairs: DataFrame) -> DataFrame:
-    return owner_seeds(pairs).unionByName(reactor_seeds(pairs)).distinct()
+    """Owners and reactors of the pairs, distinct per window and tag; one pass
+    over the pairs (an exploded two-element array), not a union of two."""
+    seed = F.explode(F.array(F.col("username"), F.col("reactor"))).alias("seed")
+    return pairs.select(*WINDOW, "tag", seed).where(F.col("seed").isNotNull()).distinct()
 
 
 def unique_reach(
@@ -145,10 +158,9 @@ def brand_reach(
     Brands failing the count test are dropped before the graph lookup, so only
     qualifying (window, brand) seeds are joined with the graph.
     """
-    counts = reaction_counts(pairs.where(F.col("tag").isNotNull())).where(
-        "like_frequency > 0 AND comment_frequency > 0"
-    )
-    qualifying = pairs.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi")
+    tagged = pairs.where(F.col("tag").isNotNull())
+    counts = reaction_counts(tagged).where("like_frequency > 0 AND comment_frequency > 0")
+    qualifying = tagged.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi")
     audience = audience_of(all_seeds(qualifying), history, tick_seconds)
     reach = count_viewers(audience, exact, rsd)
     return reach.join(counts, [*WINDOW, "tag"], "inner").select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reachflow.operators.graph import edge_changes, follow_history
-from reachflow.operators.reach import photo_reactions
+from reachflow.operators.reach import match_reactions
 from reachflow.settings import COMMENT, CREATE_USER, FOLLOW, LIKE, PHOTO_UPLOAD, UNFOLLOW
 from reachflow.sources.events import read_events
 from reachflow.sources.tables import read_table
@@ -15,7 +15,8 @@ GRAPH_TYPES = (CREATE_USER, FOLLOW, UNFOLLOW)
 GRAPH_COLUMNS = ("username", "follower_username", "followed_username")
 PHOTO_TYPES = (PHOTO_UPLOAD, LIKE, COMMENT)
 PHOTO_COLUMNS = ("username", "tags", "photo_link", "latitude", "longitude", "follower_username", "followed_username", "photo_id", "text")
-REACH_COLUMNS = ("username", "tags", "follower_username", "followed_username", "photo_id")
+UPLOAD_COLUMNS = ("username", "tags")
+REACTION_COLUMNS = ("follower_username", "followed_username", "photo_id")
 
 
 def graph_events(spark: SparkSession, root: str) -> DataFrame:
@@ -41,4 +42,6 @@ def photo_events(spark: SparkSession, root: str, columns=PHOTO_COLUMNS) -> DataF
 
 def pairs(spark: SparkSession, root: str) -> DataFrame:
     """Matched (upload, reaction) pairs per sliding window."""
-    return photo_reactions(photo_events(spark, root, REACH_COLUMNS))
+    uploads = read_events(spark, root, [PHOTO_UPLOAD], UPLOAD_COLUMNS)
+    reactions = read_events(spark, root, [LIKE, COMMENT], REACTION_COLUMNS)
+    return match_reactions(uploads, reactions)

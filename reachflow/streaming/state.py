@@ -217,16 +217,22 @@ class LiveStateJob:
                 fresh = counts.join(touched, "window_start", "left_semi")
                 self._replace_windows(name, touched, fresh, f"{staging}/{name}")
         if "reach" in self.parts:
-            # A graph change in tick k can change every window whose last tick
-            # is k or later, so those windows are recomputed as well.
-            first_change = edge_changes(batch).agg(F.min("tick").alias("k")).first()["k"]
+            # A change of an edge into user u at tick k can change the reach of
+            # windows whose last tick is k or later and whose seeds include u;
+            # a window's seeds are among the users of its photo events.
+            changes = edge_changes(batch)
+            first_change = changes.agg(F.min("tick").alias("k")).first()["k"]
             touched_reach = touched
             if first_change is not None:
                 since = int(first_change) * TICK_SECONDS
+                targets = changes.select(F.col("followed_username").alias("_u")).distinct()
+                retained_photo = self.retained().where(F.col("event").isin(*photo_types))
+                users = F.explode(F.array("username", "followed_username", "follower_username")).alias("_u")
                 later = (
-                    self.retained().where(F.col("event").isin(*photo_types))
-                    .select(_window_start(), F.unix_seconds(_window_end()).alias("_end"))
-                    .where(F.col("_end") > F.lit(since)).select("window_start")
+                    retained_photo.select(_window_start(), F.unix_seconds(_window_end()).alias("_end"), users)
+                    .where(F.col("_end") > F.lit(since))
+                    .join(targets, "_u", "left_semi")
+                    .select("window_start")
                 )
                 touched_reach = touched.unionByName(later).distinct()
             touched_reach = touched_reach.persist()
