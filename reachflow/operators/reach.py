@@ -141,12 +141,28 @@ def unique_reach(
     return count_viewers(audience, exact, rsd)
 
 
-def count_viewers(audience: DataFrame, exact: bool = True, rsd: float = 0.05) -> DataFrame:
+def count_viewers(audience: DataFrame, exact: bool = True, rsd: float = 0.05, exact_below: int = 1000) -> DataFrame:
+    """Distinct viewers per window and tag.
+
+    The estimate is HyperLogLog++ with relative standard deviation ``rsd``. A
+    sketch can be off by one or two on a handful of viewers, which is a large
+    relative error, so groups estimated below ``exact_below`` are counted
+    exactly; those groups have few audience rows, so the exact pass is cheap,
+    while large audiences keep the mergeable sketch.
+    """
     if exact:
         counted = audience.distinct().groupBy(*WINDOW, "tag").agg(F.count(F.lit(1)).alias("reach"))
-    else:
-        counted = audience.groupBy(*WINDOW, "tag").agg(F.approx_count_distinct("viewer", rsd).alias("reach"))
-    return counted.where("reach > 0")
+        return counted.where("reach > 0")
+    est = audience.groupBy(*WINDOW, "tag").agg(F.approx_count_distinct("viewer", rsd).alias("reach"))
+    small = est.where(F.col("reach") < F.lit(exact_below)).select(*WINDOW, "tag")
+    exact_small = (
+        audience.join(small, [*WINDOW, "tag"], "left_semi")
+        .distinct()
+        .groupBy(*WINDOW, "tag")
+        .agg(F.count(F.lit(1)).alias("reach"))
+    )
+    large = est.where(F.col("reach") >= F.lit(exact_below))
+    return large.unionByName(exact_small).where("reach > 0")
 
 
 def brand_reach(
