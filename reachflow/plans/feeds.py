@@ -13,7 +13,7 @@ from reachflow.plans.graph import wire_events
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, POST_COLUMNS
 from reachflow.sources.events import read_events
 from reachflow.sources.stores import merge_touched_buckets, scan_by_key, write_bucketed
-from reachflow.plans.sql import EVENTS_CTE, WIRE_CTE
+from reachflow.plans.sql import BOTH_LOGS_CTE, EVENTS_CTE, WIRE_CTE
 from reachflow.sources.tables import new_run_dir, read_table
 
 
@@ -289,3 +289,52 @@ SELECT username, m.created_time AS created_time, m.full_name AS full_name FROM s
 UNION ALL
 SELECT username, created_time, full_name FROM user_profiles WHERE username NOT IN (SELECT username FROM s)
 """
+
+
+USER_DIRECTORY_MERGE_SQL = BOTH_LOGS_CTE + """
+, arch AS (
+  SELECT username, max({'created_time': created_time, 'full_name': full_name}) AS m
+  FROM both_ev WHERE src = 'log' AND event = 'create-user' AND username IS NOT NULL GROUP BY username
+), live AS (
+  SELECT username, max({'created_time': created_time, 'full_name': full_name}) AS m
+  FROM both_ev WHERE src = 'wire' AND event = 'create-user' AND username IS NOT NULL GROUP BY username
+), base AS (
+  SELECT username, m.created_time AS created_time, m.full_name AS full_name FROM arch
+  UNION ALL
+  SELECT username, created_time, full_name FROM user_profiles WHERE username NOT IN (SELECT username FROM arch)
+)
+SELECT username, m.created_time, m.full_name FROM live
+UNION ALL
+SELECT username, created_time, full_name FROM base WHERE username NOT IN (SELECT username FROM live)
+"""
+
+
+# Posts after the archive and the live messages: live uploads take precedence
+# for photo fields, then the upload with the greatest message coordinates.
+_POSTS_TAIL = "\n, keys AS (" + USER_POSTS_SQL.split("\n, keys AS (", 1)[1]
+
+USER_POSTS_MERGE_SQL = WIRE_CTE + """
+, lev AS (
+  SELECT DISTINCT ON (msg_topic, msg_partition, msg_offset) *
+  FROM event_log
+  WHERE regexp_full_match(created_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(created_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), allp AS (
+  SELECT false AS live, msg_topic, msg_partition, msg_offset, event, created_time, username, tags, photo_link,
+         latitude, longitude, follower_username, followed_username, photo_id, text
+  FROM lev WHERE event IN ('photo-upload', 'like', 'comment')
+  UNION ALL
+  SELECT true, msg_topic, msg_partition, msg_offset, event, created_time, username, tags, photo_link,
+         latitude, longitude, follower_username, followed_username, photo_id, text
+  FROM wev WHERE event IN ('photo-upload', 'like', 'comment')
+), up1 AS (
+  SELECT username, created_time AS photo_id,
+         max({'l': live, 't': msg_topic, 'p': msg_partition, 'o': msg_offset,
+              'f': {'g_tags': tags, 'latitude': latitude, 'longitude': longitude, 'photo_link': photo_link}}).f AS f
+  FROM allp WHERE event = 'photo-upload' AND username IS NOT NULL GROUP BY ALL
+), rx1 AS (
+  SELECT DISTINCT followed_username AS username, photo_id, follower_username AS reactor, event,
+         CASE WHEN event = 'comment' THEN text END AS text
+  FROM allp WHERE event IN ('like', 'comment')
+    AND followed_username IS NOT NULL AND photo_id IS NOT NULL AND follower_username IS NOT NULL
+)""" + _POSTS_TAIL

@@ -103,3 +103,31 @@ WITH wm AS (
   FROM wr WHERE reason IS NULL
 )
 """
+
+
+# Archive and live events together, each message once, with epoch seconds.
+BOTH_LOGS_CTE = WIRE_CTE + """
+, lev AS (
+  SELECT DISTINCT ON (msg_topic, msg_partition, msg_offset) *,
+         try_strptime(created_time, '%Y-%m-%d %H:%M:%S') AS et
+  FROM event_log
+  WHERE regexp_full_match(created_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND try_strptime(created_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), both_ev AS (
+  SELECT 'log' AS src, event, created_time, username, full_name, follower_username, followed_username, epoch(et)::BIGINT AS es
+  FROM lev
+  UNION ALL
+  SELECT 'wire', event, created_time, username, full_name, follower_username, followed_username, es FROM wev
+), gch AS (
+  SELECT fu, fr, tick, bool_and(is_add) AS present FROM (
+    SELECT CASE WHEN event = 'create-user' THEN username ELSE followed_username END AS fu,
+           CASE WHEN event = 'create-user' THEN username ELSE follower_username END AS fr,
+           floor(es / 90)::BIGINT AS tick, event <> 'unfollow' AS is_add
+    FROM both_ev WHERE event IN ('create-user', 'follow', 'unfollow')
+  ) WHERE fu IS NOT NULL AND fr IS NOT NULL GROUP BY fu, fr, tick
+), gall AS (
+  SELECT fu, fr, tick, present FROM gch
+  UNION ALL
+  SELECT followed_username, follower_username, -4611686018427387904, true FROM follow_edges
+)
+"""
