@@ -78,7 +78,12 @@ def follow_history(
     which it is absent again (NULL while still present). An edge is present at
     tick k when valid_from <= start(k) < valid_to.
     """
-    all_changes = _with_stored(stored_edges, changes)
+    return history_from_changes(_with_stored(stored_edges, changes), tick_seconds)
+
+
+def history_from_changes(all_changes: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """``follow_history`` over change rows that already include the stored edges
+    (as ``stored_state`` rows); one row per edge and tick."""
     by_edge = Window.partitionBy(*EDGE).orderBy("tick")
     transitions = all_changes.withColumn("_prev", F.lag("present").over(by_edge)).where(
         F.col("present") != F.coalesce(F.col("_prev"), F.lit(False))

@@ -79,21 +79,32 @@ def merge_touched_buckets(
     batch)`` must be idempotent, which makes a retried batch harmless. Give
     ``schema`` (without the bucket column) while the table may hold no rows.
     """
-    bucket = bucket_of(batch_keys, buckets)
-    touched = sorted(r[0] for r in batch.select(bucket.alias(BUCKET)).distinct().collect())
+    touched = touched_buckets(batch, batch_keys, buckets)
     if not touched:
         return []
     old = read_bucketed(spark, path, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = _by_bucket(merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets)), len(touched))
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets))
+    rewrite_buckets(spark, path, merged, staging, len(touched))
+    return touched
+
+
+def touched_buckets(keys_df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """Bucket ids of the given keys (at most ``buckets`` values reach the driver)."""
+    return sorted(r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect())
+
+
+def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, staging: str, parts: int) -> None:
+    """Replace the buckets present in ``rows`` (which carry the bucket column):
+    staged first, then swapped in with a dynamic partition overwrite, so a
+    bucket being read is never overwritten by the job reading it."""
+    _by_bucket(rows, max(parts, 1)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.schema(merged.schema).parquet(staging)
+        spark.read.schema(rows.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
     )
-    return touched
 
 
 def scan_by_key(table: DataFrame, keys: DataFrame, key_cols: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:

@@ -33,11 +33,28 @@ from pyspark.sql.streaming import StreamingQuery
 from reachflow.operators import reach as R
 from reachflow.operators import trends as TR
 from reachflow.operators import timelines as TL
-from reachflow.operators.graph import EDGE, edge_changes, follow_history, latest_edge_state, merge_edge_state
+from reachflow.operators.graph import (
+    EDGE,
+    edge_changes,
+    follow_history,
+    history_from_changes,
+    latest_edge_state,
+    merge_edge_state,
+    stored_state,
+)
 from reachflow.operators.state import replace_rows
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_SECONDS, WINDOW_SECONDS
 from reachflow.sources.messages import EVENT_COLUMNS
-from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_version, write_bucketed, write_version
+from reachflow.sources.stores import (
+    bucket_of,
+    merge_touched_buckets,
+    read_bucketed,
+    read_version,
+    rewrite_buckets,
+    touched_buckets,
+    write_bucketed,
+    write_version,
+)
 from reachflow.streaming.ingest import _trigger
 
 PHOTO_KEY = ["username", "photo_id"]
@@ -49,6 +66,8 @@ _COMMENTS = "array<struct<commenter:string,text:string>>"
 # Layout of every bucketed state table (without its bucket column).
 _TABLE_DDL = {
         "graph": "followed_username string, follower_username string, tick bigint, present boolean",
+        "changes": "followed_username string, follower_username string, tick bigint, present boolean",
+        "history": "followed_username string, follower_username string, valid_from timestamp, valid_to timestamp",
         "users": "username string, created_time string, full_name string, live boolean",
         "posts": f"username string, photo_id string, g_comments {_COMMENTS}, g_likes array<string>, "
                  "g_tags string, latitude string, longitude string, photo_link string",
@@ -105,8 +124,13 @@ class LiveStateJob:
     def read(self, name: str) -> DataFrame:
         return read_bucketed(self.spark, self.path(name), SCHEMAS[name]).drop("bucket")
 
-    def retained(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("retained")).drop("event_day", "batch")
+    def retained(self, first_day: str | None = None) -> DataFrame:
+        """Retained live events, optionally only those of days >= ``first_day``
+        (a folder test, so earlier days are not read)."""
+        df = self.spark.read.schema(_retained_schema()).parquet(self.path("retained"))
+        if first_day is not None:
+            df = df.where(F.col("event_day") >= F.lit(first_day))
+        return df.drop("event_day", "batch")
 
     # ----- initial state ------------------------------------------------
     def initialize(self, stored: StoredState) -> None:
@@ -119,15 +143,20 @@ class LiveStateJob:
         if archive is None:
             archive = empty_events
         archive = archive.select(*EVENT_COLUMNS)
-        # The retained store starts empty; an empty batch folder fixes its layout.
-        self._retain(empty_events, -1)
+        # The retained store starts empty.
+        spark.createDataFrame([], _retained_schema()).write.mode("overwrite").partitionBy(
+            "event_day", "batch").parquet(self.path("retained"))
         changes = edge_changes(archive)
-        changes.write.mode("overwrite").parquet(self.path("archive_changes"))
         edges = stored.follow_edges.select(*EDGE)
-        edges.write.mode("overwrite").parquet(self.path("stored_edges"))
-        if "graph" in self.parts or "timelines" in self.parts or "reach" in self.parts:
+        if self.parts & {"graph", "timelines", "reach"}:
             state = latest_edge_state(edges, changes)
             write_bucketed(state, self.path("graph"), ["followed_username"], self.buckets)
+            # Every change of every edge (stored edges as rows before all ticks)
+            # and the validity intervals derived from them, both bucketed by the
+            # followed user, so a batch rewrites and reads only its users' buckets.
+            all_changes = stored_state(edges).unionByName(changes.select(*EDGE, "tick", "present"))
+            write_bucketed(all_changes, self.path("changes"), ["followed_username"], self.buckets)
+            write_bucketed(history_from_changes(all_changes), self.path("history"), ["followed_username"], self.buckets)
         if "users" in self.parts:
             users = TL.user_directory(stored.user_profiles, archive).withColumn("live", F.lit(False))
             write_bucketed(users, self.path("users"), ["username"], self.buckets)
@@ -148,30 +177,49 @@ class LiveStateJob:
 
     # ----- per batch ----------------------------------------------------
     def _retain(self, events: DataFrame, batch_id: int) -> None:
-        day = F.substring("created_time", 1, 10)
+        """Keep the batch's events in folders by event day and batch id; a retry
+        of the batch replaces exactly its own folders."""
+        rows = events.select(*EVENT_COLUMNS).withColumns(
+            {"event_day": F.substring("created_time", 1, 10), "batch": F.lit(int(batch_id))}
+        )
         (
-            events.select(*EVENT_COLUMNS).withColumn("event_day", day)
-            .write.mode("overwrite").partitionBy("event_day")
-            .parquet(f"{self.path('retained')}/batch={int(batch_id)}")
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("event_day", "batch")
+            .parquet(self.path("retained"))
         )
 
-    def history_for(self, users: DataFrame) -> DataFrame:
-        """Graph history restricted to edges whose target is one of ``users``:
-        stored edges, archived changes and all retained live changes."""
-        targets = users.select(F.col(users.columns[0]).alias("followed_username")).distinct()
-        live_changes = edge_changes(self.retained())
-        changes = self.spark.read.parquet(self.path("archive_changes")).unionByName(live_changes)
-        changes = changes.groupBy(*EDGE, "tick").agg(F.bool_and("present").alias("present"))
-        stored = self.spark.read.parquet(self.path("stored_edges"))
-        return follow_history(
-            stored.join(targets, "followed_username", "left_semi"),
-            changes.join(targets, "followed_username", "left_semi"),
+    def _update_history(self, batch: DataFrame, staging: str) -> None:
+        """Merge the batch's edge changes into the change table and recompute the
+        validity intervals of the touched buckets only."""
+        changes = edge_changes(batch)
+        touched = merge_touched_buckets(
+            self.spark, self.path("changes"), changes, ["followed_username"], ["followed_username"], self.buckets,
+            lambda old, new: old.unionByName(new.select(*old.columns)).groupBy(*EDGE, "tick").agg(
+                F.bool_and("present").alias("present")),
+            f"{staging}/changes", SCHEMAS["changes"],
         )
+        if touched:
+            part = read_bucketed(self.spark, self.path("changes"), SCHEMAS["changes"]).where(
+                F.col("bucket").isin(touched)).drop("bucket")
+            hist = history_from_changes(part).withColumn("bucket", bucket_of(["followed_username"], self.buckets))
+            rewrite_buckets(self.spark, self.path("history"), hist, f"{staging}/history", len(touched))
+
+    def history_for(self, users: DataFrame) -> DataFrame:
+        """Graph history of the edges whose target is one of ``users``, read from
+        those users' buckets only."""
+        targets = users.select(F.col(users.columns[0]).alias("followed_username")).where(
+            F.col("followed_username").isNotNull()).distinct()
+        wanted = touched_buckets(targets, ["followed_username"], self.buckets)
+        hist = read_bucketed(self.spark, self.path("history"), SCHEMAS["history"]).where(F.col("bucket").isin(wanted))
+        return hist.drop("bucket").join(targets, "followed_username", "left_semi")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EVENT_COLUMNS).persist()
         self._retain(batch, batch_id)
         staging = f"{self.root}/staging/{batch_id}"
+        if self.parts & {"graph", "timelines", "reach"}:
+            self._update_history(batch, staging)
         if "graph" in self.parts:
             changes = edge_changes(batch)
             merge_touched_buckets(
@@ -226,7 +274,7 @@ class LiveStateJob:
             if first_change is not None:
                 since = int(first_change) * TICK_SECONDS
                 targets = changes.select(F.col("followed_username").alias("_u")).distinct()
-                retained_photo = self.retained().where(F.col("event").isin(*photo_types))
+                retained_photo = self.retained(_day(since - WINDOW_SECONDS)).where(F.col("event").isin(*photo_types))
                 users = F.explode(F.array("username", "followed_username", "follower_username")).alias("_u")
                 later = (
                     retained_photo.select(_window_start(), F.unix_seconds(_window_end()).alias("_end"), users)
@@ -251,7 +299,7 @@ class LiveStateJob:
         lo, hi = span
         hi_end = hi + WINDOW_SECONDS
         days = (_day(lo), _day(hi_end))
-        ev = self.spark.read.parquet(self.path("retained")).where(
+        ev = self.spark.read.schema(_retained_schema()).parquet(self.path("retained")).where(
             (F.col("event_day") >= F.lit(days[0])) & (F.col("event_day") <= F.lit(days[1]))
         ).drop("event_day", "batch")
         secs = F.unix_seconds("event_time")
@@ -311,6 +359,10 @@ class LiveStateJob:
         return _trigger(writer, available_now, interval).start()
 
 
+def _retained_schema() -> T.StructType:
+    return T.StructType.fromDDL(_event_schema() + ", event_day string, batch int")
+
+
 def _event_schema() -> str:
     cols = ", ".join(
         f"{c} {'int' if c == 'msg_partition' else 'bigint' if c == 'msg_offset' else 'timestamp' if c in ('arrival_time', 'event_time') else 'string'}"
