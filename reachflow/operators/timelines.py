@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from reachflow.functions.time import tick_of, tick_start
 from reachflow.operators.graph import followers_at
-from reachflow.operators.state import set_union
 from reachflow.settings import (
     COMMENT,
     COMMENTS_TYPE,

@@ -59,7 +59,6 @@ from reachflow.streaming.ingest import _trigger
 
 PHOTO_KEY = ["username", "photo_id"]
 FEED_KEY = ["timeline_username", "photo_id", "photo_username"]
-USER_COLUMNS = ["username", "created_time", "full_name"]
 PARTS = ("graph", "users", "posts", "timelines", "metrics", "reach", "served")
 
 _COMMENTS = "array<struct<commenter:string,text:string>>"
