@@ -7,9 +7,10 @@ owner's followers as of the event's tick (``graph.followers_at``). Following
 never backfills and unfollowing never clears, so a feed is not posts joined to
 the current graph.
 
-Reactions are collapsed to one set delta per photo and tick before the
-fan-out, so repeated and burst reactions to a popular owner's photo multiply
-by the follower count once per tick, not once per event.
+Reactions are collapsed to one set delta per photo and tick, and the deltas
+of a photo are merged per follow interval of the owner before they are copied
+to followers (``fan_out_deltas``), so a popular owner's photo costs about one
+row per follower however many reactions and ticks it has.
 """
 
 from __future__ import annotations

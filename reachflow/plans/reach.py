@@ -74,6 +74,22 @@ def brand_audience(spark: SparkSession, root: str) -> DataFrame:
     return R.brand_audience(R.first_degree_audience(p, h), R.second_degree_audience(p, h))
 
 
+BRAND_AUDIENCE_SQL = FIRST_DEGREE_AUDIENCE_SQL.replace(
+    "SELECT DISTINCT window_start, window_end, tag, viewer FROM audience",
+    """, first_audience AS (SELECT DISTINCT window_start, window_end, tag, viewer FROM audience)
+, seeds2 AS (SELECT DISTINCT window_start, window_end, k, tag, reactor AS seed FROM pairs WHERE reactor IS NOT NULL)
+, second_src AS (
+  SELECT s.window_start, s.window_end, s.tag, s.seed, g.fr AS viewer, g.tick, g.present
+  FROM seeds2 s JOIN gall g ON g.fu = s.seed AND g.tick <= s.k + 3
+), second_audience AS (
+  SELECT DISTINCT window_start, window_end, tag, viewer FROM (
+    SELECT window_start, window_end, tag, seed, viewer FROM second_src
+    GROUP BY window_start, window_end, tag, seed, viewer HAVING arg_max(present, tick))
+)
+SELECT * FROM first_audience UNION ALL SELECT * FROM second_audience""",
+)
+
+
 def unique_reach(spark: SparkSession, root: str) -> DataFrame:
     return R.unique_reach(inputs.pairs(spark, root), inputs.history(spark, root), exact=True)
 
@@ -182,6 +198,17 @@ def top_brand_metrics(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_brand_metrics(engagement_rates(spark, root))
 
 
+TOP_BRAND_METRICS_SQL = ENGAGEMENT_RATES_SQL.replace(
+    "SELECT tag, reach, comment_frequency, like_frequency,\n       round(CASE",
+    ", rated AS (SELECT tag, reach, comment_frequency, like_frequency,\n       round(CASE",
+).rstrip() + """
+)
+SELECT row_number() OVER (ORDER BY engagement_rate DESC NULLS LAST, tag)::INTEGER AS rank, tag, reach,
+       comment_frequency, like_frequency, comment_rate, like_rate, engagement_rate
+FROM rated ORDER BY engagement_rate DESC NULLS LAST, tag LIMIT 20
+"""
+
+
 def format_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.format_rates(top_brand_metrics(spark, root))
 

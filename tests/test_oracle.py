@@ -40,3 +40,16 @@ def test_matches_sql(spark, data_root, scale, name, job, sql):
     got = oracle.spark_rows(job(spark, root))
     want = oracle.duck_rows(oracle.duck(root), sql)
     assert got == want, oracle.diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_estimated_brand_reach_tolerance(spark, data_root, scale):
+    """Same rows and counts as the exact flagship; reach within the stated error."""
+    root = os.path.join(data_root, scale)
+    key = ["window_start", "tag"]
+    est = reach.brand_reach_approx(spark, root).withColumnRenamed("reach", "est")
+    exact = reach.brand_reach(spark, root)
+    rows = est.join(exact, key + ["comment_frequency", "like_frequency"], "full_outer").collect()
+    assert rows and all(r["est"] is not None and r["reach"] is not None for r in rows)
+    errors = [abs(r["est"] - r["reach"]) / r["reach"] for r in rows]
+    assert max(errors) <= 0.25 and sum(errors) / len(errors) <= 0.05 and min(r["est"] for r in rows) >= 1
