@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachflow.operators.state import replace_rows
+
 
 def read_sql_table(
     spark: SparkSession,
@@ -45,6 +47,33 @@ def load_lookups(spark: SparkSession, url: str, properties: dict | None = None)
     }
 
 
+def replace_rows_jdbc(
+    spark: SparkSession,
+    rows: DataFrame,
+    url: str,
+    table: str,
+    keys: Sequence[str],
+    work_path: str,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Replace whole rows by key in a SQL table; rows of other keys stay.
+
+    For the serving tables (one row per brand or user, small by construction):
+    the current table is read, merged with ``rows`` in Spark, written to
+    ``work_path`` so the result no longer depends on the table, and then written
+    back with a truncating overwrite that keeps the table's definition. Running
+    it again with the same rows gives the same table.
+    """
+    current = read_sql_table(spark, url, table, rows.columns, properties)
+    replace_rows(current, rows, keys).write.mode("overwrite").parquet(work_path)
+    merged = spark.read.parquet(work_path)
+    writer = merged.write.format("jdbc").option("url", url).option("dbtable", table).option("truncate", "true")
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.mode("overwrite").save()
+    return merged
+
+
 def write_staging_table(rows: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10000) -> None:
     """Write rows to a staging table in batches; a database-side MERGE or REPLACE
     from it then swaps whole rows by key in one statement."""
