@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reachflow.settings import EVENT_SCHEMA, MESSAGE_KEY
+from reachflow.settings import EVENT_SCHEMA
 
 ARCHIVE_SCHEMA = T.StructType(
     [f if f.name != "partition_date" else T.StructField("partition_date", T.DateType()) for f in EVENT_SCHEMA.fields]
@@ -37,20 +37,15 @@ def to_archive_rows(events: DataFrame) -> DataFrame:
     return rows.withColumn(ARCHIVE_DAY, F.when(in_range, F.col("partition_date").cast("string")))
 
 
-def write_archive(rows: DataFrame, path: str, files_per_date: int = 1, mode: str = "append") -> None:
+def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Write archive rows in one folder per archive date.
 
-    Rows are shuffled by (date, hash bucket of the message key), so each date
-    folder gets at most ``files_per_date`` files however many tasks produced
-    its rows; raise it so a day's files stay near the target file size.
+    The rows are rebalanced on the date before the write: adaptive execution
+    packs small dates together and splits a large date over several tasks,
+    so each task writes files near the advisory partition size instead of one
+    task writing a whole day, or every task writing a sliver of every day.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(k) for k in MESSAGE_KEY]), F.lit(files_per_date))
-    (
-        rows.repartition(F.col(ARCHIVE_DAY), salt)
-        .write.mode(mode)
-        .partitionBy(ARCHIVE_DAY)
-        .parquet(path)
-    )
+    rows.hint("rebalance", ARCHIVE_DAY).write.mode(mode).partitionBy(ARCHIVE_DAY).parquet(path)
 
 
 _STORED_SCHEMA = T.StructType(ARCHIVE_SCHEMA.fields + [T.StructField(ARCHIVE_DAY, T.StringType())])

@@ -39,8 +39,10 @@ def bucket_of(keys: Sequence[str], buckets: int):
 
 
 def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Shuffle rows so each bucket is written by one task, as one file."""
-    return df.repartition(buckets, F.col(BUCKET))
+    """Rebalance rows on the bucket before a write: small buckets are packed into
+    one task (one file per bucket) and a bucket holding a hot key's many rows is
+    split over several tasks by adaptive execution."""
+    return df.hint("rebalance", BUCKET)
 
 
 def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
