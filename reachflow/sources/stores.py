@@ -33,9 +33,29 @@ def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    """Stable hash bucket of a key (xxhash64 of the key columns)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def bucket_of(keys: Sequence[str], buckets: int, spread_by: str | None = None, spread: int = 1):
+    """Stable hash bucket of a key (xxhash64 of the key columns).
+
+    With ``spread_by``, the rows of one key are spread over ``spread``
+    consecutive buckets by a hash of that other column, so a key holding a large
+    share of all rows (a very popular account) does not make one huge bucket.
+    """
+    base = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    if spread_by is None or spread <= 1:
+        return base.cast("int")
+    offset = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(spread))
+    return F.pmod(base + offset, F.lit(buckets)).cast("int")
+
+
+def key_buckets(keys_df: DataFrame, keys: Sequence[str], buckets: int, spread: int = 1) -> list[int]:
+    """Every bucket that may hold rows of the given keys (their ``spread``
+    consecutive buckets); at most ``buckets`` ids reach the driver."""
+    base = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    offsets = F.sequence(F.lit(0), F.lit(max(spread, 1) - 1))
+    ids = keys_df.select(
+        F.explode(F.transform(offsets, lambda s: F.pmod(base + s, F.lit(buckets)).cast("int"))).alias(BUCKET)
+    )
+    return sorted(r[0] for r in ids.distinct().collect())
 
 
 def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -45,9 +65,11 @@ def _by_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.hint("rebalance", BUCKET)
 
 
-def write_bucketed(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+def write_bucketed(
+    df: DataFrame, path: str, keys: Sequence[str], buckets: int, spread_by: str | None = None, spread: int = 1
+) -> None:
     """Write a keyed table partitioned by hash bucket of its key."""
-    rows = _by_bucket(df.withColumn(BUCKET, bucket_of(keys, buckets)), buckets)
+    rows = _by_bucket(df.withColumn(BUCKET, bucket_of(keys, buckets, spread_by, spread)), buckets)
     rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
@@ -70,6 +92,8 @@ def merge_touched_buckets(
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     staging: str,
     schema: T.StructType | None = None,
+    spread_by: str | None = None,
+    spread: int = 1,
 ) -> list[int]:
     """Apply ``batch`` to the bucketed table at ``path``, rewriting only the
     buckets whose keys the batch touches.
@@ -81,18 +105,21 @@ def merge_touched_buckets(
     batch)`` must be idempotent, which makes a retried batch harmless. Give
     ``schema`` (without the bucket column) while the table may hold no rows.
     """
-    touched = touched_buckets(batch, batch_keys, buckets)
+    touched = touched_buckets(batch, batch_keys, buckets, spread_by, spread)
     if not touched:
         return []
     old = read_bucketed(spark, path, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-    merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets))
+    merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets, spread_by, spread))
     rewrite_buckets(spark, path, merged, staging, len(touched))
     return touched
 
 
-def touched_buckets(keys_df: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
-    """Bucket ids of the given keys (at most ``buckets`` values reach the driver)."""
-    return sorted(r[0] for r in keys_df.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect())
+def touched_buckets(
+    rows: DataFrame, keys: Sequence[str], buckets: int, spread_by: str | None = None, spread: int = 1
+) -> list[int]:
+    """Bucket ids of the given rows (at most ``buckets`` values reach the driver)."""
+    ids = rows.select(bucket_of(keys, buckets, spread_by, spread).alias(BUCKET)).distinct()
+    return sorted(r[0] for r in ids.collect())
 
 
 def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, staging: str, parts: int) -> None:

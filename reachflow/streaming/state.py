@@ -51,7 +51,7 @@ from reachflow.sources.stores import (
     read_bucketed,
     read_version,
     rewrite_buckets,
-    touched_buckets,
+    key_buckets,
     write_bucketed,
     write_version,
 )
@@ -110,11 +110,18 @@ class StoredState:
 class LiveStateJob:
     """Folders under ``root`` hold every state table of the job."""
 
-    def __init__(self, spark: SparkSession, root: str, parts=PARTS, buckets: int = 32):
+    def __init__(self, spark: SparkSession, root: str, parts=PARTS, buckets: int = 32, spread: int = 4):
+        """``buckets`` hash buckets per state table; the graph tables spread each
+        followed user's edges over ``spread`` of them (by follower), so one
+        very popular account does not make one huge bucket."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = set(parts)
         self.buckets = buckets
+        self.spread = spread
+
+    def _edge_buckets(self) -> dict:
+        return {"spread_by": "follower_username", "spread": self.spread}
 
     # ----- layout -------------------------------------------------------
     def path(self, name: str) -> str:
@@ -149,13 +156,14 @@ class LiveStateJob:
         edges = stored.follow_edges.select(*EDGE)
         if self.parts & {"graph", "timelines", "reach"}:
             state = latest_edge_state(edges, changes)
-            write_bucketed(state, self.path("graph"), ["followed_username"], self.buckets)
+            write_bucketed(state, self.path("graph"), ["followed_username"], self.buckets, **self._edge_buckets())
             # Every change of every edge (stored edges as rows before all ticks)
             # and the validity intervals derived from them, both bucketed by the
             # followed user, so a batch rewrites and reads only its users' buckets.
             all_changes = stored_state(edges).unionByName(changes.select(*EDGE, "tick", "present"))
-            write_bucketed(all_changes, self.path("changes"), ["followed_username"], self.buckets)
-            write_bucketed(history_from_changes(all_changes), self.path("history"), ["followed_username"], self.buckets)
+            write_bucketed(all_changes, self.path("changes"), ["followed_username"], self.buckets, **self._edge_buckets())
+            write_bucketed(history_from_changes(all_changes), self.path("history"), ["followed_username"], self.buckets,
+                           **self._edge_buckets())
         if "users" in self.parts:
             users = TL.user_directory(stored.user_profiles, archive).withColumn("live", F.lit(False))
             write_bucketed(users, self.path("users"), ["username"], self.buckets)
@@ -196,12 +204,13 @@ class LiveStateJob:
             self.spark, self.path("changes"), changes, ["followed_username"], ["followed_username"], self.buckets,
             lambda old, new: old.unionByName(new.select(*old.columns)).groupBy(*EDGE, "tick").agg(
                 F.bool_and("present").alias("present")),
-            f"{staging}/changes", SCHEMAS["changes"],
+            f"{staging}/changes", SCHEMAS["changes"], **self._edge_buckets(),
         )
         if touched:
             part = read_bucketed(self.spark, self.path("changes"), SCHEMAS["changes"]).where(
                 F.col("bucket").isin(touched)).drop("bucket")
-            hist = history_from_changes(part).withColumn("bucket", bucket_of(["followed_username"], self.buckets))
+            hist = history_from_changes(part).withColumn(
+                "bucket", bucket_of(["followed_username"], self.buckets, **self._edge_buckets()))
             rewrite_buckets(self.spark, self.path("history"), hist, f"{staging}/history", len(touched))
 
     def history_for(self, users: DataFrame) -> DataFrame:
@@ -209,7 +218,7 @@ class LiveStateJob:
         those users' buckets only."""
         targets = users.select(F.col(users.columns[0]).alias("followed_username")).where(
             F.col("followed_username").isNotNull()).distinct()
-        wanted = touched_buckets(targets, ["followed_username"], self.buckets)
+        wanted = key_buckets(targets, ["followed_username"], self.buckets, self.spread)
         hist = read_bucketed(self.spark, self.path("history"), SCHEMAS["history"]).where(F.col("bucket").isin(wanted))
         return hist.drop("bucket").join(targets, "followed_username", "left_semi")
 
@@ -224,6 +233,7 @@ class LiveStateJob:
             merge_touched_buckets(
                 self.spark, self.path("graph"), changes, ["followed_username"], ["followed_username"], self.buckets,
                 lambda old, new: merge_edge_state(old, new), f"{staging}/graph", SCHEMAS["graph"],
+                **self._edge_buckets(),
             )
         if "users" in self.parts:
             signups = batch.where((F.col("event") == CREATE_USER) & F.col("username").isNotNull())
