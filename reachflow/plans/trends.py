@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachflow.operators import reports
 from reachflow.operators import trends as TR
 from reachflow.operators.state import replace_rows
-from reachflow.settings import COMMENT, LIKE, PHOTO_UPLOAD
+from reachflow.settings import COMMENT, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS
 from reachflow.plans.sql import EVENTS_CTE
 from reachflow.sources.events import read_events
 from reachflow.sources.stores import write_version
@@ -86,8 +86,19 @@ SELECT username, arg_max(frequency, window_end) AS frequency, max(window_end) AS
 
 
 def newest_window_brands(spark: SparkSession, root: str) -> DataFrame:
-    """Brand counts of the newest window only (the expiring snapshot)."""
-    return TR.latest_metrics(brand_frequency(spark, root), "tag", "frequency", expire=True)
+    """Brand counts of the newest window only (the expiring snapshot).
+
+    The newest window with an upload starts at the slide holding the latest
+    upload, so only uploads from that instant on are windowed and counted; the
+    latest upload time is one number read first."""
+    uploads = _upload_events(spark, root)
+    newest = uploads.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+    if newest is None:
+        return TR.latest_metrics(TR.brand_frequency(uploads), "tag", "frequency", expire=True)
+    start = (int(newest) // SLIDE_SECONDS) * SLIDE_SECONDS
+    recent = uploads.where(F.unix_seconds("event_time") >= F.lit(start))
+    counts = TR.brand_frequency(recent).where(F.unix_seconds("window_start") == F.lit(start))
+    return counts.select("tag", "frequency", "window_end")
 
 
 NEWEST_WINDOW_BRANDS_SQL = EVENTS_CTE + """
