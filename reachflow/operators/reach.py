@@ -137,8 +137,28 @@ def unique_reach(
     many tasks; the estimate uses mergeable HyperLogLog++ sketches.
     """
     seeds = all_seeds(pairs.where(F.col("tag").isNotNull()))
+    return reach_counts(seeds, history, exact, rsd, tick_seconds=tick_seconds)
+
+
+def reach_counts(
+    seeds: DataFrame,
+    history: DataFrame,
+    exact: bool = True,
+    rsd: float = 0.05,
+    exact_below: int = 1000,
+    tick_seconds: int = TICK_SECONDS,
+) -> DataFrame:
+    """Reach per window and tag from distinct seeds: exact, or estimated with
+    small audiences counted exactly. For the exact pass of the estimate, only the
+    seeds of the small groups are joined with the graph again."""
     audience = audience_of(seeds, history, tick_seconds)
-    return count_viewers(audience, exact, rsd)
+    if exact:
+        return count_viewers(audience, exact=True)
+    est = audience.groupBy(*WINDOW, "tag").agg(F.approx_count_distinct("viewer", rsd).alias("reach"))
+    small = est.where(F.col("reach") < F.lit(exact_below)).select(*WINDOW, "tag")
+    small_seeds = seeds.join(small, [*WINDOW, "tag"], "left_semi")
+    exact_small = count_viewers(audience_of(small_seeds, history, tick_seconds), exact=True)
+    return est.where(F.col("reach") >= F.lit(exact_below)).unionByName(exact_small)
 
 
 def count_viewers(audience: DataFrame, exact: bool = True, rsd: float = 0.05, exact_below: int = 1000) -> DataFrame:
@@ -177,8 +197,7 @@ def brand_reach(
     tagged = pairs.where(F.col("tag").isNotNull())
     counts = reaction_counts(tagged).where("like_frequency > 0 AND comment_frequency > 0")
     qualifying = tagged.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi")
-    audience = audience_of(all_seeds(qualifying), history, tick_seconds)
-    reach = count_viewers(audience, exact, rsd)
+    reach = reach_counts(all_seeds(qualifying), history, exact, rsd, tick_seconds=tick_seconds)
     return reach.join(counts, [*WINDOW, "tag"], "inner").select(
         *WINDOW, "tag", "reach", "comment_frequency", "like_frequency"
     )
