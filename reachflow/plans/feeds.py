@@ -96,7 +96,7 @@ def posts_for_live_comments(spark: SparkSession, root: str) -> DataFrame:
     return scan_by_key(_posts(spark, root), keys, ["username", "photo_id"], ["username", "photo_id", "g_comments"])
 
 
-def user_posts_merge(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+def user_posts_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
     """Merge live uploads, likes and comments into the stored posts.
 
     The posts built from the archive are stored in hash buckets of the photo
