@@ -260,6 +260,7 @@ class LiveStateJob:
         if "metrics" in self.parts or "reach" in self.parts:
             self._refresh_windows(batch, staging)
         if "served" in self.parts:
+            self._advance_newest(batch)
             self.publish(batch_id)
         batch.unpersist()
 
@@ -326,7 +327,7 @@ class LiveStateJob:
         is closed once the newest retained event time has reached its end (or
         always, with ``close_all``). Reads served version ``version`` and writes
         ``version + 1``, so a retried batch rewrites the same version."""
-        newest = self.retained().agg(F.max(F.unix_seconds("event_time")).alias("t")).first()["t"]
+        newest = self._newest_time()
         for name, key, values in (
             ("brands", "tag", ["frequency"]),
             ("influencers", "username", ["frequency"]),
@@ -343,6 +344,19 @@ class LiveStateJob:
             write_version(served, self.path(f"served_{name}"), version + 1)
         self.served_version = version + 1
 
+    def _newest_time(self):
+        """Newest event time seen (epoch seconds): read from the retained events
+        once per job instance, then advanced batch by batch."""
+        if getattr(self, "_newest", None) is None:
+            self._newest = self.retained().agg(F.max(F.unix_seconds("event_time"))).first()[0]
+        return self._newest
+
+    def _advance_newest(self, batch: DataFrame) -> None:
+        latest = batch.agg(F.max(F.unix_seconds("event_time"))).first()[0]
+        current = self._newest_time()
+        if latest is not None and (current is None or latest > current):
+            self._newest = latest
+
     def flush(self, last_batch_id: int) -> None:
         """Close every window: recompute all windows from the retained events and
         publish them after the last batch."""
