@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachflow.functions.time import tick_start
 from reachflow.operators import reports
 from reachflow.operators import timelines as TL
 from reachflow.plans import inputs
@@ -26,22 +27,26 @@ def _timelines(spark, root):
 
 
 def reaction_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Per photo and tick: the likers and comments that arrived, as sorted set deltas."""
     ev = read_events(spark, root, [LIKE, COMMENT], ["follower_username", "followed_username", "photo_id", "text"])
     d = TL.reaction_deltas(ev)
-    return d.select("username", "photo_id", F.timestamp_seconds(F.col("tick") * 90).alias("tick_start"), "g_likes", "g_comments")
+    return d.select("username", "photo_id", tick_start("tick").alias("tick_start"), "g_likes", "g_comments")
 
 
 def fan_out_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Each upload copied to the feed of every follower its owner had at the upload's tick."""
     photos = TL.upload_photos(inputs.photo_events(spark, root))
     return TL.fan_out_photos(photos, inputs.history(spark, root))
 
 
 def fan_out_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Each like sent to the feeds of the photo owner's followers at the like's tick."""
     deltas = TL.reaction_deltas(inputs.photo_events(spark, root))
     return TL.fan_out_likes(deltas, inputs.history(spark, root))
 
 
 def fan_out_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Each comment sent to the feeds of the photo owner's followers at its tick."""
     deltas = TL.reaction_deltas(inputs.photo_events(spark, root))
     return TL.fan_out_comments(deltas, inputs.history(spark, root))
 
@@ -57,27 +62,33 @@ def home_timelines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timeline_page(spark: SparkSession, root: str) -> DataFrame:
+    """The newest 20 rows of every home feed (stub rows count)."""
     return reports.timeline_page(home_timelines(spark, root))
 
 
 def feed_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Cards of each feed page: rows with a photo link, like count and likers."""
     return reports.feed_cards(timeline_page(spark, root))
 
 
 def feed_comments(spark: SparkSession, root: str) -> DataFrame:
+    """One row per comment shown on the feed cards, in set order."""
     return reports.feed_comments(timeline_page(spark, root))
 
 
 def conform_posts_to_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Stored posts in the home-feed layout, as each owner's own copy."""
     return TL.conform_posts_to_timeline(_posts(spark, root))
 
 
 def append_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Stored comment lists followed by each photo's comments in time order, repeats kept."""
     ev = read_events(spark, root, [COMMENT], ["follower_username", "followed_username", "photo_id", "text"])
     return TL.append_comments(_posts(spark, root), ev)
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The user table after the log: sign-ups overwrite stored profiles."""
     ev = read_events(spark, root, [CREATE_USER], ["username", "full_name"])
     return TL.user_directory(read_table(spark, root, "user_profiles"), ev)
 

@@ -33,6 +33,7 @@ FROM event_log WHERE event IN ('like', 'comment')
 
 
 def new_users(spark: SparkSession, root: str) -> DataFrame:
+    """Sign-ups: username, full name and created_time of each create-user message."""
     return extract.new_users(read_events(spark, root, [CREATE_USER], ["username", "full_name"]))
 
 
@@ -42,6 +43,7 @@ SELECT msg_topic, msg_partition, msg_offset, username, full_name, created_time F
 
 
 def photo_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads as photos: owner, photo_id (the upload's created_time), tag, link and coordinates."""
     cols = ["username", "tags", "photo_link", "latitude", "longitude"]
     return extract.photo_uploads(read_events(spark, root, [PHOTO_UPLOAD], cols))
 
@@ -53,6 +55,7 @@ FROM evs WHERE event = 'photo-upload'
 
 
 def reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Likes and comments keyed by photo owner and photo id, one row per message, repeats kept."""
     cols = ["followed_username", "photo_id", "follower_username", "text"]
     return extract.reactions(read_events(spark, root, [LIKE, COMMENT], cols))
 
@@ -65,6 +68,7 @@ FROM evs WHERE event IN ('like', 'comment')
 
 
 def audience_seeds(spark: SparkSession, root: str) -> DataFrame:
+    """Users whose followers reach looks up: uploaders ('owner') and reactors ('reactor')."""
     ev = read_events(spark, root, [PHOTO_UPLOAD, LIKE, COMMENT], ["username", "follower_username"])
     return extract.audience_seeds(ev)
 
@@ -77,6 +81,7 @@ SELECT DISTINCT follower_username, 'reactor' FROM evs WHERE event IN ('like', 'c
 
 
 def distinct_likes(spark: SparkSession, root: str) -> DataFrame:
+    """Likes with repeats of the same liker and photo within one 90 s tick collapsed."""
     ev = read_events(spark, root, [LIKE], ["follower_username", "followed_username", "photo_id"])
     return extract.distinct_likes(ev)
 
@@ -89,6 +94,7 @@ FROM evs WHERE event = 'like'
 
 
 def distinct_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Comments with identical repeats within one 90 s tick collapsed; other texts kept."""
     ev = read_events(spark, root, [COMMENT], ["follower_username", "followed_username", "photo_id", "text"])
     return extract.distinct_comments(ev)
 
@@ -101,6 +107,7 @@ FROM evs WHERE event = 'comment'
 
 
 def assign_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Each event's 90 s tumbling tick (index and start) from its created_time."""
     return extract.assign_ticks(read_events(spark, root))
 
 
@@ -112,6 +119,7 @@ FROM evs
 
 
 def sliding_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Each event once per 360 s window (sliding every 90 s) that holds its time."""
     return extract.sliding_windows(read_events(spark, root), keep=KEY)
 
 

@@ -22,6 +22,7 @@ LATENESS_BUCKETS = (
 
 
 def lateness_class(delay_seconds) -> F.Column:
+    """Name of the lateness class of a delay in seconds (NULL: bad time)."""
     expr = F.when(delay_seconds.isNull(), F.lit("bad_time"))
     for name, limit in LATENESS_BUCKETS:
         expr = expr.when(delay_seconds < F.lit(limit), F.lit(name))

@@ -19,6 +19,7 @@ REACH_VALUES = ["reach", "comment_frequency", "like_frequency"]
 
 
 def photo_reactions(spark: SparkSession, root: str) -> DataFrame:
+    """Reactions matched to photos uploaded in the same window, with the photo's tag."""
     return inputs.pairs(spark, root)
 
 
@@ -28,6 +29,7 @@ SELECT window_start, window_end, username, photo_id, tag, reactor, event FROM pa
 
 
 def brand_like_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matched likes per window and tag (repeats counted)."""
     return R.brand_like_counts(inputs.pairs(spark, root))
 
 
@@ -38,6 +40,7 @@ FROM pairs WHERE event = 'like' GROUP BY ALL
 
 
 def brand_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Matched comments per window and tag (repeats counted)."""
     return R.brand_comment_counts(inputs.pairs(spark, root))
 
 
@@ -48,6 +51,7 @@ FROM pairs WHERE event = 'comment' GROUP BY ALL
 
 
 def first_degree_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Followers of the owners of reacted photos, per window and tag."""
     return R.first_degree_audience(inputs.pairs(spark, root), inputs.history(spark, root))
 
 
@@ -59,6 +63,7 @@ SELECT DISTINCT window_start, window_end, tag, viewer FROM audience
 
 
 def second_degree_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Followers of the reactors of a tag's photos, per window and tag."""
     return R.second_degree_audience(inputs.pairs(spark, root), inputs.history(spark, root))
 
 
@@ -70,6 +75,7 @@ SELECT DISTINCT window_start, window_end, tag, viewer FROM audience
 
 
 def brand_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Both audiences stacked (a viewer in both appears twice), before distinct counting."""
     p, h = inputs.pairs(spark, root), inputs.history(spark, root)
     return R.brand_audience(R.first_degree_audience(p, h), R.second_degree_audience(p, h))
 
@@ -91,6 +97,7 @@ SELECT * FROM first_audience UNION ALL SELECT * FROM second_audience""",
 
 
 def unique_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct audience per window and non-NULL tag."""
     return R.unique_reach(inputs.pairs(spark, root), inputs.history(spark, root), exact=True)
 
 
@@ -138,6 +145,7 @@ def brand_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_brand_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's reach and counts from the last window in which it had a row."""
     return latest_metrics(brand_reach(spark, root), "tag", REACH_VALUES)
 
 
@@ -178,6 +186,7 @@ SELECT tag, reach, comment_frequency, like_frequency FROM served_reach WHERE tag
 
 
 def engagement_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Served reach rows with comment, like and total engagement as percentages of reach."""
     return reports.engagement_rates(merge_served_reach(spark, root))
 
 
@@ -195,6 +204,7 @@ FROM served
 
 
 def top_brand_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 served brands with the highest engagement rate, ranked."""
     return reports.top_brand_metrics(engagement_rates(spark, root))
 
 
@@ -210,10 +220,12 @@ FROM rated ORDER BY engagement_rate DESC NULLS LAST, tag LIMIT 20
 
 
 def format_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The top brand metrics with rates as text ('33.33%')."""
     return reports.format_rates(top_brand_metrics(spark, root))
 
 
 def metrics_json(spark: SparkSession, root: str) -> DataFrame:
+    """The top brand metrics as one JSON object per brand."""
     return reports.metrics_json(top_brand_metrics(spark, root))
 
 

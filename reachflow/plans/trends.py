@@ -49,6 +49,7 @@ FROM win WHERE event IN ('photo-upload', 'like', 'comment') GROUP BY ALL
 
 
 def influencer_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per window: uploads made and reactions received as separate rows."""
     return TR.influencer_activity(_activity_events(spark, root))
 
 
@@ -62,6 +63,7 @@ FROM win WHERE event IN ('photo-upload', 'like', 'comment') GROUP BY ALL
 
 
 def latest_brand_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's upload count from the last window in which it appeared."""
     return TR.latest_metrics(brand_frequency(spark, root), "tag", "frequency")
 
 
@@ -73,6 +75,7 @@ SELECT tag, arg_max(frequency, window_end) AS frequency, max(window_end) AS wind
 
 
 def latest_influencer_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's frequency from the last window in which they appeared."""
     return TR.latest_metrics(influencer_frequency(spark, root), "username", "frequency")
 
 
@@ -109,6 +112,7 @@ SELECT tag, frequency, window_end FROM bf WHERE window_end = (SELECT max(window_
 
 
 def top_brands_by_window(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most uploaded brands of every window, ranked."""
     return TR.top_brands_by_window(brand_frequency(spark, root))
 
 
@@ -127,6 +131,7 @@ def sorted_influencers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merged_served_brands(spark: SparkSession, root: str) -> DataFrame:
+    """The served brand table with the latest counts replacing rows by tag."""
     snapshot = latest_brand_frequency(spark, root).where(F.col("tag").isNotNull()).select("tag", "frequency")
     served = read_table(spark, root, "served_brands").select("tag", "frequency")
     return replace_rows(served, snapshot, ["tag"])
@@ -149,6 +154,7 @@ SELECT tag, frequency FROM served_brands WHERE tag NOT IN (SELECT tag FROM snap)
 
 
 def merged_served_influencers(spark: SparkSession, root: str) -> DataFrame:
+    """The served influencer table with the latest counts replacing rows by username."""
     snapshot = (
         latest_influencer_frequency(spark, root).where(F.col("username").isNotNull()).select("username", "frequency")
     )
@@ -157,6 +163,7 @@ def merged_served_influencers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_served_influencers(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the latest influencer counts into a new version of the served table."""
     path = new_run_dir(spark, "served_influencers")
     write_version(merged_served_influencers(spark, root), path, 1)
     return spark.read.parquet(f"{path}/v={1:012d}")
@@ -172,6 +179,7 @@ SELECT username, frequency FROM served_influencers WHERE username NOT IN (SELECT
 
 
 def top_brands(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard list: the 20 most uploaded brands of the published table."""
     return reports.top_brands(merge_served_brands(spark, root))
 
 
@@ -185,6 +193,7 @@ FROM served WHERE tag IS NOT NULL ORDER BY frequency DESC, tag LIMIT 20
 
 
 def top_influencers(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard list: the 20 users with the highest published frequency."""
     return reports.top_influencers(merge_served_influencers(spark, root))
 
 
