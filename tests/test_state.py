@@ -89,3 +89,15 @@ def test_estimated_reach_within_bounds(spark):
     assert max(errors) <= 0.15 and sum(errors) / len(errors) <= 0.05
     hybrid = {r["tag"]: r["reach"] for r in R.count_viewers(audience, exact=False, exact_below=5000).collect()}
     assert hybrid["T0"] == 2000 and hybrid["T1"] == 4000
+
+
+def test_scan_by_key_pushes_small_key_sets(spark):
+    from reachflow.sources.stores import scan_by_key
+
+    table = spark.createDataFrame([("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, "1", 4)], "u string, p string, v int")
+    keys = spark.createDataFrame([("a", "2"), ("b", "1"), ("b", "1"), (None, "1"), ("c", "9")], "u string, p string")
+    for limit in (10, 1):
+        got = scan_by_key(table, keys, ["u", "p"], ["v"], max_pushed=limit)
+        assert sorted(r["v"] for r in got.collect()) == [2, 3]
+    pushed = scan_by_key(table, keys, ["u", "p"], max_pushed=10)._jdf.queryExecution().optimizedPlan().toString()
+    assert "IN (" in pushed.upper() or "INSET" in pushed.upper()
