@@ -50,6 +50,7 @@ from reachflow.sources.stores import (
     merge_touched_buckets,
     read_bucketed,
     read_version,
+    version_path,
     rewrite_buckets,
     key_buckets,
     write_bucketed,
@@ -60,6 +61,12 @@ from reachflow.streaming.ingest import _trigger
 PHOTO_KEY = ["username", "photo_id"]
 FEED_KEY = ["timeline_username", "photo_id", "photo_username"]
 PARTS = ("graph", "users", "posts", "timelines", "metrics", "reach", "served")
+# Served tables: (metric table, key column, value columns).
+_SERVED = (
+    ("brands", "tag", ["frequency"]),
+    ("influencers", "username", ["frequency"]),
+    ("reach", "tag", ["reach", "comment_frequency", "like_frequency"]),
+)
 
 _COMMENTS = "array<struct<commenter:string,text:string>>"
 # Layout of every bucketed state table (without its bucket column).
@@ -119,6 +126,7 @@ class LiveStateJob:
         self.parts = set(parts)
         self.buckets = buckets
         self.spread = spread
+        self._touched = {}
 
     def _edge_buckets(self) -> dict:
         return {"spread_by": "follower_username", "spread": self.spread}
@@ -321,28 +329,94 @@ class LiveStateJob:
             lambda old, _w: old.join(windows, "window_start", "left_anti").unionByName(fresh.select(*old.columns)),
             staging, SCHEMAS[name],
         )
+        # Remembered for publishing: only these windows and newly closed ones can
+        # change a key's latest closed value.
+        self._touched = {**getattr(self, "_touched", {}), name: windows}
 
     def publish(self, version: int, close_all: bool = False) -> None:
-        """Served tables: each key's value from its last closed window. A window
-        is closed once the newest retained event time has reached its end (or
-        always, with ``close_all``). Reads served version ``version`` and writes
-        ``version + 1``, so a retried batch rewrites the same version."""
+        """Served tables: each key's value from its last closed window.
+
+        A window is closed once the newest event time has reached its end (or
+        always, with ``close_all``). Each metric keeps a per-key table of its
+        latest closed row; a batch reads only the metric rows of windows it
+        refreshed or that closed since the last publish, merges them into that
+        table (a newer window wins; on the same window the fresh row wins), and
+        recomputes from the full metric table only keys whose latest row has
+        vanished. Reads version ``version`` of every output and writes
+        ``version + 1``, so a retried batch rewrites the same versions.
+        """
         newest = self._newest_time()
-        for name, key, values in (
-            ("brands", "tag", ["frequency"]),
-            ("influencers", "username", ["frequency"]),
-            ("reach", "tag", ["reach", "comment_frequency", "like_frequency"]),
-        ):
+        cur = None if close_all or newest is None else (int(newest) // TICK_SECONDS) * TICK_SECONDS
+        prev = None
+        if version > 0:
+            prev = read_version(self.spark, self.path("closed_end"), version).first()["closed_end"]
+        for name, key, values in _SERVED:
             served = read_version(self.spark, self.path(f"served_{name}"), version)
+            latest = self._read_latest(name, key, values, version)
             needs = "reach" if name == "reach" else "metrics"
             if needs in self.parts and newest is not None:
-                closed = self.read(name)
-                if not close_all:
-                    closed = closed.where(F.unix_seconds("window_end") <= F.lit((int(newest) // TICK_SECONDS) * TICK_SECONDS))
-                snap = TR.latest_metrics(closed, key, values).where(F.col(key).isNotNull()).select(key, *values)
-                served = replace_rows(served, snap, [key])
+                latest = self._merge_latest(name, key, values, latest, cur, prev, close_all)
+                served = replace_rows(served, latest.select(key, *values), [key])
+            write_version(latest, self.path(f"latest_{name}"), version + 1)
             write_version(served, self.path(f"served_{name}"), version + 1)
+        closed = prev if newest is None else (cur if cur is not None else int(newest))
+        write_version(self.spark.createDataFrame([(closed,)], "closed_end bigint"), self.path("closed_end"), version + 1)
         self.served_version = version + 1
+        self._touched = {}
+
+    def _read_latest(self, name: str, key: str, values, version: int) -> DataFrame:
+        schema = T.StructType(
+            [T.StructField(key, T.StringType()), T.StructField("window_start", T.TimestampType()),
+             T.StructField("window_end", T.TimestampType())]
+            + [T.StructField(v, T.LongType()) for v in values]
+        )
+        if version == 0:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(version_path(self.path(f"latest_{name}"), version))
+
+    def _merge_latest(self, name, key, values, latest, cur, prev, close_all) -> DataFrame:
+        rows = self.read(name).where(F.col(key).isNotNull())
+        closed = rows if cur is None else rows.where(F.unix_seconds("window_end") <= F.lit(cur))
+        touched = getattr(self, "_touched", {}).get(name)
+        if close_all or prev is None:
+            candidates = closed
+            touched = None
+        else:
+            # Windows closed since the last publish: ends in (prev, cur].
+            starts = list(range((int(prev) - WINDOW_SECONDS) // SLIDE_SECONDS * SLIDE_SECONDS + SLIDE_SECONDS,
+                                int(cur) - WINDOW_SECONDS + 1, SLIDE_SECONDS))
+            wanted = self.spark.createDataFrame([(x,) for x in starts], "s bigint").select(
+                F.timestamp_seconds("s").alias("window_start"))
+            if touched is not None:
+                wanted = wanted.unionByName(touched.select("window_start"))
+            wanted = wanted.distinct()
+            ids = key_buckets(wanted, ["window_start"], self.buckets)
+            part = read_bucketed(self.spark, self.path(name), SCHEMAS[name]).where(F.col("bucket").isin(ids))
+            candidates = (
+                part.drop("bucket").join(wanted, "window_start", "left_semi")
+                .where(F.col(key).isNotNull() & (F.unix_seconds("window_end") <= F.lit(cur)))
+            )
+        cols = [key, "window_start", "window_end", *values]
+        candidates = candidates.select(*cols)
+        pool = candidates.withColumn("_prio", F.lit(1))
+        # Without a previous publish (or when closing everything) the candidates
+        # are all closed rows and decide alone.
+        kept = latest if touched is not None or not (close_all or prev is None) else latest.limit(0)
+        if touched is not None:
+            # A key whose latest row sat in a refreshed window and is gone from it
+            # is recomputed from every closed window.
+            stale = (
+                latest.join(touched, "window_start", "left_semi")
+                .join(candidates.select(key, "window_start"), [key, "window_start"], "left_anti")
+                .select(key)
+            )
+            kept = latest.join(stale, key, "left_anti")
+            pool = pool.unionByName(closed.join(stale, key, "left_semi").select(*cols).withColumn("_prio", F.lit(1)))
+        pool = pool.unionByName(kept.select(*cols).withColumn("_prio", F.lit(0)))
+        best = pool.groupBy(key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in cols[1:]]), F.struct("window_end", "_prio")).alias("_b")
+        )
+        return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in cols[1:]])
 
     def _newest_time(self):
         """Newest event time seen (epoch seconds): read from the retained events

@@ -125,10 +125,16 @@ def test_window_counts_equal_batch(spark, folder):
 def test_state_job_graph_and_reach_equal_batch(spark, folder):
     path, raw = folder
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    job = LiveStateJob(spark, f"{run}/s", parts=("graph", "reach", "metrics", "users"), buckets=4)
+    job = LiveStateJob(spark, f"{run}/s", parts=("graph", "reach", "metrics", "users", "served"), buckets=4)
     edges = spark.createDataFrame([("ann", "cat")], "followed_username string, follower_username string")
     users = spark.createDataFrame([("ann", "2024-01-01 00:00:00", "Old")], "username string, created_time string, full_name string")
-    job.initialize(StoredState(follow_edges=edges, user_profiles=users))
+    served = spark.createDataFrame([("Acme", 99), ("Old", 1)], "tag string, frequency bigint")
+    job.initialize(StoredState(
+        follow_edges=edges, user_profiles=users,
+        served={"brands": served,
+                "influencers": spark.createDataFrame([], "username string, frequency bigint"),
+                "reach": spark.createDataFrame([], "tag string, reach bigint, comment_frequency bigint, like_frequency bigint")},
+    ))
     q = job.start(ingest.event_stream(stream(spark, path)), f"{run}/chk", available_now=True)
     q.awaitTermination()
     job.flush(q.lastProgress["batchId"])
@@ -145,3 +151,7 @@ def test_state_job_graph_and_reach_equal_batch(spark, folder):
     assert names == {"ann": "Ann", "bob": "Bob", "cat": "Cat"}
     counts = as_set(job.read("influencers"), ["window_start", "username", "frequency"])
     assert counts == as_set(TR.influencer_frequency(live), ["window_start", "username", "frequency"])
+    published = spark.read.parquet(f"{job.path('served_brands')}/v={job.served_version:012d}")
+    latest = TR.latest_metrics(TR.brand_frequency(live), "tag", "frequency").where("tag IS NOT NULL")
+    want = {r["tag"]: r["frequency"] for r in latest.collect()}
+    assert {r["tag"]: r["frequency"] for r in published.collect()} == {**{"Old": 1, "Acme": 99}, **want}
