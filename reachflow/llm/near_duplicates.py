@@ -7,10 +7,11 @@ The join grows several independent trees. Below each node a document follows the
 branches named by its minwise tokens, so similar documents meet in a node with high
 probability and unrelated ones part. A small node is compared exhaustively on short
 sketches. A node too large for that is compared in pieces that share some documents,
-which joins up the copies of one text in linear time, and what it still holds of
-different groups branches again.
+which joins up the copies of one text in linear time. If few documents are then left
+outside the node's largest group, every piece is compared with all of them; otherwise
+the node branches again.
 
-From a node come only its most similar pairs, a few for each document: disjoint maximum
+From a node come only its most similar pairs, a few for each group: disjoint maximum
 spanning forests, which hold a group together whenever all its links would. Every pair
 is then confirmed on the full sets, and the confirmed links give the groups. Nodes that
 still hold different groups are looked at again, so that what is left over is compared
@@ -32,9 +33,10 @@ SHINGLE = 5
 TREES = 4
 BRANCHES = 2
 LEVELS = 4
-#: Documents compared exhaustively in one node, or in one piece of a larger node.
+#: Documents compared exhaustively in one node, or in one piece of a larger node, and
+#: documents outside its largest group that all pieces of a node may share.
 NODE_SIZE = 256
-#: Documents of a large node that all of its pieces share.
+#: Documents that all pieces of a node share while its groups are not known.
 SHARED = 24
 FORESTS = 3
 SKETCH = 128
@@ -89,7 +91,7 @@ def _profiles(docs: DataFrame) -> DataFrame:
 
 def _forest_pairs(groups: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
     """The most similar pairs between the groups of a node, about FORESTS for each of its
-    documents: disjoint maximum spanning forests over the groups, of pairs whose sketches
+    groups: disjoint maximum spanning forests over the groups, of pairs whose sketches
     agree in at least ``least`` of their places."""
     first, second, score = [], [], []
     for i in range(len(groups) - 1):
@@ -102,7 +104,7 @@ def _forest_pairs(groups: np.ndarray, sketches: np.ndarray, least: float) -> lis
         return []
     order = np.argsort(-np.concatenate(score), kind="stable")
     pairs = list(zip(np.concatenate(first)[order].tolist(), np.concatenate(second)[order].tolist(), strict=True))
-    most = FORESTS * len(groups)
+    most = FORESTS * len(np.unique(groups))
     if n <= most:
         return pairs
     chosen: list[tuple[int, int]] = []
@@ -131,7 +133,8 @@ def _candidates(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) worth confirming, from the documents that share a node."""
     pieces = F.ceil(F.col("n") / NODE_SIZE).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "node"), pieces).cast("int")
-    shared = F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < SHARED
+    drawn = F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < SHARED
+    shared = F.when(F.col("outside") <= NODE_SIZE, F.col("grp") != F.col("core")).otherwise(drawn)
     every = F.when((pieces > 1) & shared, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own))
     members = (
         nodes.select("node", "doc_id", "grp", F.explode(every).alias("piece"))
@@ -180,6 +183,25 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _open_nodes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The rows (doc_id, tree, node) of nodes that hold several groups, with the group of each
+    document, the node's size n, its largest group core, and how many are outside of it."""
+    nodes = nodes.select("doc_id", "tree", "node")
+    if groups is None:
+        nodes = nodes.withColumn("grp", F.col("doc_id"))
+    else:
+        nodes = nodes.join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id"))
+    sizes = (
+        nodes.groupBy("node", "grp")
+        .agg(F.count("*").alias("size"))
+        .groupBy("node")
+        .agg(F.sum("size").alias("n"), F.max(F.struct("size", "grp")).alias("top"))
+        .select("node", "n", F.col("top.grp").alias("core"), (F.col("n") - F.col("top.size")).alias("outside"))
+        .filter("outside > 0")
+    )
+    return nodes.join(sizes, "node")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links, itself included) and kept (doc_id = component_id).
@@ -202,13 +224,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = nodes.select("doc_id", F.floor(F.col("branch") / BRANCHES).alias("tree"), F.xxhash64("branch", "token").alias("node"))
     tried, links, groups = None, None, None
     for level in range(1, LEVELS + 1):
-        if groups is None:
-            nodes = nodes.withColumn("grp", F.col("doc_id"))
-        else:
-            nodes = nodes.drop("grp").join(groups, "doc_id", "left").withColumn("grp", F.coalesce("grp", "doc_id"))
         # a node whose documents are all of one group has nothing left to find
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("grp").alias("lo"), F.max("grp").alias("hi"))
-        open_nodes = materialize(nodes.join(sizes.filter("lo <> hi").select("node", "n"), "node"), "nodes")
+        open_nodes = materialize(_open_nodes(nodes, groups), "nodes")
         pairs = _candidates(open_nodes, sets, percent / 100 - SLACK)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.union(pairs)
@@ -217,18 +234,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         groups = materialize(connected_components(links), "groups").select(
             F.col("id").alias("doc_id"), F.col("component").alias("grp")
         )
-        large = open_nodes.filter(F.col("n") > NODE_SIZE)
+        settled = (F.col("n") <= NODE_SIZE) | (F.col("outside") <= NODE_SIZE)
+        large = materialize(_open_nodes(open_nodes.filter(~settled), groups), "large-nodes")
         if level == LEVELS or (level > 1 and large.isEmpty()):
             break
-        tokens = sets.select("doc_id", "tokens")
-        nodes = (
-            large.join(tokens, "doc_id")
+        again = open_nodes.filter(settled) if level == 1 else open_nodes.limit(0)
+        again = again.select("doc_id", "tree", "node").union(large.filter(settled).select("doc_id", "tree", "node"))
+        nodes = again.union(
+            large.filter(~settled)
+            .join(sets.select("doc_id", "tokens"), "doc_id")
             .select("doc_id", "tree", "node", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch"), "tokens")
             .withColumn("token", token(level, (F.col("tree") * BRANCHES + F.col("branch")).cast("int")))
             .select("doc_id", "tree", F.xxhash64("node", "branch", "token").alias("node"))
         )
-        if level == 1:
-            nodes = nodes.union(open_nodes.filter(F.col("n") <= NODE_SIZE).select("doc_id", "tree", "node"))
     named = sets.select("key_a", "key_b", "doc_id").join(groups, "doc_id", "left")
     named = named.select("key_a", "key_b", F.coalesce("grp", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")
