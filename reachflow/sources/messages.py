@@ -18,6 +18,8 @@ from reachflow.settings import MESSAGE_COLUMNS, MESSAGE_KEY, PAYLOAD_FIELDS, PAY
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(PAYLOAD_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER_FIELD = r'("(?:%s)"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}])' % "|".join(PAYLOAD_FIELDS)
 
 EVENT_COLUMNS = list(MESSAGE_COLUMNS) + list(PAYLOAD_FIELDS) + ["event_time"]
 REJECT_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "arrival_time", "value", "reason"]
@@ -26,17 +28,20 @@ REJECT_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "arrival_time", "v
 def classify_messages(raw: DataFrame) -> DataFrame:
     """Raw messages plus the parsed payload fields, ``event_time`` and ``reason``
     (NULL for usable events; 'not_json', 'no_event' or 'bad_time' otherwise)."""
-    parsed = F.from_json(
-        F.col("value"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    )
-    body = F.trim(F.col("value"))
-    df = raw.select(*MESSAGE_COLUMNS, "value", parsed.alias("_j"))
-    is_object = (
-        F.col("value").isNotNull()
-        & body.startswith("{")
+    body = F.btrim("value", F.lit(" \t\r\n"))
+    # a number becomes text before parsing, which would write it anew (46.2650 as 46.265)
+    as_text = F.regexp_replace(body, _NUMBER_FIELD, '$1"$2"')
+    parsed = F.from_json(as_text, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **_STRICT})
+    # in brackets, a second value or anything else after the object breaks the array
+    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    df = raw.select(*MESSAGE_COLUMNS, "value", parsed.alias("_j"), F.size(alone).alias("_n"))
+    is_object = F.coalesce(
+        body.startswith("{")
         & body.endswith("}")
+        & (F.col("_n") == 1)
         & F.col("_j").isNotNull()
-        & F.col(f"_j.{_CORRUPT}").isNull()
+        & F.col(f"_j.{_CORRUPT}").isNull(),
+        F.lit(False),
     )
     fields = [F.when(is_object, F.col(f"_j.{f}")).alias(f) for f in PAYLOAD_FIELDS]
     df = df.select(*MESSAGE_COLUMNS, "value", is_object.alias("_is_object"), *fields)

@@ -98,7 +98,7 @@ def start_watermarked_brand_counts(
     """Brand counts per window that drop messages behind an event-time watermark;
     each window is appended to Parquet once the watermark passes its end.
     ``events`` are parsed, not yet de-duplicated, events (``event_stream`` with
-    ``dedupe_delay=None``): copies are dropped under the same watermark."""
+    ``dedupe=False``): copies are dropped under the same watermark."""
     uploads = (
         events.where(F.col("event") == PHOTO_UPLOAD)
         .withWatermark("event_time", lateness)

@@ -155,3 +155,33 @@ def test_state_job_graph_and_reach_equal_batch(spark, folder):
     latest = TR.latest_metrics(TR.brand_frequency(live), "tag", "frequency").where("tag IS NOT NULL")
     want = {r["tag"]: r["frequency"] for r in latest.collect()}
     assert {r["tag"]: r["frequency"] for r in published.collect()} == {**{"Old": 1, "Acme": 99}, **want}
+
+
+def test_late_messages_and_late_copies(spark):
+    """A partition that lags by hours loses nothing, and copies in later batches count once."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    upload = lambda i: {"event": "photo-upload", "username": f"u{i}", "tags": "A", "created_time": "2024-05-29 00:00:00"}
+    hours = [0, 5, 1, 9, 2, 0]
+    rows = [("photo-upload", i % 2, i, "k", T0 + dt.timedelta(hours=h), json.dumps(upload(i))) for i, h in enumerate(hours)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row, rows[0], rows[i // 2]], WIRE_SCHEMA).coalesce(1).write.parquet(f"{path}/in/part={i}")
+        time.sleep(0.05)
+    messages = read_message_stream(spark, "parquet", f"{path}/in/*", files_per_trigger=1)
+    for q in ingest.start_ingest(messages, f"{path}/archive", f"{path}/quarantine", f"{path}/chk", available_now=True):
+        q.awaitTermination()
+    assert sorted(r["msg_offset"] for r in spark.read.parquet(f"{path}/archive").collect()) == list(range(6))
+
+
+def test_only_json_objects_are_events_and_numbers_stay_as_sent(spark):
+    time_and_type = '"event": "photo-upload", "created_time": "2024-05-29 00:00:00"'
+    good = {
+        0: ('{%s, "latitude": 46.2650}' % time_and_type, "46.2650"),
+        1: ('\n\t{%s, "latitude":1e2 , "text": "\\"latitude\\": 5.0"} \r\n' % time_and_type, "1e2"),
+        2: ('{%s, "latitude": "7.10"}' % time_and_type, "7.10"),
+    }
+    bad = ["{'event': 'like'}", "{%s}{}" % time_and_type, "{%s} trailing}" % time_and_type, "NaN", '{%s, "latitude": NaN}' % time_and_type,
+           "{%s},{}" % time_and_type, "null", "", None, "[{%s}]" % time_and_type]
+    values = [v for v, _ in good.values()] + bad
+    raw = spark.createDataFrame([("x", 0, i, "k", T0, v) for i, v in enumerate(values)], WIRE_SCHEMA)
+    assert {r["msg_offset"]: r["latitude"] for r in parse_events(raw).collect()} == {i: lat for i, (_, lat) in good.items()}
+    assert {(r["msg_offset"], r["reason"]) for r in reject_messages(raw).collect()} == {(i, "not_json") for i in range(3, 13)}
