@@ -16,8 +16,12 @@ def derive_username(full_name, suffix) -> Column:
 
 
 def rate(numerator, reach, scale: int = 4) -> Column:
-    """numerator / reach * 100 rounded half up; NULL for a zero or NULL reach."""
-    return F.round(F.try_divide(_col(numerator).cast("double"), _col(reach).cast("double")) * 100.0, scale)
+    """numerator / reach * 100 rounded half up; NULL for a zero or NULL reach.
+
+    Worked out in whole numbers, so that exact halves always round up."""
+    n, r = _col(numerator).cast("long"), _col(reach).cast("long")
+    twice = n * (200 * 10**scale) + r
+    return F.when(r > 0, (twice - twice % (r * 2)) / (r * 2) / float(10**scale))
 
 
 def percent_text(value) -> Column:

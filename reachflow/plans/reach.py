@@ -196,9 +196,9 @@ ENGAGEMENT_RATES_SQL = MERGE_SERVED_REACH_SQL.replace(
 ).rstrip() + """
 )
 SELECT tag, reach, comment_frequency, like_frequency,
-       round(CASE WHEN reach <> 0 THEN comment_frequency::DOUBLE / reach * 100 END, 4) AS comment_rate,
-       round(CASE WHEN reach <> 0 THEN like_frequency::DOUBLE / reach * 100 END, 4) AS like_rate,
-       round(CASE WHEN reach <> 0 THEN (comment_frequency + like_frequency)::DOUBLE / reach * 100 END, 4) AS engagement_rate
+       CASE WHEN reach <> 0 THEN floor((comment_frequency * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 END AS comment_rate,
+       CASE WHEN reach <> 0 THEN floor((like_frequency * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 END AS like_rate,
+       CASE WHEN reach <> 0 THEN floor(((comment_frequency + like_frequency) * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 END AS engagement_rate
 FROM served
 """
 
@@ -209,8 +209,8 @@ def top_brand_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 TOP_BRAND_METRICS_SQL = ENGAGEMENT_RATES_SQL.replace(
-    "SELECT tag, reach, comment_frequency, like_frequency,\n       round(CASE",
-    ", rated AS (SELECT tag, reach, comment_frequency, like_frequency,\n       round(CASE",
+    "SELECT tag, reach, comment_frequency, like_frequency,\n       CASE",
+    ", rated AS (SELECT tag, reach, comment_frequency, like_frequency,\n       CASE",
 ).rstrip() + """
 )
 SELECT row_number() OVER (ORDER BY engagement_rate DESC NULLS LAST, tag)::INTEGER AS rank, tag, reach,
@@ -244,9 +244,9 @@ TOP_ENGAGEMENT_BY_WINDOW_SQL = BRAND_REACH_SQL.replace(
     ", br AS (SELECT r.window_start, r.window_end, r.tag, r.reach",
 ).rstrip() + """
 ), rated AS (
-  SELECT *, round(comment_frequency::DOUBLE / reach * 100, 4) AS comment_rate,
-         round(like_frequency::DOUBLE / reach * 100, 4) AS like_rate,
-         round((comment_frequency + like_frequency)::DOUBLE / reach * 100, 4) AS engagement_rate
+  SELECT *, floor((comment_frequency * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 AS comment_rate,
+         floor((like_frequency * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 AS like_rate,
+         floor(((comment_frequency + like_frequency) * 2000000 + reach)::DOUBLE / (2 * reach)) / 10000 AS engagement_rate
   FROM br
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY engagement_rate DESC, tag) AS rank FROM rated

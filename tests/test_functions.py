@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from reachflow.functions.text import rate
 from reachflow.functions.time import last_tick_start, parse_event_time, shared_window_starts, tick_of, utc_text
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -55,3 +56,13 @@ def test_parse_event_time_rejects_other_forms(spark):
            " 2024-05-01 00:00:00", "2024-5-01 00:00:00"]
     df = spark.createDataFrame([(b,) for b in bad], "t string").select(parse_event_time("t").alias("e"))
     assert all(r["e"] is None for r in df.collect())
+
+
+def test_rates_round_exact_halves_up(spark):
+    """Every count and reach up to 4,000 whose rate ends in an exact half of the last digit."""
+    ties = [(n, r) for r in range(1, 4001) for n in range(r) if n * 2_000_000 % r == 0 and n * 2_000_000 // r % 2]
+    rows = spark.createDataFrame([*ties, (1, 3), (5, 0), (None, 4), (2, None)], "n long, reach long")
+    got = {(r["n"], r["reach"]): r["rate"] for r in rows.withColumn("rate", rate("n", "reach")).collect()}
+    assert got[23, 640] == 3.5938 and got[1, 3] == 33.3333
+    assert got[5, 0] is None and got[None, 4] is None and got[2, None] is None
+    assert all(got[n, r] == (n * 2_000_000 // r + 1) // 2 / 10_000 for n, r in ties)
