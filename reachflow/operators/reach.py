@@ -21,6 +21,9 @@ from reachflow.settings import COMMENT, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_
 
 WINDOW = ["window_start", "window_end"]
 
+#: Registers of an audience sketch, as a power of two.
+SKETCH_SIZE_LOG2 = 12
+
 
 def photo_reactions(events: DataFrame, length: int = WINDOW_SECONDS, slide: int = SLIDE_SECONDS) -> DataFrame:
     """One row per window, upload and reaction that both fall in the window, with
@@ -128,65 +131,40 @@ def all_seeds(pairs: DataFrame) -> DataFrame:
 
 
 def unique_reach(
-    pairs: DataFrame, history: DataFrame, exact: bool = True, rsd: float = 0.05, tick_seconds: int = TICK_SECONDS
+    pairs: DataFrame, history: DataFrame, exact: bool = True, tick_seconds: int = TICK_SECONDS
 ) -> DataFrame:
     """Distinct viewers per window and non-NULL tag (reach > 0).
 
     Exact counting de-duplicates (window, tag, viewer) first, which Spark
     shuffles on all three columns, so one huge brand audience is spread over
-    many tasks; the estimate uses mergeable HyperLogLog++ sketches.
+    many tasks; the estimate uses mergeable sketches.
     """
     seeds = all_seeds(pairs.where(F.col("tag").isNotNull()))
-    return reach_counts(seeds, history, exact, rsd, tick_seconds=tick_seconds)
+    return reach_counts(seeds, history, exact, tick_seconds)
 
 
-def reach_counts(
-    seeds: DataFrame,
-    history: DataFrame,
-    exact: bool = True,
-    rsd: float = 0.05,
-    exact_below: int = 1000,
-    tick_seconds: int = TICK_SECONDS,
-) -> DataFrame:
-    """Reach per window and tag from distinct seeds: exact, or estimated with
-    small audiences counted exactly. For the exact pass of the estimate, only the
-    seeds of the small groups are joined with the graph again."""
-    audience = audience_of(seeds, history, tick_seconds)
-    if exact:
-        return count_viewers(audience, exact=True)
-    est = audience.groupBy(*WINDOW, "tag").agg(F.approx_count_distinct("viewer", rsd).alias("reach"))
-    small = est.where(F.col("reach") < F.lit(exact_below)).select(*WINDOW, "tag")
-    small_seeds = seeds.join(small, [*WINDOW, "tag"], "left_semi")
-    exact_small = count_viewers(audience_of(small_seeds, history, tick_seconds), exact=True)
-    return est.where(F.col("reach") >= F.lit(exact_below)).unionByName(exact_small)
+def reach_counts(seeds: DataFrame, history: DataFrame, exact: bool = True, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Reach per window and tag from distinct seeds, exact or estimated."""
+    return count_viewers(audience_of(seeds, history, tick_seconds), exact)
 
 
-def count_viewers(audience: DataFrame, exact: bool = True, rsd: float = 0.05, exact_below: int = 1000) -> DataFrame:
+def count_viewers(audience: DataFrame, exact: bool = True) -> DataFrame:
     """Distinct viewers per window and tag.
 
-    The estimate is HyperLogLog++ with relative standard deviation ``rsd``. A
-    sketch can be off by one or two on a handful of viewers, which is a large
-    relative error, so groups estimated below ``exact_below`` are counted
-    exactly; those groups have few audience rows, so the exact pass is cheap,
-    while large audiences keep the mergeable sketch.
+    The estimate takes one pass with a mergeable sketch for audiences of every size: it
+    lists the hashes of a few hundred viewers, so small audiences are counted almost
+    exactly, and becomes a HyperLogLog with about 1.6 % standard error beyond.
     """
     if exact:
         counted = audience.distinct().groupBy(*WINDOW, "tag").agg(F.count(F.lit(1)).alias("reach"))
-        return counted.where("reach > 0")
-    est = audience.groupBy(*WINDOW, "tag").agg(F.approx_count_distinct("viewer", rsd).alias("reach"))
-    small = est.where(F.col("reach") < F.lit(exact_below)).select(*WINDOW, "tag")
-    exact_small = (
-        audience.join(small, [*WINDOW, "tag"], "left_semi")
-        .distinct()
-        .groupBy(*WINDOW, "tag")
-        .agg(F.count(F.lit(1)).alias("reach"))
-    )
-    large = est.where(F.col("reach") >= F.lit(exact_below))
-    return large.unionByName(exact_small).where("reach > 0")
+    else:
+        sketch = F.hll_sketch_agg("viewer", F.lit(SKETCH_SIZE_LOG2))
+        counted = audience.groupBy(*WINDOW, "tag").agg(F.hll_sketch_estimate(sketch).alias("reach"))
+    return counted.where("reach > 0")
 
 
 def brand_reach(
-    pairs: DataFrame, history: DataFrame, exact: bool = True, rsd: float = 0.05, tick_seconds: int = TICK_SECONDS
+    pairs: DataFrame, history: DataFrame, exact: bool = True, tick_seconds: int = TICK_SECONDS
 ) -> DataFrame:
     """Reach with comment and like counts for each window and non-NULL brand that
     drew at least one like and one comment and has a non-empty audience.
@@ -197,7 +175,7 @@ def brand_reach(
     tagged = pairs.where(F.col("tag").isNotNull())
     counts = reaction_counts(tagged).where("like_frequency > 0 AND comment_frequency > 0")
     qualifying = tagged.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi")
-    reach = reach_counts(all_seeds(qualifying), history, exact, rsd, tick_seconds=tick_seconds)
+    reach = reach_counts(all_seeds(qualifying), history, exact, tick_seconds)
     return reach.join(counts, [*WINDOW, "tag"], "inner").select(
         *WINDOW, "tag", "reach", "comment_frequency", "like_frequency"
     )

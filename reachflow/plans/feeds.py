@@ -13,7 +13,7 @@ from reachflow.plans import inputs
 from reachflow.plans.graph import wire_events
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, POST_COLUMNS
 from reachflow.sources.events import read_events
-from reachflow.sources.stores import merge_touched_buckets, scan_by_key, write_bucketed
+from reachflow.sources.stores import merge_touched_buckets, read_version, scan_by_key, write_bucketed, write_version
 from reachflow.plans.sql import BOTH_LOGS_CTE, EVENTS_CTE, WIRE_CTE
 from reachflow.sources.tables import new_run_dir, read_table
 
@@ -94,10 +94,12 @@ def user_directory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_directory_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert live sign-ups into the user table built from the archive."""
-    base = user_directory(spark, root)
-    live = wire_events(spark, root)
-    return TL.user_directory(base, live)
+    """Upsert live sign-ups into the user table built from the archive: the table is stored,
+    and the merged one becomes its next version, which is read back."""
+    table = new_run_dir(spark, "user_directory")
+    write_version(user_directory(spark, root), table, 0)
+    write_version(TL.user_directory(read_version(spark, table, 0), wire_events(spark, root)), table, 1)
+    return read_version(spark, table, 1)
 
 
 def posts_for_live_comments(spark: SparkSession, root: str) -> DataFrame:

@@ -137,28 +137,9 @@ def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, staging: st
 
 
 def scan_by_key(
-    table: DataFrame,
-    keys: DataFrame,
-    key_cols: Sequence[str],
-    columns: Sequence[str] | None = None,
-    max_pushed: int = 10000,
+    table: DataFrame, keys: DataFrame, key_cols: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Rows of ``table`` whose key equals a requested key exactly.
-
-    The result is a left-semi join with the distinct requested keys. When the
-    first key column takes at most ``max_pushed`` distinct requested values
-    (checked by fetching at most that many plus one), those values are also
-    pushed into the scan as an IN filter, so Parquet skips row groups whose
-    statistics exclude them; a larger key set relies on the join alone.
-    """
-    not_null = None
-    for k in key_cols:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    want = keys.select(*key_cols).where(not_null).distinct()
-    first = key_cols[0]
-    values = [r[0] for r in want.select(first).distinct().limit(max_pushed + 1).collect()]
-    if len(values) <= max_pushed:
-        table = table.where(F.col(first).isin(values) if values else F.lit(False))
-    rows = table.join(want, list(key_cols), "left_semi")
+    """Rows of ``table`` whose key equals a requested key exactly: a left-semi join with
+    the distinct requested keys, planned alike for any number of them."""
+    rows = table.join(keys.select(*key_cols).dropna().distinct(), list(key_cols), "left_semi")
     return rows if columns is None else rows.select(*columns)

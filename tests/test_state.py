@@ -8,11 +8,12 @@ import tempfile
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reachflow.operators import graph as G
 from reachflow.operators import reach as R
 from reachflow.operators.state import append_to_set, delete_rows, replace_rows, upsert_rows
-from reachflow.sources.stores import merge_touched_buckets, read_bucketed, write_bucketed
+from reachflow.sources.stores import merge_touched_buckets, read_bucketed, scan_by_key, write_bucketed
 
 EDGE_DDL = "followed_username string, follower_username string, tick bigint, present boolean"
 names = st.sampled_from(["a", "b", "c", "d"])
@@ -80,24 +81,19 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
 
 
 def test_estimated_reach_within_bounds(spark):
-    rows = [("2024-01-01 00:00:00", "2024-01-01 00:06:00", f"T{g}", f"v{i}") for g in range(3) for i in range(2000 * (g + 1))]
-    audience = spark.createDataFrame(rows, "window_start string, window_end string, tag string, viewer string")
-    audience = audience.unionByName(audience)
-    exact = {r["tag"]: r["reach"] for r in R.count_viewers(audience, exact=True).collect()}
-    sketch = {r["tag"]: r["reach"] for r in R.count_viewers(audience, exact=False, exact_below=0).collect()}
-    errors = [abs(sketch[t] - exact[t]) / exact[t] for t in exact]
-    assert max(errors) <= 0.15 and sum(errors) / len(errors) <= 0.05
-    hybrid = {r["tag"]: r["reach"] for r in R.count_viewers(audience, exact=False, exact_below=5000).collect()}
-    assert hybrid["T0"] == 2000 and hybrid["T1"] == 4000
-
+    sizes = [1, 2, 3, 7, 50, 300, 1000, 8000, 100_000]
+    group = F.explode(F.array(*map(F.lit, sizes))).alias("size")
+    audience = spark.range(max(sizes)).select("id", group).where("id < size").select(
+        F.lit("2024-01-01 00:00:00").alias("window_start"), F.lit("2024-01-01 00:06:00").alias("window_end"),
+        F.col("size").cast("string").alias("tag"), F.concat(F.lit("v"), "id").alias("viewer"),
+    )
+    got = {int(r["tag"]): r["reach"] for r in R.count_viewers(audience.unionByName(audience), exact=False).collect()}
+    errors = [abs(got[n] - n) / n for n in sizes]
+    assert max(errors) <= 0.08 and sum(errors) / len(errors) <= 0.05
+    assert [got[n] for n in sizes[:5]] == sizes[:5]
 
-def test_scan_by_key_pushes_small_key_sets(spark):
-    from reachflow.sources.stores import scan_by_key
 
+def test_scan_by_key(spark):
     table = spark.createDataFrame([("a", "1", 1), ("a", "2", 2), ("b", "1", 3), (None, "1", 4)], "u string, p string, v int")
     keys = spark.createDataFrame([("a", "2"), ("b", "1"), ("b", "1"), (None, "1"), ("c", "9")], "u string, p string")
-    for limit in (10, 1):
-        got = scan_by_key(table, keys, ["u", "p"], ["v"], max_pushed=limit)
-        assert sorted(r["v"] for r in got.collect()) == [2, 3]
-    pushed = scan_by_key(table, keys, ["u", "p"], max_pushed=10)._jdf.queryExecution().optimizedPlan().toString()
-    assert "IN (" in pushed.upper() or "INSET" in pushed.upper()
+    assert sorted(r["v"] for r in scan_by_key(table, keys, ["u", "p"], ["v"]).collect()) == [2, 3]
