@@ -7,9 +7,9 @@ pieces. The positions within the longest piece's reach are the surviving paths;
 as all of them lead back through one boundary, the ids before it are final, so the
 window stays short however long the text is.
 
-No piece of the vocabulary reaches over a blank or line end that follows other
-characters. Paths always meet there, and each worker remembers the ids of what lies
-between.
+No piece of the vocabulary reaches from a Latin letter to any other character, or over a
+blank or line end that follows other characters. Paths always meet there, and each
+worker remembers the ids of what lies between.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from reachflow.llm.tables import broadcast, list_column, map_texts
 
 BLANK = "▁"
+_LETTER = r"[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]"  # Latin
+_MARK = rf"(?:(?!{_LETTER})[^{BLANK}\n])"
 #: Stretches of text, and pairs of pieces, that a worker remembers before it starts afresh.
 CACHE_SIZE = 600_000
 
@@ -52,9 +54,14 @@ class PieceCodec:
             bytes([int(p[3:5], 16)]) if kind == "byte" else b"" if kind == "other" else p.replace(BLANK, " ").encode()
             for p, _, kind in vocabulary
         ]
-        if any(re.search(f"[^{BLANK}]{BLANK}|\n", p) for p in self.ids):
-            raise ValueError("pieces that reach over a blank or a line end are not supported")
-        self.stretches = re.compile(f"{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
+        if any(re.search(rf"[^{BLANK}]{BLANK}|\n|{_LETTER}(?!{_LETTER}|$)", p) for p in self.ids):
+            raise ValueError("pieces that reach over the end of a word or a line are not supported")
+        self.stretches = re.compile(rf"{BLANK}*{_MARK}*{_LETTER}+|{BLANK}*{_MARK}+|{BLANK}+|\n")
+        # how long the pieces are that end in the same two characters, longest first
+        sizes: dict[str, set[int]] = {}
+        for p in self.ids:
+            sizes.setdefault(p[-2:], {1}).add(len(p))
+        self.sizes = {end: sorted(n, reverse=True) for end, n in sizes.items()}
         self.known: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
 
@@ -79,25 +86,26 @@ class PieceCodec:
     def _follows(self, last: int, piece: int) -> bool:
         """Whether ``piece`` continues an encoding that ends in ``last`` (-1: nothing, or a
         character without a piece, with which nothing merges)."""
-        key = (last + 1) << 32 | piece
-        known = self.pairs.get(key)
-        if known is None:
-            if len(self.pairs) > CACHE_SIZE:
-                self.pairs.clear()
-            parts = [self.pieces[piece]] if last < 0 else [self.pieces[last], self.pieces[piece]]
-            known = self.pairs[key] = self.merged("".join(parts)) == parts
+        if len(self.pairs) > CACHE_SIZE:
+            self.pairs.clear()
+        parts = [self.pieces[piece]] if last < 0 else [self.pieces[last], self.pieces[piece]]
+        known = self.pairs[(last + 1) << 32 | piece] = self.merged("".join(parts)) == parts
         return known
 
     def encode_stretch(self, text: str) -> list[int]:
         """The ids of a text whose blanks are already written as BLANK."""
-        ids, longest, follows = self.ids, self.longest, self._follows
+        ids, sizes, longest, pairs, single = self.ids, self.sizes, self.longest, self.pairs, [1]
         out: list[int] = []
         done = 0  # everything before is final
         starts, last = [0], [-1]  # by position from ``done`` on
         for end in range(1, len(text) + 1):
-            for start in range(max(done, end - longest), end):
-                piece = ids.get(text[start:end])
-                if piece is not None and follows(last[start - done], piece):
+            for size in sizes.get(text[end - 2 : end] if end > 1 else text[0], single):
+                start = end - size
+                if start < done or (piece := ids.get(text[start:end])) is None:
+                    continue
+                before = last[start - done]
+                known = pairs.get((before + 1) << 32 | piece)
+                if self._follows(before, piece) if known is None else known:
                     break
             else:
                 start, piece = end - 1, -1
