@@ -139,8 +139,8 @@ WHERE r.reach > 0 AND c.comment_frequency > 0 AND c.like_frequency > 0
 
 
 def brand_reach_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Brand reach with the audience counted by a HyperLogLog++ estimate
-    (5% relative standard deviation); counts stay exact."""
+    """Brand reach with the audience estimated by a mergeable sketch (about 1.6%
+    standard error); counts stay exact."""
     return R.brand_reach(inputs.pairs(spark, root), inputs.history(spark, root), exact=False)
 
 
