@@ -13,9 +13,9 @@ the node branches again.
 
 From a node come only its most similar pairs, a few for each document: disjoint maximum
 spanning forests, which hold a group together whenever all its links would. Every pair
-is then confirmed on the full sets, and the confirmed links give the groups. Nodes that
-still hold different groups are looked at again, so that what is left over is compared
-with many members of a group and not only with the nearest.
+is then confirmed on the full sets, and the confirmed links give the groups. The first
+tree goes ahead of the others, which pair only documents of different groups: what it
+left over is compared with many members of a group and not only with the nearest.
 """
 
 from __future__ import annotations
@@ -183,6 +183,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _joined_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups (doc_id, grp) after new links (a, b). A group is named by its smallest
+    document. Only links between groups are followed, not those that made the groups."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().withColumn("grp", F.col("doc_id"))
+    if groups is not None:
+        if links.isEmpty():
+            return groups
+        ends = groups.union(ends).groupBy("doc_id").agg(F.min("grp").alias("grp"))
+        links = links.join(ends.toDF("a", "grp_a"), "a").join(ends.toDF("b", "grp_b"), "b").select(
+            F.col("grp_a").alias("a"), F.col("grp_b").alias("b")
+        )
+    named = connected_components(links).toDF("grp", "component")
+    joined = ends.join(named, "grp", "left").select("doc_id", F.coalesce("component", "grp").alias("grp"))
+    return materialize(joined, "groups")
+
+
 def _open_nodes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
     """The rows (doc_id, tree, node) of nodes that hold several groups, with the group of each
     document, the node's size n, its largest group core, and how many are outside of it."""
@@ -222,25 +238,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     every = F.sequence(F.lit(0), F.lit(TREES * BRANCHES - 1))
     nodes = sets.select("doc_id", F.posexplode(F.transform(every, lambda i: token(0, i))).alias("branch", "token"))
     nodes = nodes.select("doc_id", F.floor(F.col("branch") / BRANCHES).alias("tree"), F.xxhash64("branch", "token").alias("node"))
-    tried, links, groups = None, None, None
-    for level in range(1, LEVELS + 1):
-        # a node whose documents are all of one group has nothing left to find
-        open_nodes = materialize(_open_nodes(nodes, groups), "nodes")
+    tried, groups = None, None
+    for level in range(LEVELS + 1):
+        # The first tree alone joins up most groups. The others then look for links between
+        # groups, and a node whose documents are all of one group has nothing left to find.
+        open_nodes = materialize(_open_nodes(nodes if level else nodes.filter("tree = 0"), groups), "nodes")
         pairs = _candidates(open_nodes, sets, percent / 100 - SLACK)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = materialize(_confirmed(pairs, docs, percent), "links")
-        links = found if links is None else links.union(found)
-        groups = materialize(connected_components(links), "groups").select(
-            F.col("id").alias("doc_id"), F.col("component").alias("grp")
-        )
+        groups = _joined_groups(groups, found)
+        if level == 0:
+            continue
+        if level == LEVELS:
+            break
         settled = (F.col("n") <= NODE_SIZE) | (F.col("outside") <= NODE_SIZE)
         large = materialize(_open_nodes(open_nodes.filter(~settled), groups), "large-nodes")
-        if level == LEVELS or (level > 1 and large.isEmpty()):
+        if large.isEmpty():
             break
-        again = open_nodes.filter(settled) if level == 1 else open_nodes.limit(0)
-        again = again.select("doc_id", "tree", "node").union(large.filter(settled).select("doc_id", "tree", "node"))
-        nodes = again.union(
+        nodes = large.filter(settled).select("doc_id", "tree", "node").union(
             large.filter(~settled)
             .join(sets.select("doc_id", "tokens"), "doc_id")
             .select("doc_id", "tree", "node", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch"), "tokens")
