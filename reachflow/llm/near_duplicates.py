@@ -39,12 +39,13 @@ NODE_SIZE = 256
 #: Documents that all pieces of a node share while its groups are not known.
 SHARED = 24
 FORESTS = 3
-SKETCH = 128
+#: Places of a sketch, one byte each.
+SKETCH = 512
 #: How far a sketch's similarity may lie below the threshold: four standard errors.
-SLACK = 0.15
+SLACK = 0.077
 
 _TOKENS = TREES * BRANCHES * LEVELS
-_ODD = np.random.default_rng(5).integers(1, 1 << 62, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ODD = np.random.default_rng(5).integers(0, 1 << 31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def _shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +67,15 @@ def _profiles(docs: DataFrame) -> DataFrame:
         key = np.zeros((2, len(texts)), np.int64)
         if len(full):
             starts = bounds[:-1][full]
+            short = (sets >> np.uint64(32)).astype(np.uint32)
             for k, odd in enumerate(_ODD):
-                least[:, k] = np.minimum.reduceat(sets * odd, starts) >> np.uint64(32)
+                least[:, k] = np.minimum.reduceat(short * odd, starts)
             key[0, full] = np.add.reduceat(mix(sets), starts).view(np.int64)
-            key[1, full] = np.add.reduceat(mix(sets ^ _ODD[0]), starts).view(np.int64)
+            key[1, full] = np.add.reduceat(mix(~sets), starts).view(np.int64)
         place = np.full(len(texts), -1)
         place[full] = np.arange(len(full))
-        # the low bits of a minimum are even; its high bits are not
-        sketches = (mix(least.astype(np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
+        # the high bits of a minimum are mostly zero, so all of them are mixed into one byte
+        sketches = (mix(least.astype(np.uint64)) & np.uint64(0xFF)).astype(np.uint8)
         tokens = least[:, :_TOKENS].astype(np.int64)
         return {
             "doc_id": batch.column("doc_id"),
@@ -89,16 +91,19 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, schema)
 
 
-def _forest_pairs(groups: np.ndarray, sketches: np.ndarray, least: float) -> list[tuple[int, int]]:
+def _forest_pairs(groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """The most similar pairs between the groups of a node, about FORESTS for each of its
     documents: disjoint maximum spanning forests over the groups, of pairs whose sketches
-    agree in at least ``least`` of their places."""
+    and set sizes allow a similarity of ``percent``."""
+    least = (percent / 100 - SLACK) * SKETCH
     first, second, score = [], [], []
     for i in range(len(groups) - 1):
-        same = np.count_nonzero(sketches[i + 1 :] == sketches[i], axis=1)
-        near = np.flatnonzero((same >= least * SKETCH) & (groups[i + 1 :] != groups[i]))
-        first.append(np.full(len(near), i))
-        second.append(near + i + 1)
+        larger, smaller = np.maximum(sizes[i + 1 :], sizes[i]), np.minimum(sizes[i + 1 :], sizes[i])
+        other = i + 1 + np.flatnonzero((groups[i + 1 :] != groups[i]) & (smaller * 100 >= larger * percent))
+        same = np.count_nonzero(sketches[other] == sketches[i], axis=1)
+        near = same >= least
+        second.append(other[near])
+        first.append(np.full(len(second[-1]), i))
         score.append(same[near])
     if not first or not (n := sum(map(len, first))):
         return []
@@ -129,7 +134,7 @@ def _forest_pairs(groups: np.ndarray, sketches: np.ndarray, least: float) -> lis
     return chosen
 
 
-def _candidates(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _candidates(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) worth confirming, from the documents that share a node."""
     pieces = F.ceil(F.col("n") / NODE_SIZE).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "node"), pieces).cast("int")
@@ -138,9 +143,9 @@ def _candidates(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     every = F.when((pieces > 1) & shared, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own))
     members = (
         nodes.select("node", "doc_id", "grp", F.explode(every).alias("piece"))
-        .join(sets.select("doc_id", "sketch"), "doc_id")
+        .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
         .groupBy("node", "piece")
-        .agg(F.collect_list(F.struct("doc_id", "grp", "sketch")).alias("members"))
+        .agg(F.collect_list(F.struct("doc_id", "grp", "n_shingles", "sketch")).alias("members"))
         .select("members")
     )
 
@@ -149,11 +154,12 @@ def _candidates(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
             lists = batch.column("members")
             bounds, rows = lists.offsets.to_numpy(), lists.values
             ids, groups = rows.field("doc_id").to_numpy(), rows.field("grp").to_numpy()
-            sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint16).reshape(-1, SKETCH)
+            sizes = rows.field("n_shingles").to_numpy()
+            sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
             found = set()
             for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
                 part = ids[lo:hi]
-                for i, j in _forest_pairs(groups[lo:hi], sketches[lo:hi], least):
+                for i, j in _forest_pairs(groups[lo:hi], sizes[lo:hi], sketches[lo:hi], percent):
                     found.add((min(part[i], part[j]), max(part[i], part[j])))
             yield pa.RecordBatch.from_pydict({
                 "a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())
@@ -231,7 +237,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = profiles.filter("n_shingles > 0 and doc_id is not null")
     # copies of a set are one from here on, however many there are
     sets = keyed.groupBy("key_a", "key_b").agg(
-        F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens", "sketch"))
     )
     sets = materialize(sets, "distinct-sets")
     token = lambda level, i: F.element_at("tokens", F.lit(level * TREES * BRANCHES + 1) + i)
@@ -243,7 +249,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         # The first tree alone joins up most groups. The others then look for links between
         # groups, and a node whose documents are all of one group has nothing left to find.
         open_nodes = materialize(_open_nodes(nodes if level else nodes.filter("tree = 0"), groups), "nodes")
-        pairs = _candidates(open_nodes, sets, percent / 100 - SLACK)
+        pairs = _candidates(open_nodes, sets, percent)
         pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
         tried = pairs if tried is None else tried.union(pairs)
         found = materialize(_confirmed(pairs, docs, percent), "links")
