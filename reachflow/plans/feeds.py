@@ -13,7 +13,7 @@ from reachflow.plans import inputs
 from reachflow.plans.graph import wire_events
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, POST_COLUMNS
 from reachflow.sources.events import read_events
-from reachflow.sources.stores import merge_touched_buckets, read_version, scan_by_key, write_bucketed, write_version
+from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_version, scan_by_key, write_bucketed, write_version
 from reachflow.plans.sql import BOTH_LOGS_CTE, EVENTS_CTE, WIRE_CTE
 from reachflow.sources.tables import new_run_dir, read_table
 
@@ -128,7 +128,7 @@ def user_posts_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataF
         spark, f"{path}/table", live_keys, ["username", "photo_id"], ["username", "photo_id"], buckets,
         lambda old, _keys: TL.user_posts(old, live), f"{path}/staging",
     )
-    return spark.read.parquet(f"{path}/table").select(*POST_COLUMNS)
+    return read_bucketed(spark, f"{path}/table").select(*POST_COLUMNS)
 
 
 def home_timelines_merge(spark: SparkSession, root: str) -> DataFrame:

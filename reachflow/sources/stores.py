@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "bucket"
+#: False in the one row that stands for a rewritten bucket itself; readers leave it out.
+#: A bucket whose last rows are gone is thereby still written, and replaces the old one.
+HELD = "held"
 
 
 def version_path(root: str, version: int) -> str:
@@ -69,17 +72,19 @@ def write_bucketed(
     df: DataFrame, path: str, keys: Sequence[str], buckets: int, spread_by: str | None = None, spread: int = 1
 ) -> None:
     """Write a keyed table partitioned by hash bucket of its key."""
-    rows = _by_bucket(df.withColumn(BUCKET, bucket_of(keys, buckets, spread_by, spread)), buckets)
+    rows = df.withColumn(HELD, F.lit(True)).withColumn(BUCKET, bucket_of(keys, buckets, spread_by, spread))
+    rows = _by_bucket(rows, buckets)
     rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """A bucketed table, with its bucket column; give ``schema`` (without the
     bucket column) when the table may hold no rows yet."""
-    if schema is None:
-        return spark.read.parquet(path)
-    full = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
-    return spark.read.schema(full).parquet(path)
+    reader = spark.read
+    if schema is not None:
+        own = [T.StructField(HELD, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
+        reader = reader.schema(T.StructType([*schema.fields, *own]))
+    return reader.parquet(path).where(HELD).drop(HELD)
 
 
 def merge_touched_buckets(
@@ -110,7 +115,7 @@ def merge_touched_buckets(
         return []
     old = read_bucketed(spark, path, schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
     merged = merge(old, batch).withColumn(BUCKET, bucket_of(keys, buckets, spread_by, spread))
-    rewrite_buckets(spark, path, merged, staging, len(touched))
+    rewrite_buckets(spark, path, merged, staging, touched)
     return touched
 
 
@@ -122,11 +127,14 @@ def touched_buckets(
     return sorted(r[0] for r in ids.collect())
 
 
-def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, staging: str, parts: int) -> None:
-    """Replace the buckets present in ``rows`` (which carry the bucket column):
-    staged first, then swapped in with a dynamic partition overwrite, so a
-    bucket being read is never overwritten by the job reading it."""
-    _by_bucket(rows, max(parts, 1)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+def rewrite_buckets(spark: SparkSession, path: str, rows: DataFrame, staging: str, touched: Sequence[int]) -> None:
+    """Replace the ``touched`` buckets by ``rows`` (which carry the bucket column);
+    a touched bucket without rows becomes empty. The rows are staged first, then
+    swapped in with a dynamic partition overwrite, so a bucket being read is never
+    overwritten by the job reading it."""
+    marks = spark.createDataFrame([(b, False) for b in touched], f"{BUCKET} int, {HELD} boolean")
+    rows = rows.withColumn(HELD, F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    _by_bucket(rows, len(touched)).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.schema(rows.schema).parquet(staging)
         .write.mode("overwrite")

@@ -219,7 +219,7 @@ class LiveStateJob:
                 F.col("bucket").isin(touched)).drop("bucket")
             hist = history_from_changes(part).withColumn(
                 "bucket", bucket_of(["followed_username"], self.buckets, **self._edge_buckets()))
-            rewrite_buckets(self.spark, self.path("history"), hist, f"{staging}/history", len(touched))
+            rewrite_buckets(self.spark, self.path("history"), hist, f"{staging}/history", touched)
 
     def history_for(self, users: DataFrame) -> DataFrame:
         """Graph history of the edges whose target is one of ``users``, read from

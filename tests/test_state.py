@@ -80,6 +80,15 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark):
     assert len(got) == 41 and got["u3"] == 300 and got["new"] == 7 and got["u5"] == 5
 
 
+def test_a_bucket_that_loses_its_last_rows_becomes_empty(spark):
+    path = tempfile.mkdtemp()
+    write_bucketed(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), f"{path}/t", ["k"], 64)
+    gone = spark.createDataFrame([("a",)], "k string")
+    for attempt in range(2):  # a retried batch changes nothing
+        merge_touched_buckets(spark, f"{path}/t", gone, ["k"], ["k"], 64, lambda old, b: delete_rows(old, b, ["k"]), f"{path}/s")
+        assert rows_of(read_bucketed(spark, f"{path}/t"), ["k", "v"]) == [("b", 2)]
+
+
 def test_estimated_reach_within_bounds(spark):
     sizes = [1, 2, 3, 7, 50, 300, 1000, 8000, 100_000]
     group = F.explode(F.array(*map(F.lit, sizes))).alias("size")
