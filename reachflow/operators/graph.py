@@ -13,7 +13,7 @@ an interval test (``followers_at``), instead of replaying state per tick.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachflow.functions.time import tick_of, tick_start
@@ -105,16 +105,29 @@ def followers_at(rows: DataFrame, history: DataFrame, user_col: str, at_col: str
     Spark shuffles both sides by user (and adaptive execution splits a popular
     user's partition) instead of broadcasting a graph that grows with the data.
     """
-    h = history.select(
+    h = _intervals(history, F.col("follower_username").alias(alias))
+    return rows.join(h, _follows_at(rows, h, user_col, at_col), "inner").drop("_h_user", "_h_from", "_h_to")
+
+
+def having_followers(rows: DataFrame, history: DataFrame, user_col: str, at_col: str) -> DataFrame:
+    """The ``rows`` whose ``user_col`` had any follower at the tick starting at ``at_col``."""
+    h = _intervals(history).distinct()
+    return rows.join(h, _follows_at(rows, h, user_col, at_col), "left_semi")
+
+
+def _intervals(history: DataFrame, *more: Column) -> DataFrame:
+    return history.select(
         F.col("followed_username").alias("_h_user"),
-        F.col("follower_username").alias(alias),
+        *more,
         F.col("valid_from").alias("_h_from"),
         F.col("valid_to").alias("_h_to"),
     )
+
+
+def _follows_at(rows: DataFrame, intervals: DataFrame, user_col: str, at_col: str) -> Column:
     at = rows[at_col]
-    cond = (
-        (rows[user_col] == h["_h_user"])
-        & (h["_h_from"].isNull() | (h["_h_from"] <= at))
-        & (h["_h_to"].isNull() | (at < h["_h_to"]))
+    return (
+        (rows[user_col] == intervals["_h_user"])
+        & (intervals["_h_from"].isNull() | (intervals["_h_from"] <= at))
+        & (intervals["_h_to"].isNull() | (at < intervals["_h_to"]))
     )
-    return rows.join(h, cond, "inner").drop("_h_user", "_h_from", "_h_to")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachflow.functions.time import last_tick_start, shared_window_starts, window_bounds
-from reachflow.operators.graph import followers_at
+from reachflow.operators.graph import followers_at, having_followers
 from reachflow.settings import COMMENT, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_SECONDS, WINDOW_SECONDS
 
 WINDOW = ["window_start", "window_end"]
@@ -172,10 +172,31 @@ def brand_reach(
     Brands failing the count test are dropped before the graph lookup, so only
     qualifying (window, brand) seeds are joined with the graph.
     """
+    counts, seeds = _qualifying(pairs)
+    reach = reach_counts(seeds, history, exact, tick_seconds)
+    return reach.join(counts, [*WINDOW, "tag"], "inner").select(
+        *WINDOW, "tag", "reach", "comment_frequency", "like_frequency"
+    )
+
+
+def _qualifying(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counts and the seeds of each window and brand with a like and a comment."""
     tagged = pairs.where(F.col("tag").isNotNull())
     counts = reaction_counts(tagged).where("like_frequency > 0 AND comment_frequency > 0")
-    qualifying = tagged.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi")
-    reach = reach_counts(all_seeds(qualifying), history, exact, tick_seconds)
+    return counts, all_seeds(tagged.join(counts.select(*WINDOW, "tag"), [*WINDOW, "tag"], "left_semi"))
+
+
+def latest_brand_reach(pairs: DataFrame, history: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Each brand's row of ``brand_reach`` from the last window in which it has one.
+
+    Whether a window has an audience at all shows in a semi-join of its seeds with the
+    graph; followers are listed and counted for each brand's last such window only.
+    """
+    counts, seeds = _qualifying(pairs)
+    at = seeds.withColumn("_at", last_tick_start("window_end", tick_seconds))
+    followed = having_followers(at, history, "seed", "_at").drop("_at")
+    last = followed.groupBy("tag").agg(F.max_by(F.struct(*WINDOW), "window_end").alias("_last")).select("_last.*", "tag")
+    reach = reach_counts(followed.join(last, [*WINDOW, "tag"], "left_semi"), history, True, tick_seconds)
     return reach.join(counts, [*WINDOW, "tag"], "inner").select(
         *WINDOW, "tag", "reach", "comment_frequency", "like_frequency"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachflow.operators import reach as R
 from reachflow.operators import reports
 from reachflow.operators.state import replace_rows
-from reachflow.operators.trends import latest_metrics, top_per_window
+from reachflow.operators.trends import top_per_window
 from reachflow.plans import inputs
 from reachflow.plans.sql import AUDIENCE_CTE, EVENTS_CTE
 from reachflow.sources.stores import write_version
@@ -146,7 +146,8 @@ def brand_reach_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_brand_reach(spark: SparkSession, root: str) -> DataFrame:
     """Each brand's reach and counts from the last window in which it had a row."""
-    return latest_metrics(brand_reach(spark, root), "tag", REACH_VALUES)
+    latest = R.latest_brand_reach(inputs.pairs(spark, root), inputs.history(spark, root))
+    return latest.select("tag", *REACH_VALUES, "window_end")
 
 
 LATEST_BRAND_REACH_SQL = BRAND_REACH_SQL.replace(
