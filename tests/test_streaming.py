@@ -185,3 +185,17 @@ def test_only_json_objects_are_events_and_numbers_stay_as_sent(spark):
     raw = spark.createDataFrame([("x", 0, i, "k", T0, v) for i, v in enumerate(values)], WIRE_SCHEMA)
     assert {r["msg_offset"]: r["latitude"] for r in parse_events(raw).collect()} == {i: lat for i, (_, lat) in good.items()}
     assert {(r["msg_offset"], r["reason"]) for r in reject_messages(raw).collect()} == {(i, "not_json") for i in range(3, 13)}
+
+
+def test_late_unfollow_removes_reach(spark):
+    """The brand's whole audience had left before its windows, but the message comes after."""
+    job = LiveStateJob(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), parts=("graph", "reach"), buckets=4)
+    job.initialize(StoredState(follow_edges=spark.createDataFrame(
+        [("ann", "zed")], "followed_username string, follower_username string")))
+    reaction = {"follower_username": "bob", "followed_username": "ann", "photo_id": t(30), "created_time": t(60)}
+    first = [{"event": "photo-upload", "username": "ann", "tags": "Acme", "created_time": t(30)},
+             {"event": "like", **reaction}, {"event": "comment", "text": "ok", **reaction}]
+    late = [{"event": "unfollow", "follower_username": "zed", "followed_username": "ann", "created_time": t(-600)}]
+    for n, (sent, tags) in enumerate([(first, {("Acme",)}), (late, set())]):
+        job.process(parse_events(spark.createDataFrame([message(i, p) for i, p in enumerate(sent)], WIRE_SCHEMA)), n)
+        assert as_set(job.read("reach"), ["tag"]) == tags
