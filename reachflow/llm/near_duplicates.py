@@ -11,11 +11,10 @@ which joins up the copies of one text in linear time. If few documents are then
 outside the node's largest group, every piece is compared with all of them; otherwise
 the node branches again.
 
-From a node come only its most similar pairs, a few for each document: disjoint maximum
-spanning forests, which hold a group together whenever all its links would. Every pair
-is then confirmed on the full sets, and the confirmed links give the groups. The first
-tree goes ahead of the others, which pair only documents of different groups: what it
-left over is compared with many members of a group and not only with the nearest.
+From a node come clusters: documents connected by pairs whose sketches allow the
+similarity. Within a cluster every pair is compared on the full sets, except pairs that
+links have already joined, and the links found give the groups. The first tree goes ahead
+of the others, which compare only documents of different groups.
 """
 
 from __future__ import annotations
@@ -38,7 +37,6 @@ LEVELS = 4
 NODE_SIZE = 256
 #: Documents that all pieces of a node share while its groups are not known.
 SHARED = 24
-FORESTS = 3
 #: Places of a sketch, one byte each.
 SKETCH = 512
 #: How far a sketch's similarity may lie below the threshold: four standard errors.
@@ -91,51 +89,50 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, schema)
 
 
-def _forest_pairs(groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """The most similar pairs between the groups of a node, about FORESTS for each of its
-    documents: disjoint maximum spanning forests over the groups, of pairs whose sketches
-    and set sizes allow a similarity of ``percent``."""
+def _clusters(groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """A number for each document of a node, the same for those connected by pairs of
+    different groups whose sketches and set sizes allow a similarity of ``percent``."""
     least = (percent / 100 - SLACK) * SKETCH
-    first, second, score = [], [], []
+    cluster = np.arange(len(groups))
     for i in range(len(groups) - 1):
-        larger, smaller = np.maximum(sizes[i + 1 :], sizes[i]), np.minimum(sizes[i + 1 :], sizes[i])
-        other = i + 1 + np.flatnonzero((groups[i + 1 :] != groups[i]) & (smaller * 100 >= larger * percent))
-        same = np.count_nonzero(sketches[other] == sketches[i], axis=1)
-        near = same >= least
-        second.append(other[near])
-        first.append(np.full(len(second[-1]), i))
-        score.append(same[near])
-    if not first or not (n := sum(map(len, first))):
-        return []
-    order = np.argsort(-np.concatenate(score), kind="stable")
-    pairs = list(zip(np.concatenate(first)[order].tolist(), np.concatenate(second)[order].tolist(), strict=True))
-    most = FORESTS * len(groups)
-    if n <= most:
-        return pairs
-    chosen: list[tuple[int, int]] = []
-    while pairs and len(chosen) < most:
-        parent = {g: g for g in groups.tolist()}
-
-        def root(g):
-            while parent[g] != g:
-                parent[g] = parent[parent[g]]
-                g = parent[g]
-            return g
-
-        rest = []
-        for pair in pairs:
-            a, b = root(groups[pair[0]]), root(groups[pair[1]])
-            if a == b:
-                rest.append(pair)
-            else:
-                parent[a] = b
-                chosen.append(pair)
-        pairs = rest
-    return chosen
+        rest = slice(i + 1, None)
+        larger, smaller = np.maximum(sizes[rest], sizes[i]), np.minimum(sizes[rest], sizes[i])
+        apart = (cluster[rest] != cluster[i]) & (groups[rest] != groups[i])
+        other = i + 1 + np.flatnonzero(apart & (smaller * 100 >= larger * percent))
+        near = other[np.count_nonzero(sketches[other] == sketches[i], axis=1) >= least]
+        joined = np.zeros(len(groups), bool)
+        joined[cluster[near]] = True
+        cluster[joined[cluster]] = cluster[i]
+    return cluster
+
+
+def _links_within(members: list[tuple[int, int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
+    """Links that join up all similar documents (doc_id, group, shingles) of a cluster. Every
+    pair is compared on its full sets unless earlier links have already joined it."""
+    sizes = np.array([len(s) for _, _, s in members])
+    values, shingles = np.unique(np.concatenate([s for _, _, s in members]), return_inverse=True)
+    shingles = np.split(shingles, np.cumsum(sizes)[:-1])
+    group = np.array([g for _, g, _ in members])
+    held = np.zeros(len(values), bool)
+    links = []
+    for i in range(len(members) - 1):
+        larger, smaller = np.maximum(sizes, sizes[i]), np.minimum(sizes, sizes[i])
+        other = (group != group[i]) & (smaller * 100 >= larger * percent)
+        held[shingles[i]] = True
+        for j in (i + 1 + np.flatnonzero(other[i + 1 :])).tolist():
+            if group[j] == group[i]:
+                continue
+            both = np.count_nonzero(held[shingles[j]])
+            if both * 100 >= (sizes[i] + sizes[j] - both) * percent:
+                links.append((members[i][0], members[j][0]))
+                group[group == group[j]] = group[i]
+        held[shingles[i]] = False
+    return links
 
 
 def _candidates(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) worth confirming, from the documents that share a node."""
+    """Clusters (cluster, doc_id, grp) of documents that share a node and may be similar. A
+    cluster is named by its documents, so one found in several nodes comes once."""
     pieces = F.ceil(F.col("n") / NODE_SIZE).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "node"), pieces).cast("int")
     drawn = F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < SHARED
@@ -156,21 +153,26 @@ def _candidates(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             ids, groups = rows.field("doc_id").to_numpy(), rows.field("grp").to_numpy()
             sizes = rows.field("n_shingles").to_numpy()
             sketches = np.frombuffer(b"".join(rows.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-            found = set()
+            names, chosen = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-                part = ids[lo:hi]
-                for i, j in _forest_pairs(groups[lo:hi], sizes[lo:hi], sketches[lo:hi], percent):
-                    found.add((min(part[i], part[j]), max(part[i], part[j])))
+                cluster = _clusters(groups[lo:hi], sizes[lo:hi], sketches[lo:hi], percent)
+                name = np.zeros(hi - lo, np.uint64)
+                np.add.at(name, cluster, mix(ids[lo:hi].astype(np.uint64)))
+                some = np.flatnonzero(np.bincount(cluster, minlength=hi - lo)[cluster] > 1)
+                names.append(name[cluster[some]].view(np.int64))
+                chosen.append(lo + some)
+            rows = np.concatenate(chosen)
             yield pa.RecordBatch.from_pydict({
-                "a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())
+                "cluster": pa.array(np.concatenate(names)), "doc_id": pa.array(ids[rows]), "grp": pa.array(groups[rows])
             })
 
-    return members.mapInArrow(run, "a long, b long").distinct()
+    return members.mapInArrow(run, "cluster long, doc_id long, grp long").distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(F.xxhash64("doc_id").alias("key")).distinct()
+def _confirmed(clusters: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join up the documents of each cluster whose full shingle sets are
+    similar enough."""
+    wanted = clusters.select(F.xxhash64("doc_id").alias("key")).distinct()
     held = broadcast(docs.sparkSession, KeyFilter.of(wanted, "key"))
 
     def work(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
@@ -178,15 +180,31 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         sets, bounds = _shingle_sets([texts[r] for r in rows])
         return {"doc_id": batch.column("doc_id").take(pa.array(rows)), "shingles": list_column(sets.view(np.int64), bounds)}
 
+    def run(batches):
+        name, members = None, []
+        for batch in batches:
+            lists, links = batch.column("shingles"), []
+            bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            rows = zip(*(batch.column(c).to_pylist() for c in ("cluster", "doc_id", "grp")), bounds[:-1], bounds[1:], strict=True)
+            for cluster, doc_id, group, lo, hi in rows:
+                if cluster != name:
+                    links += _links_within(members, percent) if members else []
+                    name, members = cluster, []
+                members.append((doc_id, group, values[lo:hi]))
+            yield _link_rows(links)
+        if members:
+            yield _link_rows(_links_within(members, percent))
+
     known = docs.filter("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
     sets = materialize(map_texts(known, work, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
-    both = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("shingles_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("shingles_b")), "b")
-        .filter(both * 100 >= (F.size("shingles_a") + F.size("shingles_b") - both) * percent)
-        .select("a", "b")
-    )
+    together = clusters.join(sets, "doc_id").select("cluster", "doc_id", "grp", "shingles")
+    return together.repartition("cluster").sortWithinPartitions("cluster").mapInArrow(run, "a long, b long").distinct()
+
+
+def _link_rows(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({
+        "a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())
+    })
 
 
 def _joined_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
@@ -244,15 +262,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     every = F.sequence(F.lit(0), F.lit(TREES * BRANCHES - 1))
     nodes = sets.select("doc_id", F.posexplode(F.transform(every, lambda i: token(0, i))).alias("branch", "token"))
     nodes = nodes.select("doc_id", F.floor(F.col("branch") / BRANCHES).alias("tree"), F.xxhash64("branch", "token").alias("node"))
-    tried, groups = None, None
+    groups = None
     for level in range(LEVELS + 1):
         # The first tree alone joins up most groups. The others then look for links between
         # groups, and a node whose documents are all of one group has nothing left to find.
         open_nodes = materialize(_open_nodes(nodes if level else nodes.filter("tree = 0"), groups), "nodes")
-        pairs = _candidates(open_nodes, sets, percent)
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "candidate-pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        found = materialize(_confirmed(pairs, docs, percent), "links")
+        clusters = materialize(_candidates(open_nodes, sets, percent), "clusters")
+        found = materialize(_confirmed(clusters, docs, percent), "links")
         groups = _joined_groups(groups, found)
         if level == 0:
             continue

@@ -59,6 +59,22 @@ def test_large_groups_and_a_passage_many_share(spark, words):
     assert found(spark, docs) == expected(docs)
 
 
+def sharing_a_passage(words, singles, pairs):
+    """Texts that share a long passage and are 74% alike, and pairs of them that are 76% alike."""
+    passage = words.text(300, 4)
+    docs = [passage + " " + words.text(51, 4) for _ in range(singles)]
+    for _ in range(pairs):
+        both = passage + " " + words.text(4, 4) + " "
+        docs += [both + words.text(47, 4) for _ in range(2)]
+    words.random.shuffle(docs)
+    return list(enumerate(docs))
+
+
+def test_links_among_many_near_misses(spark, words):
+    docs = sharing_a_passage(words, 200, 25)
+    assert found(spark, docs) == expected(docs)
+
+
 def test_no_documents(spark):
     assert found(spark, []) == {}
 
