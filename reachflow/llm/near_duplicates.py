@@ -7,9 +7,10 @@ The join grows several independent trees. Below each node a document follows the
 branches named by its minwise tokens, so similar documents meet in a node with high
 probability and unrelated ones part. A small node is compared exhaustively on short
 sketches. A node too large for that is compared in pieces that share some documents,
-which joins up the copies of one text in linear time. If few documents are then left
-outside the node's largest group, every piece is compared with all of them; otherwise
-the node branches again.
+which joins up the copies of one text in linear time. If many documents are then left
+outside the node's largest group, the node branches again, as long as that at least halves
+the pairs to compare. In the end every piece is compared with all documents outside the
+largest group, in blocks, so no pair that shares a last node is left out.
 
 From a node come clusters: documents connected by pairs whose sketches allow the
 similarity. Within a cluster every pair is compared on the full sets, except pairs that
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachflow.llm.components import connected_components
@@ -31,9 +32,8 @@ from reachflow.llm.tables import KeyFilter, broadcast, list_column, map_texts, m
 SHINGLE = 5
 TREES = 4
 BRANCHES = 2
-LEVELS = 4
 #: Documents compared exhaustively in one node, or in one piece of a larger node, and
-#: documents outside its largest group that all pieces of a node may share.
+#: documents outside its largest group that a piece is compared with at a time.
 NODE_SIZE = 256
 #: Documents that all pieces of a node share while its groups are not known.
 SHARED = 24
@@ -42,7 +42,7 @@ SKETCH = 512
 #: How far a sketch's similarity may lie below the threshold: four standard errors.
 SLACK = 0.077
 
-_TOKENS = TREES * BRANCHES * LEVELS
+_TOKENS = TREES * BRANCHES
 _ODD = np.random.default_rng(5).integers(0, 1 << 31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -89,6 +89,11 @@ def _profiles(docs: DataFrame) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), work, schema)
 
 
+def _whole() -> Column:
+    """Whether a node is compared as a whole, and not only joined up before it branches."""
+    return F.col("last") | (F.col("outside") <= NODE_SIZE)
+
+
 def _clusters(groups: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
     """A number for each document of a node, the same for those connected by pairs of
     different groups whose sketches and set sizes allow a similarity of ``percent``."""
@@ -133,11 +138,16 @@ def _links_within(members: list[tuple[int, int, np.ndarray]], percent: int) -> l
 def _candidates(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Clusters (cluster, doc_id, grp) of documents that share a node and may be similar. A
     cluster is named by its documents, so one found in several nodes comes once."""
-    pieces = F.ceil(F.col("n") / NODE_SIZE).cast("int")
+    pieces, blocks = (F.ceil(F.col(c) / NODE_SIZE).cast("int") for c in ("n", "outside"))
     own = F.pmod(F.xxhash64("doc_id", "node"), pieces).cast("int")
     drawn = F.pmod(F.xxhash64("node", "doc_id"), F.col("n")) < SHARED
-    shared = F.when(F.col("outside") <= NODE_SIZE, F.col("grp") != F.col("core")).otherwise(drawn)
-    every = F.when((pieces > 1) & shared, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own))
+    some = F.when(drawn, F.sequence(F.lit(0), pieces - 1)).otherwise(F.array(own))
+    # each piece meets each block of the documents outside the largest group
+    block = F.pmod(F.xxhash64("node", "doc_id"), blocks).cast("int")
+    as_piece = F.transform(F.sequence(F.lit(0), blocks - 1), lambda b: b * pieces + own)
+    as_block = F.sequence(block * pieces, block * pieces + pieces - 1)
+    whole = F.when(F.col("grp") == F.col("core"), as_piece).otherwise(F.array_union(as_piece, as_block))
+    every = F.when(_whole(), whole).otherwise(some)
     members = (
         nodes.select("node", "doc_id", "grp", F.explode(every).alias("piece"))
         .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
@@ -224,9 +234,9 @@ def _joined_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def _open_nodes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The rows (doc_id, tree, node) of nodes that hold several groups, with the group of each
-    document, the node's size n, its largest group core, and how many are outside of it."""
-    nodes = nodes.select("doc_id", "tree", "node")
+    """The rows (doc_id, tree, node, last) of nodes that hold several groups, with the group of
+    each document, the node's size n, its largest group core, and how many are outside of it."""
+    nodes = nodes.select("doc_id", "tree", "node", "last")
     if groups is None:
         nodes = nodes.withColumn("grp", F.col("doc_id"))
     else:
@@ -242,6 +252,30 @@ def _open_nodes(nodes: DataFrame, groups: DataFrame | None) -> DataFrame:
     return nodes.join(sizes, "node")
 
 
+def _next_nodes(nodes: DataFrame, sets: DataFrame, level: int) -> DataFrame:
+    """What follows the open ``nodes``: the branches of each, named by places of the sketch, if
+    they hold at most half as many pairs; otherwise the node itself, to be compared as a whole."""
+    columns = ["doc_id", "tree", "node", "last"]
+    large = nodes.filter(~_whole())
+    stay = nodes.filter(_whole())
+    first = level * TREES * BRANCHES
+    if first + TREES * BRANCHES > SKETCH:
+        return nodes.withColumn("last", F.lit(True)).select(columns)
+    place = (F.col("tree") * BRANCHES + F.col("branch") + first + 1).cast("int")
+    parts = (
+        large.join(sets.select("doc_id", "sketch"), "doc_id")
+        .withColumn("branch", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))))
+        .select("doc_id", "tree", "node", "n", F.xxhash64("node", "branch", F.substring("sketch", place, F.lit(1))).alias("part"))
+    )
+    parts = materialize(parts, "branches")
+    pairs = parts.groupBy("node", "n", "part").agg(F.count("*").cast("double").alias("size"))
+    pairs = pairs.groupBy("node", "n").agg(F.sum(F.col("size") * F.col("size")).alias("pairs"))
+    shrinks = materialize(pairs.select("node", (F.col("pairs") * 2 <= F.col("n") * F.col("n")).alias("shrinks")), "shrinking")
+    branched = parts.join(shrinks.filter("shrinks"), "node").select("doc_id", "tree", F.col("part").alias("node"), F.lit(False).alias("last"))
+    whole = large.join(shrinks.filter("not shrinks"), "node").withColumn("last", F.lit(True)).select(columns)
+    return stay.select(columns).union(branched).union(whole)
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Per document (doc_id, text): doc_id, n_shingles, component_id (the smallest doc_id
     reachable over links, itself included) and kept (doc_id = component_id).
@@ -258,33 +292,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "tokens", "sketch"))
     )
     sets = materialize(sets, "distinct-sets")
-    token = lambda level, i: F.element_at("tokens", F.lit(level * TREES * BRANCHES + 1) + i)
-    every = F.sequence(F.lit(0), F.lit(TREES * BRANCHES - 1))
-    nodes = sets.select("doc_id", F.posexplode(F.transform(every, lambda i: token(0, i))).alias("branch", "token"))
-    nodes = nodes.select("doc_id", F.floor(F.col("branch") / BRANCHES).alias("tree"), F.xxhash64("branch", "token").alias("node"))
-    groups = None
-    for level in range(LEVELS + 1):
-        # The first tree alone joins up most groups. The others then look for links between
-        # groups, and a node whose documents are all of one group has nothing left to find.
-        open_nodes = materialize(_open_nodes(nodes if level else nodes.filter("tree = 0"), groups), "nodes")
+    nodes = sets.select("doc_id", F.posexplode("tokens").alias("branch", "token")).select(
+        "doc_id", F.floor(F.col("branch") / BRANCHES).alias("tree"), F.xxhash64("branch", "token").alias("node"), F.lit(False).alias("last")
+    )
+    # The first tree alone joins up most groups. The others then look for links between
+    # groups, and a node whose documents are all of one group has nothing left to find.
+    nodes, others = nodes.filter("tree = 0"), nodes.filter("tree > 0")
+    groups, level = None, 0
+    while level < 2 or not nodes.isEmpty():
+        open_nodes = materialize(_open_nodes(nodes, groups), "nodes")
         clusters = materialize(_candidates(open_nodes, sets, percent), "clusters")
-        found = materialize(_confirmed(clusters, docs, percent), "links")
-        groups = _joined_groups(groups, found)
-        if level == 0:
-            continue
-        if level == LEVELS:
-            break
-        settled = (F.col("n") <= NODE_SIZE) | (F.col("outside") <= NODE_SIZE)
-        large = materialize(_open_nodes(open_nodes.filter(~settled), groups), "large-nodes")
-        if large.isEmpty():
-            break
-        nodes = large.filter(settled).select("doc_id", "tree", "node").union(
-            large.filter(~settled)
-            .join(sets.select("doc_id", "tokens"), "doc_id")
-            .select("doc_id", "tree", "node", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch"), "tokens")
-            .withColumn("token", token(level, (F.col("tree") * BRANCHES + F.col("branch")).cast("int")))
-            .select("doc_id", "tree", F.xxhash64("node", "branch", "token").alias("node"))
-        )
+        groups = _joined_groups(groups, materialize(_confirmed(clusters, docs, percent), "links"))
+        level += 1
+        large = materialize(_open_nodes(open_nodes.filter(~_whole()), groups), "large-nodes")
+        nodes = large.select("doc_id", "tree", "node", "last") if large.isEmpty() else _next_nodes(large, sets, level)
+        if level == 1:
+            nodes = nodes.union(others)
     named = sets.select("key_a", "key_b", "doc_id").join(groups, "doc_id", "left")
     named = named.select("key_a", "key_b", F.coalesce("grp", "doc_id").alias("component"))
     component = F.coalesce("component", "doc_id")

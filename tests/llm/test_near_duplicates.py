@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from reachflow.llm import near_duplicates
 from reachflow.llm.components import connected_components
 from reachflow.llm.near_duplicates import near_duplicate_groups
 
@@ -75,6 +76,14 @@ def test_links_among_many_near_misses(spark, words):
     assert found(spark, docs) == expected(docs)
 
 
+def test_links_between_the_pieces_of_a_node_that_does_not_shrink(spark, words, monkeypatch):
+    """All texts share most of their shingles, so branching does not part them."""
+    monkeypatch.setattr(near_duplicates, "NODE_SIZE", 8)
+    monkeypatch.setattr(near_duplicates, "SHARED", 1)
+    docs = sharing_a_passage(words, 500, 40)
+    assert found(spark, docs) == expected(docs)
+
+
 def test_no_documents(spark):
     assert found(spark, []) == {}
 
