@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(docs: DataFrame, label: str, rows_per_label: int, max_bytes: int) -> list[tuple[bytes, object]]:
-    """About ``rows_per_label`` texts of every label, drawn by a hash of the text, each as a
-    stretch of at most ``max_bytes`` from anywhere in it. Rows without text or label are
-    left out. This bounds what training holds, never what a model is applied to."""
+def drawn_texts(docs: DataFrame, label: str, rows_per_label: int) -> DataFrame:
+    """About ``rows_per_label`` different texts of every label, as rows (text, label, draw),
+    drawn by a hash of the text. Copies of a text count as one. Rows without text or label
+    are left out. This bounds what training holds, never what a model is applied to."""
     known = docs.select(F.col("text").cast("binary").alias("text"), F.col(label).alias("label"))
     known = known.filter("label is not null and length(text) > 0").withColumn("draw", F.xxhash64("text"))
-    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    counts = {r["label"]: r["n"] for r in known.groupBy("label").agg(F.countDistinct("draw").alias("n")).collect()}
     if not counts:
-        return []
+        return known
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, rows_per_label / n))])
-    drawn = known.filter(F.pmod("draw", F.lit(1 << 20)) < share[F.col("label")] * (1 << 20))
+    drawn = known.filter(F.pmod("draw", F.lit(1 << 20)) < share[F.col("label")] * (1 << 20)).distinct()
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    return drawn.withColumn("place", place).filter(F.col("place") <= 2 * rows_per_label).drop("place")
+
+
+def labelled_sample(docs: DataFrame, label: str, rows_per_label: int, max_bytes: int) -> list[tuple[bytes, object]]:
+    """The texts of ``drawn_texts`` with their labels, each as a stretch of at most
+    ``max_bytes`` from anywhere in it."""
     room = F.greatest(F.length("text") - max_bytes, F.lit(0)) + 1
     start = F.pmod(F.shiftright("draw", 20), room).cast("int") + 1
-    rows = drawn.select(F.substring("text", start, F.lit(max_bytes)).alias("text"), "label").orderBy("text", "label")
-    rows = rows.limit(2 * rows_per_label * len(counts))
+    drawn = drawn_texts(docs, label, rows_per_label)
+    rows = drawn.select(F.substring("text", start, F.lit(max_bytes)).alias("text"), "label", "draw").orderBy("draw", "label")
     return [(bytes(r["text"]), r["label"]) for r in rows.collect()]
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reachflow.llm.language_id import ByteConvolution, identify_languages, train_language_model, windows
 from reachflow.llm.quality_classifier import AttentionClassifier, keep_good_texts, passages, score_quality, train_quality_model
+from reachflow.llm.training import labelled_sample
 
 
 def check_gradients(weights, loss, gradients):
@@ -47,6 +49,14 @@ def test_gradients(words):
     check_gradients(other.weights, entropy, other.gradients(features, counts, wanted, weight))
 
 
+def test_copies_take_one_place_in_a_sample(spark, words):
+    texts = spark.createDataFrame([(words.text(5),) for _ in range(200)], "text string")
+    copied = texts.orderBy(F.pmod(F.xxhash64(F.col("text").cast("binary")), F.lit(1 << 20))).first().text
+    rows = [(copied, "a")] * 100 + [("z " + words.text(5), "b") for _ in range(5)]
+    sample = labelled_sample(spark.createDataFrame(rows, "text string, lang string"), "lang", 5, 1000)
+    assert sorted(sample) == sorted({(t.encode(), k) for t, k in rows})
+
+
 def test_languages_held_out(spark, words):
     """Two invented languages, told apart by their word endings."""
     make = lambda end: " ".join(w + end for w in words.text(60).split())
