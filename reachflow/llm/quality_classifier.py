@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from reachflow.llm.hashing import BLANK_SEPARATED, hash_words
-from reachflow.llm.tables import broadcast, keep_texts, map_texts
-from reachflow.llm.training import Adam, labelled_sample
+from reachflow.llm.tables import broadcast, keep_texts, list_column, map_texts
+from reachflow.llm.training import Adam, drawn_texts
 
 PASSAGE = 1024  # bytes
 HIDDEN = 16
 ATTENTION = 8
-#: Documents that training takes of each label, and the bytes of each.
+#: Documents that training takes of each label.
 SAMPLE_ROWS = 1500
-SAMPLE_BYTES = 8 * PASSAGE
 EPOCHS = 40
 
 _KINDS = ["lower", "upper", "digit", "blank", "line", "stop", "mark", "other"]
@@ -120,20 +120,31 @@ class AttentionClassifier:
 
 def train_quality_model(labelled: DataFrame) -> AttentionClassifier:
     """Learn from rows (text, quality) with quality 0 or 1: about SAMPLE_ROWS texts of each
-    label, a stretch of SAMPLE_BYTES of each at most. Both labels weigh the same. Without
-    any labelled text the model gives every document about one half."""
-    sample = labelled_sample(labelled.filter("quality in (0, 1)"), "quality", SAMPLE_ROWS, SAMPLE_BYTES)
+    label, each with all its passages. Both labels weigh the same. Without any labelled text
+    the model gives every document about one half."""
+
+    def work(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
+        features, counts = passages(texts)
+        bounds = np.concatenate([[0], np.cumsum(counts)]) * FEATURES
+        return {"draw": batch.column("draw"), "label": batch.column("label"), "features": list_column(features.ravel(), bounds)}
+
+    drawn = drawn_texts(labelled.filter("quality in (0, 1)"), "quality", SAMPLE_ROWS)
+    drawn = drawn.withColumn("label", drawn["label"].cast("int"))
+    sample = map_texts(drawn, work, "draw long, label int, features array<float>").toArrow()
     model = AttentionClassifier()
-    if not sample:
+    if not sample.num_rows:
         return model
-    features, counts = passages([t for t, _ in sample])
+    sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    lists = [chunk.flatten().to_numpy() for chunk in sample["features"].chunks]
+    features = np.concatenate(lists).reshape(-1, FEATURES)
+    counts = pc.list_value_length(sample["features"]).to_numpy().astype(np.int64) // FEATURES
     model.mean, model.spread = features.mean(0), features.std(0) + 1e-3
-    target = np.array([k for _, k in sample], float)
+    target = sample["label"].to_numpy().astype(float)
     weight = np.where(target == 1, 1 / max(target.sum(), 1), 1 / max((1 - target).sum(), 1))
     starts = np.cumsum(counts) - counts
     random, adam = np.random.default_rng(1), Adam(model.weights, 0.01)
     for _ in range(EPOCHS):
-        for part in np.array_split(random.permutation(len(sample)), max(1, len(sample) // 64)):
+        for part in np.array_split(random.permutation(len(counts)), max(1, len(counts) // 64)):
             rows = np.concatenate([np.arange(starts[i], starts[i] + counts[i]) for i in part])
             adam.step(model.gradients(features[rows], counts[part], target[part], weight[part]))
     return model

@@ -83,3 +83,9 @@ def test_quality_held_out(spark, words):
     kept = keep_good_texts(frame, model)
     assert kept.schema == frame.schema
     assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in frame.collect() if score[r.doc_id] >= 0.5}
+
+
+def test_quality_is_learnt_from_whole_texts(spark, words):
+    texts = [words.text(n) for n in (30, 3000, 5000, 100)]
+    model = train_quality_model(spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, quality int"))
+    assert np.allclose(model.mean, passages([t.encode() for t in texts])[0].mean(0), atol=1e-5)
