@@ -17,6 +17,7 @@ from reachflow.llm.language_model import score_texts
 from reachflow.llm.license_scan import scan_licenses
 from reachflow.llm.line_dedup import drop_lines, line_bitmaps
 from reachflow.llm.near_duplicates import near_duplicate_groups
+from reachflow.llm.packing import pack_documents
 from reachflow.llm.pieces import encode_texts, read_vocabulary
 from reachflow.llm.quality_classifier import AttentionClassifier, score_quality, train_quality_model
 from reachflow.llm.quality_rules import quality_verdicts
@@ -120,3 +121,11 @@ def quality_scores(spark: SparkSession, data: str) -> DataFrame:
     docs = read_table(spark, data, "documents")
     scores = score_quality(docs, quality_model(docs, read_table(spark, data, "labels")))
     return scores.select("doc_id", (_part(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """Pieces of all documents in training sequences of 2048 tokens, like texts together, with a
+    checksum of each piece's ids. ``tokenizers`` is the folder of the tokenizer file (default: TOKENIZER_DIR)."""
+    with open(_tokenizer_file(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        pieces = pack_documents(read_table(spark, data, "documents"), file.read(), window=2048, end=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
