@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachflow.llm.alignment import align_documents
 from reachflow.llm.decontamination import contamination
 from reachflow.llm.language_id import identify_languages, train_language_model
 from reachflow.llm.language_model import score_texts
 from reachflow.llm.license_scan import scan_licenses
 from reachflow.llm.line_dedup import drop_lines, line_bitmaps
+from reachflow.llm.merkle import build_manifest, prove, row_hash
 from reachflow.llm.near_duplicates import near_duplicate_groups
 from reachflow.llm.packing import pack_documents
 from reachflow.llm.pieces import encode_texts, read_vocabulary
@@ -129,3 +131,23 @@ def packed_sequences(spark: SparkSession, data: str, tokenizers: str | None = No
     with open(_tokenizer_file(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = pack_documents(read_table(spark, data, "documents"), file.read(), window=2048, end=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece tokenizer correspond in every document
+    (groups as a hash). ``tokenizers`` is the folder of both files (default: TOKENIZER_DIR)."""
+    with open(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file, open(_tokenizer_file(tokenizers, "piece_bpe_32k.model"), "rb") as model:
+        found = align_documents(read_table(spark, data, "documents"), file.read(), model.read())
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's proof in a hash tree of the table (siblings as a hash), and whether it still
+    holds after a trial change: half of the documents lose their line ends."""
+    docs = read_table(spark, data, "documents")
+    hashed = lambda text: row_hash([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.when(_part(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = docs.select(F.col("doc_id").alias("key"), F.col("source").alias("grp"), hashed(F.col("text")).alias("hash"), hashed(changed).alias("claim"))
+    found = prove(build_manifest(rows))
+    return found.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root", "verified")
