@@ -216,3 +216,15 @@ def archive_events(spark: SparkSession, root: str) -> DataFrame:
     events = read_events(spark, root, None, cols)
     archive.write_archive(archive.to_archive_rows(events), path, mode="overwrite")
     return archive.read_archive(spark, path, "2024-05-10", "2024-05-16")
+
+
+ARCHIVE_EVENTS_SQL = EVENTS_CTE + """
+, filed AS (
+  SELECT evs.* EXCLUDE (partition_date, es, et), et AS event_time,
+         coalesce(CASE WHEN regexp_full_match(partition_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(partition_date AS DATE) END, et::DATE) AS day
+  FROM evs
+)
+SELECT msg_topic, msg_partition, msg_offset, msg_key, arrival_time, event, created_time, day AS partition_date, username, full_name, tags,
+       photo_link, latitude, longitude, follower_username, followed_username, photo_id, text, event_time
+FROM filed WHERE day BETWEEN DATE '2024-05-10' AND DATE '2024-05-16'
+"""

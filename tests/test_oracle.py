@@ -10,9 +10,9 @@ import os
 import pytest
 
 import oracle
-from reachflow.plans import feeds, graph, ingest, quality, reach, trends
+from reachflow.plans import feeds, graph, ingest, network, quality, reach, trends
 
-MODULES = (ingest, graph, reach, trends, feeds, quality)
+MODULES = (ingest, graph, reach, trends, feeds, quality, network)
 
 
 def pairs():
