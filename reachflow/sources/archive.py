@@ -16,25 +16,23 @@ ARCHIVE_SCHEMA = T.StructType(
 ARCHIVE_COLUMNS = [f.name for f in ARCHIVE_SCHEMA.fields]
 
 
-def archive_date(partition_date="partition_date", created_time="created_time"):
-    """The producer's partition_date when it is a date, else the day of created_time."""
-    return F.coalesce(
-        F.expr(f"try_cast({partition_date} as date)"),
-        F.expr(f"try_cast(substring({created_time}, 1, 10) as date)"),
-    )
+def filing_date(partition_date="partition_date", created_time="created_time"):
+    """The date a message is filed under: partition_date if it is a real date written
+    yyyy-MM-dd, else the day of created_time. Some producers send the epoch seconds
+    read as days ('4696170-11-01'), which files nothing."""
+    real = lambda text: F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.coalesce(real(F.col(partition_date)), real(F.substring(created_time, 1, 10)))
 
 
-# Folder column of the archive. Archive dates outside years 1000-9999 (bad
-# producer stamps) share one overflow folder, so they cannot multiply folders.
+# Folder column of the archive.
 ARCHIVE_DAY = "archive_day"
 
 
 def to_archive_rows(events: DataFrame) -> DataFrame:
     """Events (with event_time) in the archive layout, partition_date as a date,
     plus the folder column."""
-    rows = events.withColumn("partition_date", archive_date()).select(*ARCHIVE_COLUMNS)
-    in_range = F.year("partition_date").between(1000, 9999)
-    return rows.withColumn(ARCHIVE_DAY, F.when(in_range, F.col("partition_date").cast("string")))
+    rows = events.withColumn("partition_date", filing_date()).select(*ARCHIVE_COLUMNS)
+    return rows.withColumn(ARCHIVE_DAY, F.col("partition_date").cast("string"))
 
 
 def write_archive(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -53,7 +51,7 @@ _STORED_SCHEMA = T.StructType(ARCHIVE_SCHEMA.fields + [T.StructField(ARCHIVE_DAY
 
 def read_archive(spark: SparkSession, path: str, first_date: str | None = None, last_date: str | None = None) -> DataFrame:
     """Archive rows, optionally only the dates first_date..last_date (inclusive,
-    yyyy-MM-dd within years 1000-9999). The date test is also put on the folder
+    yyyy-MM-dd). The date test is also put on the folder
     column, so only the folders of those dates are read."""
     df = spark.read.schema(_STORED_SCHEMA).parquet(path)
     if first_date is not None:

@@ -15,9 +15,9 @@ from reachflow.operators import graph as G
 from reachflow.operators import reach as R
 from reachflow.operators import trends as TR
 from reachflow.settings import WIRE_SCHEMA
-from reachflow.sources.archive import ARCHIVE_DAY
+from reachflow.sources.archive import ARCHIVE_DAY, read_archive, to_archive_rows, write_archive
 from reachflow.sources.messages import EVENT_COLUMNS, parse_events, reject_messages
-from reachflow.sources.stream import read_message_stream
+from reachflow.sources.stream import preview_stream, read_message_stream
 from reachflow.streaming import ingest, metrics
 from reachflow.streaming.state import LiveStateJob, StoredState
 
@@ -199,3 +199,32 @@ def test_late_unfollow_removes_reach(spark):
     for n, (sent, tags) in enumerate([(first, {("Acme",)}), (late, set())]):
         job.process(parse_events(spark.createDataFrame([message(i, p) for i, p in enumerate(sent)], WIRE_SCHEMA)), n)
         assert as_set(job.read("reach"), ["tag"]) == tags
+
+
+def test_messages_are_filed_by_a_real_date(spark):
+    """Made-up partition dates: a good, a missing, an impossible and an unreadable one."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dates = {"2024-05-11": "2024-05-11", None: "2024-05-12", "2024-02-30": "2024-05-12", "4696170-11-01": "2024-05-12", "2024-5-1": "2024-05-12"}
+    sent = [{"event": "share", "created_time": "2024-05-12 10:00:00"} | ({"partition_date": d} if d else {}) for d in dates]
+    raw = spark.createDataFrame([message(i, p) for i, p in enumerate(sent)], WIRE_SCHEMA)
+    events = parse_events(raw)
+    write_archive(to_archive_rows(events), f"{path}/batch")
+    one_day = {r["msg_offset"] for r in read_archive(spark, f"{path}/batch", "2024-05-12", "2024-05-12").collect()}
+    assert one_day == {i for i, day in enumerate(dates.values()) if day == "2024-05-12"}
+    raw.write.parquet(f"{path}/in/part=0")
+    for q in ingest.start_ingest(stream(spark, f"{path}/in/*"), f"{path}/a", f"{path}/q", f"{path}/chk", available_now=True):
+        q.awaitTermination()
+    filed = spark.read.parquet(f"{path}/a").collect()
+    assert {r["msg_offset"]: str(r[ARCHIVE_DAY]) for r in filed} == dict(enumerate(dates.values()))
+
+
+def test_preview_shows_the_first_rows_of_each_batch(spark, folder):
+    path, _ = folder
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    q = preview_stream(ingest.event_stream(stream(spark, path)), rows=2, path=out)
+    q.processAllAvailable()
+    q.stop()
+    shown = {}
+    for r in spark.read.parquet(out).collect():
+        shown.setdefault(r["batch"], set()).add(r["msg_offset"])
+    assert shown == {0: {0, 1}, 1: {4, 5}, 2: {8, 9}, 3: {11}}
