@@ -13,7 +13,7 @@ from reachflow.plans import inputs
 from reachflow.plans.graph import wire_events
 from reachflow.settings import COMMENT, CREATE_USER, LIKE, POST_COLUMNS
 from reachflow.sources.events import read_events
-from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_version, scan_by_key, write_bucketed, write_version
+from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_keys, read_version, write_bucketed, write_version
 from reachflow.plans.sql import BOTH_LOGS_CTE, EVENTS_CTE, WIRE_CTE
 from reachflow.sources.tables import new_run_dir, read_table
 
@@ -102,11 +102,14 @@ def user_directory_merge(spark: SparkSession, root: str) -> DataFrame:
     return read_version(spark, table, 1)
 
 
-def posts_for_live_comments(spark: SparkSession, root: str) -> DataFrame:
-    """Stored posts targeted by live comments, read by full key."""
+def posts_for_live_comments(spark: SparkSession, root: str, buckets: int = 64) -> DataFrame:
+    """Stored posts targeted by live comments: the posts are stored by hash of their key,
+    and only the buckets that the comments' keys fall into are read."""
     live = wire_events(spark, root).where(F.col("event") == COMMENT)
     keys = live.select(F.col("followed_username").alias("username"), "photo_id")
-    return scan_by_key(_posts(spark, root), keys, ["username", "photo_id"], ["username", "photo_id", "g_comments"])
+    path, key = f"{new_run_dir(spark, 'post-store')}/table", ["username", "photo_id"]
+    write_bucketed(_posts(spark, root), path, key, buckets)
+    return read_keys(spark, path, keys, key, buckets, [*key, "g_comments"])
 
 
 def user_posts_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
@@ -126,7 +129,7 @@ def user_posts_merge(spark: SparkSession, root: str, buckets: int = 16) -> DataF
     )
     merge_touched_buckets(
         spark, f"{path}/table", live_keys, ["username", "photo_id"], ["username", "photo_id"], buckets,
-        lambda old, _keys: TL.user_posts(old, live), f"{path}/staging",
+        lambda old, _keys: TL.user_posts(old, live),
     )
     return read_bucketed(spark, f"{path}/table").select(*POST_COLUMNS)
 

@@ -78,7 +78,6 @@ def start_window_counts(
         merge_touched_buckets(
             spark, table_path, batch, keys, keys, buckets,
             lambda old, new: replace_rows(old, new, keys),
-            f"{checkpoint}/staging/{batch_id}",
             count_schema(metric),
         )
         batch.unpersist()

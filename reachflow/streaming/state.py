@@ -43,7 +43,7 @@ from reachflow.operators.graph import (
     stored_state,
 )
 from reachflow.operators.state import replace_rows
-from reachflow.settings import COMMENT, CREATE_USER, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_SECONDS, WINDOW_SECONDS
+from reachflow.settings import COMMENT, CREATE_USER, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_SECONDS, TIMELINE_COLUMNS, WINDOW_SECONDS
 from reachflow.sources.messages import EVENT_COLUMNS
 from reachflow.sources.stores import (
     bucket_of,
@@ -53,13 +53,17 @@ from reachflow.sources.stores import (
     version_path,
     rewrite_buckets,
     key_buckets,
+    touched_buckets,
     write_bucketed,
     write_version,
 )
 from reachflow.streaming.ingest import _trigger
 
 PHOTO_KEY = ["username", "photo_id"]
-FEED_KEY = ["timeline_username", "photo_id", "photo_username"]
+#: A viewer's rows of one owner's photos share a bucket.
+FEED_BUCKET = ["timeline_username", "photo_username"]
+#: Stands for the archive where batches are numbered.
+ARCHIVED = -1
 PARTS = ("graph", "users", "posts", "timelines", "metrics", "reach", "served")
 # Served tables: (metric table, key column, value columns).
 _SERVED = (
@@ -180,7 +184,10 @@ class LiveStateJob:
         if "timelines" in self.parts:
             hist = follow_history(edges, changes)
             feeds = TL.home_timelines(stored.timeline_state, archive, hist)
-            write_bucketed(feeds, self.path("timelines"), FEED_KEY, self.buckets)
+            write_bucketed(feeds, self.path("timelines"), FEED_BUCKET, self.buckets)
+            # what feeds are built from, for the viewers and owners that late changes concern
+            write_bucketed(stored.timeline_state.select(*TIMELINE_COLUMNS), self.path("stored_feeds"), FEED_BUCKET, self.buckets)
+            self._retain_photos(archive, ARCHIVED)
         if "metrics" in self.parts:
             for name in ("brands", "influencers"):
                 write_bucketed(spark.createDataFrame([], SCHEMAS[name]), self.path(name), ["window_start"], self.buckets)
@@ -204,7 +211,7 @@ class LiveStateJob:
             .parquet(self.path("retained"))
         )
 
-    def _update_history(self, batch: DataFrame, staging: str) -> None:
+    def _update_history(self, batch: DataFrame) -> None:
         """Merge the batch's edge changes into the change table and recompute the
         validity intervals of the touched buckets only."""
         changes = edge_changes(batch)
@@ -212,14 +219,13 @@ class LiveStateJob:
             self.spark, self.path("changes"), changes, ["followed_username"], ["followed_username"], self.buckets,
             lambda old, new: old.unionByName(new.select(*old.columns)).groupBy(*EDGE, "tick").agg(
                 F.bool_and("present").alias("present")),
-            f"{staging}/changes", SCHEMAS["changes"], **self._edge_buckets(),
+            SCHEMAS["changes"], **self._edge_buckets(),
         )
         if touched:
-            part = read_bucketed(self.spark, self.path("changes"), SCHEMAS["changes"]).where(
-                F.col("bucket").isin(touched)).drop("bucket")
+            part = read_bucketed(self.spark, self.path("changes"), SCHEMAS["changes"], touched).drop("bucket")
             hist = history_from_changes(part).withColumn(
                 "bucket", bucket_of(["followed_username"], self.buckets, **self._edge_buckets()))
-            rewrite_buckets(self.spark, self.path("history"), hist, f"{staging}/history", touched)
+            rewrite_buckets(self.spark, self.path("history"), hist, touched)
 
     def history_for(self, users: DataFrame) -> DataFrame:
         """Graph history of the edges whose target is one of ``users``, read from
@@ -227,52 +233,85 @@ class LiveStateJob:
         targets = users.select(F.col(users.columns[0]).alias("followed_username")).where(
             F.col("followed_username").isNotNull()).distinct()
         wanted = key_buckets(targets, ["followed_username"], self.buckets, self.spread)
-        hist = read_bucketed(self.spark, self.path("history"), SCHEMAS["history"]).where(F.col("bucket").isin(wanted))
+        hist = read_bucketed(self.spark, self.path("history"), SCHEMAS["history"], wanted)
         return hist.drop("bucket").join(targets, "followed_username", "left_semi")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*EVENT_COLUMNS).persist()
         self._retain(batch, batch_id)
-        staging = f"{self.root}/staging/{batch_id}"
         if self.parts & {"graph", "timelines", "reach"}:
-            self._update_history(batch, staging)
+            self._update_history(batch)
         if "graph" in self.parts:
             changes = edge_changes(batch)
             merge_touched_buckets(
                 self.spark, self.path("graph"), changes, ["followed_username"], ["followed_username"], self.buckets,
-                lambda old, new: merge_edge_state(old, new), f"{staging}/graph", SCHEMAS["graph"],
+                lambda old, new: merge_edge_state(old, new), SCHEMAS["graph"],
                 **self._edge_buckets(),
             )
         if "users" in self.parts:
             signups = batch.where((F.col("event") == CREATE_USER) & F.col("username").isNotNull())
             merge_touched_buckets(
                 self.spark, self.path("users"), signups, ["username"], ["username"], self.buckets,
-                _merge_live_users, f"{staging}/users", SCHEMAS["users"],
+                _merge_live_users, SCHEMAS["users"],
             )
         if "posts" in self.parts:
             photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
             merge_touched_buckets(
                 self.spark, self.path("posts"), _photo_keys(photo), PHOTO_KEY, PHOTO_KEY, self.buckets,
-                lambda old, ev: TL.user_posts(old, photo), f"{staging}/posts", SCHEMAS["posts"],
+                lambda old, ev: TL.user_posts(old, photo), SCHEMAS["posts"],
             )
         if "timelines" in self.parts:
-            photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
-            hist = self.history_for(_photo_keys(photo).select("username"))
-            delivered = TL.home_timelines(self.spark.createDataFrame([], TL.TIMELINE_SCHEMA), photo, hist).persist()
-            merge_touched_buckets(
-                self.spark, self.path("timelines"), delivered, FEED_KEY, FEED_KEY, self.buckets,
-                lambda old, new: TL.home_timelines(old.unionByName(new), photo.limit(0), hist),
-                f"{staging}/timelines", SCHEMAS["timelines"],
-            )
-            delivered.unpersist()
+            self._update_feeds(batch, batch_id)
         if "metrics" in self.parts or "reach" in self.parts:
-            self._refresh_windows(batch, staging)
+            self._refresh_windows(batch)
         if "served" in self.parts:
             self._advance_newest(batch)
             self.publish(batch_id)
         batch.unpersist()
 
-    def _refresh_windows(self, batch: DataFrame, staging: str) -> None:
+    def _retain_photos(self, events: DataFrame, batch_id: int) -> None:
+        """Keep uploads and reactions in folders by bucket of the photo's owner and by batch."""
+        photo = events.select(*EVENT_COLUMNS).where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
+        rows = photo.withColumn("owner", _photo_owner()).where(F.col("owner").isNotNull()).withColumns(
+            {"bucket": bucket_of(["owner"], self.buckets), "batch": F.lit(int(batch_id))})
+        (
+            rows.drop("owner").hint("rebalance", "bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(self.path("photo_events"))
+        )
+
+    def _update_feeds(self, batch: DataFrame, batch_id: int) -> None:
+        """Deliver the batch's photo events, and correct what earlier ones delivered.
+
+        A follow or unfollow may arrive after events that it should have decided. For every
+        viewer and owner between whom the batch changed anything, the viewer's rows of the
+        owner's photos are therefore built anew from the stored feeds and all retained events,
+        under the graph as it is known now.
+        """
+        self._retain_photos(batch, batch_id)
+        photo = batch.where(F.col("event").isin(PHOTO_UPLOAD, LIKE, COMMENT))
+        pair = {"follower_username": "timeline_username", "followed_username": "photo_username"}
+        edges = edge_changes(batch).select(*pair).distinct().persist()
+        changed = edges.withColumnsRenamed(pair)
+        followers = self.history_for(_photo_keys(photo).select("username")).join(edges, [*pair], "left_anti")
+        owners = edges.select(F.col("followed_username").alias("owner")).distinct()
+        wanted = touched_buckets(owners, ["owner"], self.buckets)
+        schema = T.StructType.fromDDL(_event_schema() + ", bucket int, batch int")
+        kept = self.spark.read.schema(schema).parquet(self.path("photo_events")).where(F.col("bucket").isin(wanted))
+        kept = kept.withColumn("owner", _photo_owner()).join(owners, "owner", "left_semi")
+        history = self.history_for(owners).join(edges, [*pair], "left_semi")
+        pairs = followers.select(*pair).distinct().withColumnsRenamed(pair).unionByName(changed)
+        touched = touched_buckets(pairs, FEED_BUCKET, self.buckets)
+        if touched:
+            read = lambda name: read_bucketed(self.spark, self.path(name), SCHEMAS["timelines"], touched).drop("bucket")
+            stored = read("stored_feeds").join(changed, FEED_BUCKET, "left_semi").select(*TIMELINE_COLUMNS)
+            archived = TL.home_timelines(stored, kept.where(F.col("batch") == ARCHIVED), history)
+            corrected = TL.home_timelines(archived, kept.where(F.col("batch") != ARCHIVED), history)
+            others = read("timelines").join(changed, FEED_BUCKET, "left_anti").select(*TIMELINE_COLUMNS)
+            feeds = TL.home_timelines(others, photo, followers).unionByName(corrected)
+            rewrite_buckets(self.spark, self.path("timelines"), feeds.withColumn("bucket", bucket_of(FEED_BUCKET, self.buckets)), touched)
+        edges.unpersist()
+
+    def _refresh_windows(self, batch: DataFrame) -> None:
         photo_types = (PHOTO_UPLOAD, LIKE, COMMENT)
         photo = batch.where(F.col("event").isin(*photo_types))
         touched = photo.select(_window_start()).distinct().persist()
@@ -281,7 +320,7 @@ class LiveStateJob:
             events = self._retained_span(span, photo_types)
             for name, counts in (("brands", TR.brand_frequency(events)), ("influencers", TR.influencer_frequency(events))):
                 fresh = counts.join(touched, "window_start", "left_semi")
-                self._replace_windows(name, touched, fresh, f"{staging}/{name}")
+                self._replace_windows(name, touched, fresh)
         if "reach" in self.parts:
             # A change of an edge into user u at tick k can change the reach of
             # windows whose last tick is k or later and whose seeds include u;
@@ -307,7 +346,7 @@ class LiveStateJob:
                 events = self._retained_span(span, photo_types)
                 pairs = R.photo_reactions(events).join(touched_reach, "window_start", "left_semi")
                 fresh = R.brand_reach(pairs, self.history_for(_seed_users(pairs)))
-                self._replace_windows("reach", touched_reach, fresh, f"{staging}/reach")
+                self._replace_windows("reach", touched_reach, fresh)
             touched_reach.unpersist()
         touched.unpersist()
 
@@ -323,11 +362,11 @@ class LiveStateJob:
         secs = F.unix_seconds("event_time")
         return ev.where(F.col("event").isin(*types) & (secs >= F.lit(lo)) & (secs < F.lit(hi_end)))
 
-    def _replace_windows(self, name: str, windows: DataFrame, fresh: DataFrame, staging: str) -> None:
+    def _replace_windows(self, name: str, windows: DataFrame, fresh: DataFrame) -> None:
         merge_touched_buckets(
             self.spark, self.path(name), windows, ["window_start"], ["window_start"], self.buckets,
             lambda old, _w: old.join(windows, "window_start", "left_anti").unionByName(fresh.select(*old.columns)),
-            staging, SCHEMAS[name],
+            SCHEMAS[name],
         )
         # Remembered for publishing: only these windows and newly closed ones can
         # change a key's latest closed value.
@@ -391,7 +430,7 @@ class LiveStateJob:
                 wanted = wanted.unionByName(touched.select("window_start"))
             wanted = wanted.distinct()
             ids = key_buckets(wanted, ["window_start"], self.buckets)
-            part = read_bucketed(self.spark, self.path(name), SCHEMAS[name]).where(F.col("bucket").isin(ids))
+            part = read_bucketed(self.spark, self.path(name), SCHEMAS[name], ids)
             candidates = (
                 part.drop("bucket").join(wanted, "window_start", "left_semi")
                 .where(F.col(key).isNotNull() & (F.unix_seconds("window_end") <= F.lit(cur)))
@@ -443,11 +482,11 @@ class LiveStateJob:
         touched = photo.select(_window_start()).distinct().persist()
         if "metrics" in self.parts:
             for name, counts in (("brands", TR.brand_frequency(photo)), ("influencers", TR.influencer_frequency(photo))):
-                self._replace_windows(name, touched, counts, f"{self.root}/staging/flush/{name}")
+                self._replace_windows(name, touched, counts)
         if "reach" in self.parts:
             pairs = R.photo_reactions(photo)
             fresh = R.brand_reach(pairs, self.history_for(_seed_users(pairs)))
-            self._replace_windows("reach", touched, fresh, f"{self.root}/staging/flush/reach")
+            self._replace_windows("reach", touched, fresh)
         touched.unpersist()
 
     # ----- running ------------------------------------------------------
@@ -493,6 +532,10 @@ def _seed_users(pairs: DataFrame) -> DataFrame:
     return users.where(F.col("username").isNotNull())
 
 
+def _photo_owner():
+    return F.when(F.col("event") == PHOTO_UPLOAD, F.col("username")).otherwise(F.col("followed_username"))
+
+
 def _photo_keys(photo: DataFrame) -> DataFrame:
     is_upload = F.col("event") == PHOTO_UPLOAD
     return photo.select(

@@ -3,7 +3,6 @@ replaying everything at once. Edges, users and posts are made up."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from hypothesis import given, settings
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from reachflow.operators import graph as G
 from reachflow.operators import reach as R
 from reachflow.operators.state import append_to_set, delete_rows, replace_rows, upsert_rows
-from reachflow.sources.stores import merge_touched_buckets, read_bucketed, scan_by_key, write_bucketed
+from reachflow.sources.stores import merge_touched_buckets, read_bucketed, read_keys, scan_by_key, write_bucketed
 
 EDGE_DDL = "followed_username string, follower_username string, tick bigint, present boolean"
 names = st.sampled_from(["a", "b", "c", "d"])
@@ -64,29 +63,36 @@ def test_upsert_replace_delete_and_sets(spark):
 
 
 def test_bucketed_merge_rewrites_only_touched_buckets(spark):
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
     table = spark.createDataFrame([(f"u{i}", i) for i in range(40)], "k string, v int")
-    write_bucketed(table, f"{root}/t", ["k"], 8)
-    before = {d: sorted(os.listdir(f"{root}/t/{d}")) for d in os.listdir(f"{root}/t") if d.startswith("bucket=")}
+    write_bucketed(table, path, ["k"], 8)
+    before = {b: set(read_bucketed(spark, path, only=[b]).inputFiles()) for b in range(8)}
     batch = spark.createDataFrame([("u3", 300), ("new", 7)], "k string, v int")
-    touched = merge_touched_buckets(spark, f"{root}/t", batch, ["k"], ["k"], 8,
-                                    lambda old, new: replace_rows(old, new, ["k"]), f"{root}/s1")
-    after = {d: sorted(os.listdir(f"{root}/t/{d}")) for d in os.listdir(f"{root}/t") if d.startswith("bucket=")}
-    untouched = [d for d in before if int(d.split("=")[1]) not in touched]
-    assert untouched and all(before[d] == after[d] for d in untouched)
-    merge_touched_buckets(spark, f"{root}/t", batch, ["k"], ["k"], 8,
-                          lambda old, new: replace_rows(old, new, ["k"]), f"{root}/s2")
-    got = {r["k"]: r["v"] for r in read_bucketed(spark, f"{root}/t").collect()}
-    assert len(got) == 41 and got["u3"] == 300 and got["new"] == 7 and got["u5"] == 5
+    for _ in range(2):  # a retried batch changes nothing
+        touched = merge_touched_buckets(spark, path, batch, ["k"], ["k"], 8, lambda old, new: replace_rows(old, new, ["k"]))
+        after = {b: set(read_bucketed(spark, path, only=[b]).inputFiles()) for b in range(8)}
+        assert 0 < len(touched) < 8 and all((before[b] == after[b]) == (b not in touched) for b in range(8))
+        got = {r["k"]: r["v"] for r in read_bucketed(spark, path).collect()}
+        assert len(got) == 41 and got["u3"] == 300 and got["new"] == 7 and got["u5"] == 5
 
 
 def test_a_bucket_that_loses_its_last_rows_becomes_empty(spark):
-    path = tempfile.mkdtemp()
-    write_bucketed(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), f"{path}/t", ["k"], 64)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write_bucketed(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path, ["k"], 64)
     gone = spark.createDataFrame([("a",)], "k string")
-    for attempt in range(2):  # a retried batch changes nothing
-        merge_touched_buckets(spark, f"{path}/t", gone, ["k"], ["k"], 64, lambda old, b: delete_rows(old, b, ["k"]), f"{path}/s")
-        assert rows_of(read_bucketed(spark, f"{path}/t"), ["k", "v"]) == [("b", 2)]
+    for _ in range(2):
+        merge_touched_buckets(spark, path, gone, ["k"], ["k"], 64, lambda old, b: delete_rows(old, b, ["k"]))
+        assert rows_of(read_bucketed(spark, path), ["k", "v"]) == [("b", 2)]
+
+
+def test_keyed_lookups_read_only_their_buckets(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    rows = [(f"u{i}", str(i), i) for i in range(60)] + [(None, "1", 99)]
+    write_bucketed(spark.createDataFrame(rows, "u string, p string, v int"), path, ["u", "p"], 16)
+    keys = spark.createDataFrame([("u7", "7"), ("u7", "7"), ("u7", "8"), (None, "1")], "u string, p string")
+    found = read_keys(spark, path, keys, ["u", "p"], 16, ["v"])
+    assert [r["v"] for r in found.collect()] == [7]
+    assert len({f.rpartition("/")[0] for f in found.inputFiles()}) <= 2 < len(read_bucketed(spark, path).inputFiles())
 
 
 def test_estimated_reach_within_bounds(spark):
