@@ -82,7 +82,7 @@ def _tree(leaves: DataFrame) -> DataFrame:
 
 
 def build_manifest(rows: DataFrame) -> DataFrame:
-    """The stored pages over rows with key, grp (the group, may be null), hash (of the row) and
+    """Linked pages over rows with key, grp (the group, may be null), hash (of the row) and
     claim (a hash to be tested). Groups are ordered by name, null first. Rows with equal keys
     are ordered by their hashes."""
     # a null group and each name have trees of their own; the empty name is the tree of the groups
@@ -95,9 +95,9 @@ def build_manifest(rows: DataFrame) -> DataFrame:
     leaf = F.lit(None).cast(leaves.schema["leaf"].dataType).alias("leaf")
     upper = _tree(roots.select(F.lit("").alias("tree"), "place", "size", "hash", leaf))
     places = roots.select("tree", F.lit("").alias("r_tree"), F.lit(0).alias("r_height"), F.expr(f"place div {PAGE_NODES}").alias("r_page"), (F.col("place") % PAGE_NODES).alias("r_place"))
-    lower = lower.join(places, "tree").withColumns({f"up_{c}": F.coalesce(f"up_{c}", f"r_{c}") for c in ("tree", "height", "page", "place")})
+    linked = lower.filter("last").drop("up_tree", "up_height", "up_page", "up_place").join(places.withColumnsRenamed({f"r_{c}": f"up_{c}" for c in ("tree", "height", "page", "place")}), "tree")
     columns = ["tree", "height", "page", "levels", "top", "nodes", "last", "up_tree", "up_height", "up_page", "up_place"]
-    return materialize(lower.select(columns).union(upper.select(columns)), "manifest")
+    return lower.filter("not last").select(columns).union(linked.select(columns)).union(upper.select(columns))
 
 
 #: What a leaf passes on its way through a page: its hash folded with the siblings of each level,
@@ -110,19 +110,21 @@ _THROUGH_PAGE = """aggregate(slice({page}.levels, 1, size({page}.levels) - 1),
         'at', cast(s.at div 3 as int)))"""
 
 CLIMB_SQL = """
-WITH RECURSIVE climb (key, leaf, subroot, folded, siblings, top, up_tree, up_height, up_page, up_place) AS (
-  SELECT key, leaf, subroot, step.hash, unhex(step.siblings), top, up_tree, up_height, up_page, up_place FROM (
-    SELECT n.leaf.key AS key, n.hash AS leaf, IF(last, top, CAST(NULL AS STRING)) AS subroot, top, up_tree, up_height, up_page, up_place,
+WITH RECURSIVE climb (key, leaf, subroot, folded, siblings, up_tree, up_height, up_page, up_place) AS (
+  SELECT key, leaf, subroot, unhex(step.hash), unhex(step.siblings), up_tree, up_height, up_page, up_place FROM (
+    SELECT n.leaf.key AS key, unhex(n.hash) AS leaf, IF(last, unhex(top), CAST(NULL AS BINARY)) AS subroot, up_tree, up_height, up_page, up_place,
            {first_step} AS step
     FROM {{pages}} p LATERAL VIEW explode(nodes) AS n WHERE p.tree <> '' AND p.height = 0)
   UNION ALL
-  SELECT key, leaf, subroot, step.hash, concat(siblings, unhex(step.siblings)), top, up_tree, up_height, up_page, up_place FROM (
-    SELECT c.key, c.leaf, coalesce(c.subroot, IF(p.last, p.top, CAST(NULL AS STRING))) AS subroot, c.siblings, p.top, p.up_tree, p.up_height, p.up_page, p.up_place,
+  SELECT key, leaf, subroot, unhex(step.hash), concat(siblings, unhex(step.siblings)), up_tree, up_height, up_page, up_place FROM (
+    SELECT c.key, c.leaf, coalesce(c.subroot, IF(p.last, unhex(p.top), CAST(NULL AS BINARY))) AS subroot, c.siblings, p.up_tree, p.up_height, p.up_page, p.up_place,
            {next_step} AS step
     FROM climb c JOIN {{upper}} p ON p.tree = c.up_tree AND p.height = c.up_height AND p.page = c.up_page)
 )
-SELECT key, leaf, subroot, top AS root, lower(hex(siblings)) AS siblings, folded AS folded_root, folded = top AS verified
-FROM climb WHERE up_tree IS NULL
+SELECT *, folded_root = root AS verified FROM (
+  SELECT key, lower(hex(leaf)) AS leaf, lower(hex(subroot)) AS subroot, (SELECT max(top) FROM {{upper}} WHERE tree = '' AND last) AS root,
+         lower(hex(siblings)) AS siblings, lower(hex(folded)) AS folded_root
+  FROM climb WHERE up_tree IS NULL)
 """
 
 
@@ -134,10 +136,10 @@ def prove(manifest: DataFrame) -> DataFrame:
     before = spark.conf.get(setting)
     spark.conf.set(setting, "-1")  # each leaf has a row at every step
     try:
-        upper = manifest.filter("tree = '' or height > 0").drop("nodes")
+        upper = materialize(manifest.filter("tree = '' or height > 0").drop("nodes"), "upper-pages")
         query = CLIMB_SQL.format(
             first_step=_THROUGH_PAGE.format(page="p", hash="n.leaf.claim", at=f"n.place % {PAGE_NODES}"),
-            next_step=_THROUGH_PAGE.format(page="p", hash="c.folded", at="c.up_place"),
+            next_step=_THROUGH_PAGE.format(page="p", hash="lower(hex(c.folded))", at="c.up_place"),
         )
         return materialize(spark.sql(query, pages=manifest, upper=upper), "proofs")
     finally:
