@@ -12,13 +12,13 @@ over such a place, and each different stretch of a batch is aligned once.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachflow.llm.stretches import byte_characters, cut_texts, json_memory, pieces_memory, text_batches
@@ -26,6 +26,8 @@ from reachflow.llm.tables import broadcast, materialize
 
 #: Pairs whose counts are sent to every executor, 12 bytes each. The others are joined.
 FREQUENT = 1 << 19
+#: Text that is aligned at a time, in bytes; its tables take some fifty times as much memory.
+BATCH_BYTES = 2 << 20
 
 
 def json_token_bytes(tokenizer: str) -> pa.Array:
@@ -109,9 +111,9 @@ class TextAligner:
         self.memory = json_memory(tokenizer, True), pieces_memory(model)
         self.bytes = bytes_a, bytes_b
 
-    def __call__(self, texts: list[bytes]) -> tuple[dict[str, pa.Array], pa.Table]:
-        """Columns n_a, n_b, n_groups, n_links and groups with one value for each text, and a
-        table of linked pairs: text, pair, links."""
+    def __call__(self, texts: list[bytes], describe: bool = True) -> tuple[dict[str, pa.Array], pa.Table]:
+        """Columns n_a, n_b, n_groups, n_links and (with ``describe``) groups with one value for
+        each text, and a table of linked pairs: text, pair, links."""
         words, starts = cut_texts(texts)
         distinct = words.dictionary.to_pylist()
         found = align(words.dictionary, *(m.ids(distinct) for m in self.memory), *self.bytes)
@@ -120,9 +122,10 @@ class TextAligner:
         good = np.bincount(text, ~found["same"].to_numpy()[place], len(texts)) == 0
         column = lambda name: np.where(good, np.bincount(text, found[name].to_numpy()[place], len(texts)), 0).astype(np.int64)
         out = {name: pa.array(column(name)) for name in ("n_a", "n_b", "n_groups", "n_links")}
-        groups = found["groups"].combine_chunks().take(words.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), groups), ";")
-        out["groups"] = pc.if_else(pa.array(good), joined, "")
+        if describe:
+            groups = found["groups"].combine_chunks().take(words.indices)
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), groups), ";")
+            out["groups"] = pc.if_else(pa.array(good), joined, "")
         # each stretch of a text once, with how often it occurs there
         once, times = np.unique((text * len(distinct) + place)[good[text]], return_counts=True)
         stretch = pa.array(once % max(len(distinct), 1))
@@ -139,8 +142,8 @@ def pair_counts(docs: DataFrame, aligner) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         add_up = lambda tables: pa.concat_tables(tables).group_by("pair").aggregate([("n", "sum")]).rename_columns(["pair", "n"])
-        for batch in text_batches(batches, "text"):
-            _, linked = aligner.value([t or b"" for t in batch.column("text").to_pylist()])
+        for batch in text_batches(batches, "text", BATCH_BYTES):
+            _, linked = aligner.value([t or b"" for t in batch.column("text").to_pylist()], describe=False)
             counts = linked.group_by("pair").aggregate([([], "count_all")]).rename_columns(["pair", "n"])
             held.append(counts)
             rows += len(counts)
@@ -168,7 +171,7 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.filter(F.lit(False) if least is None else size >= least)
 
 
-def align_documents(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
+def align_documents(docs: DataFrame, tokenizer: str, model: bytes, shorten: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Align two tokenizers over documents (doc_id, text).
 
     ``tokenizer`` is the content of a byte-level BPE tokenizer's JSON file (a), ``model`` that of
@@ -179,6 +182,9 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     each link, the number of documents that have its pair of ids linked). Null and empty texts,
     and texts that the tokens don't give back, have no tokens: zeros and an empty text. Repeated
     rows count as documents of their own.
+
+    The text of the groups is several times as long as the document. ``shorten`` is applied to
+    it before results are stored, for callers who need less of it.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -192,7 +198,7 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         known, values = frequent.value
-        for batch in text_batches(batches, "text"):
+        for batch in text_batches(batches, "text", BATCH_BYTES):
             out, linked = aligner.value([t or b"" for t in batch.column("text").to_pylist()])
             text, pair, links = (linked[c].to_numpy() for c in ("text", "pair", "links"))
             at = np.minimum(np.searchsorted(known, pair), max(len(known) - 1, 0))
@@ -210,7 +216,8 @@ def align_documents(docs: DataFrame, tokenizer: str, model: bytes) -> DataFrame:
             number += batch.num_rows
 
     columns = "n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
-    rows = materialize(texts.mapInArrow(run, f"row long, doc_id {kind}, {columns}, rare_pairs array<long>, rare_links array<long>"), "aligned")
+    rows = texts.mapInArrow(run, f"row long, doc_id {kind}, {columns}, rare_pairs array<long>, rare_links array<long>")
+    rows = materialize(rows.withColumn("groups", shorten(F.col("groups"))), "aligned")
     rare = rows.select("row", F.explode(F.arrays_zip("rare_pairs", "rare_links")).alias("x")).select("row", F.col("x.rare_pairs").alias("pair"), F.col("x.rare_links").alias("links"))
     more = rare.join(counts, "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("links"))).alias("more_best"), F.sum(F.col("links") * F.col("n")).alias("more_sum")

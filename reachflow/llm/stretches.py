@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 #: Text that is worked on at a time, in bytes.
 BATCH_BYTES = 4 << 20
 #: Stretches that a worker remembers before it starts afresh.
-CACHE_SIZE = 600_000
+CACHE_SIZE = 400_000
 
 _BLANK = np.isin(np.arange(256), [10, 32])
 _LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
