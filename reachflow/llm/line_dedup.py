@@ -65,8 +65,10 @@ def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
     slices = lines.groupBy("key_a", "key_b", "slice").agg(
         F.sum(F.col("first").cast("long")).alias("n"), F.min(F.struct("doc_id", "at")).alias("origin")
     )
-    common = slices.groupBy("key_a", "key_b").agg(F.sum("n").alias("n"), F.min("origin").alias("origin"))
-    dropped = lines.join(common.filter(F.col("n") >= min_docs), ["key_a", "key_b"])
+    # a line has at most SLICES rows here; each slice of its places is joined on its own
+    whole = Window.partitionBy("key_a", "key_b")
+    common = slices.withColumns({"n": F.sum("n").over(whole), "origin": F.min("origin").over(whole)})
+    dropped = lines.join(common.filter(F.col("n") >= min_docs), ["key_a", "key_b", "slice"])
     if keep_first:
         dropped = dropped.filter(~F.struct("doc_id", "at").eqNullSafe(F.col("origin")))
     words = (
@@ -87,7 +89,9 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, counts: bool = False) -> Dat
     """``docs`` with the lines that ``bitmaps`` drops removed from ``text``; a text that loses
     nothing is unchanged. With ``counts`` the result is doc_id, text, n_lines (before
     dropping) and n_dropped instead of the columns of ``docs``."""
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(bitmaps.select("doc_id", "keep"), "doc_id", "left")
+    # the bitmaps grow with the documents, so they are merged, never sent to every executor
+    bitmaps = bitmaps.select("doc_id", "keep").hint("merge")
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(bitmaps, "doc_id", "left")
     word = lambda i: F.coalesce(F.get(F.col("keep"), F.shiftright(i, 6)), F.lit(-1).cast("long"))
     stays = lambda line, i: F.getbit(word(i), F.pmod(i, F.lit(64))) == 1
     lines = _lines(F.col("doc.text"))
