@@ -115,7 +115,7 @@ def piece_ids(spark: SparkSession, data: str, tokenizers: str | None = None) ->
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> AttentionClassifier:
     """A quality model of the labelled documents that are not held out."""
-    return train_quality_model(docs.filter(_part(3) != 1).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id"))
+    return train_quality_model(docs.filter(_part(3) != 1), labels)
 
 
 def quality_scores(spark: SparkSession, data: str) -> DataFrame:
@@ -137,9 +137,9 @@ def aligned_tokens(spark: SparkSession, data: str, tokenizers: str | None = None
     """How the tokens of a byte-level and of a SentencePiece tokenizer correspond in every document
     (groups as a hash). ``tokenizers`` is the folder of both files (default: TOKENIZER_DIR)."""
     with open(_tokenizer_file(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file, open(_tokenizer_file(tokenizers, "piece_bpe_32k.model"), "rb") as model:
-        found = align_documents(read_table(spark, data, "documents"), file.read(), model.read())
-    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
+        digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+        found = align_documents(read_table(spark, data, "documents"), file.read(), model.read(), shorten=digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
 
 
 def dataset_manifest(spark: SparkSession, data: str) -> DataFrame:

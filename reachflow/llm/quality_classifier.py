@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from reachflow.llm.hashing import BLANK_SEPARATED, hash_words
 from reachflow.llm.tables import broadcast, keep_texts, list_column, map_texts
-from reachflow.llm.training import Adam, drawn_texts
+from reachflow.llm.training import Adam, drawn_by_labels
 
 PASSAGE = 1024  # bytes
 HIDDEN = 16
@@ -118,17 +118,17 @@ class AttentionClassifier:
         }
 
 
-def train_quality_model(labelled: DataFrame) -> AttentionClassifier:
-    """Learn from rows (text, quality) with quality 0 or 1: about SAMPLE_ROWS texts of each
-    label, each with all its passages. Both labels weigh the same. Without any labelled text
-    the model gives every document about one half."""
+def train_quality_model(docs: DataFrame, labels: DataFrame) -> AttentionClassifier:
+    """Learn from documents (doc_id, text) and labels (doc_id, quality) with quality 0 or 1: up to
+    SAMPLE_ROWS texts of each label, each with all its passages. Both labels weigh the same.
+    Without any labelled text the model gives every document about one half."""
 
     def work(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
         features, counts = passages(texts)
         bounds = np.concatenate([[0], np.cumsum(counts)]) * FEATURES
         return {"draw": batch.column("draw"), "label": batch.column("label"), "features": list_column(features.ravel(), bounds)}
 
-    drawn = drawn_texts(labelled.filter("quality in (0, 1)"), "quality", SAMPLE_ROWS)
+    drawn = drawn_by_labels(docs, labels.filter("quality in (0, 1)"), "quality", SAMPLE_ROWS)
     drawn = drawn.withColumn("label", drawn["label"].cast("int"))
     sample = map_texts(drawn, work, "draw long, label int, features array<float>").toArrow()
     model = AttentionClassifier()

@@ -22,6 +22,20 @@ def drawn_texts(docs: DataFrame, label: str, rows_per_label: int) -> DataFrame:
     return drawn.withColumn("place", place).filter(F.col("place") <= 2 * rows_per_label).drop("place")
 
 
+def drawn_by_labels(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int) -> DataFrame:
+    """Up to ``rows_per_label`` different texts of every label, as rows (text, label, draw), where
+    labels (doc_id, ``label``) are a table of their own. Those with the smallest hashes are drawn.
+    Only ids and hashes are joined; the texts of the drawn ids are fetched afterwards. Rows without
+    an id, a text or a label are left out, and copies of a text count as one."""
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter("length(text) > 0")
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    known = texts.select("doc_id", "draw").join(labels.select("doc_id", F.col(label).alias("label")).dropna(), "doc_id")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    drawn = known.groupBy("label", "draw").agg(F.min("doc_id").alias("doc_id")).withColumn("place", place)
+    drawn = drawn.filter(F.col("place") <= rows_per_label).drop("place")
+    return texts.join(F.broadcast(drawn), ["doc_id", "draw"]).dropDuplicates(["label", "draw"]).select("text", "label", "draw")
+
+
 def labelled_sample(docs: DataFrame, label: str, rows_per_label: int, max_bytes: int) -> list[tuple[bytes, object]]:
     """The texts of ``drawn_texts`` with their labels, each as a stretch of at most
     ``max_bytes`` from anywhere in it."""

@@ -76,7 +76,7 @@ def test_quality_held_out(spark, words):
     poor = lambda: words.text(150) + " " + "#*% ".join(words.text(60).split()) + " " + words.text(150)
     rows = [(i, poor() if i % 4 == 0 else words.text(360), int(i % 4 > 0), 0.5) for i in range(240)]
     frame = spark.createDataFrame([*rows, (900, None, None, 0.1), (901, "", None, 0.1)], "doc_id long, text string, quality int, score double")
-    model = train_quality_model(frame.filter("doc_id < 120"))
+    model = train_quality_model(frame.filter("doc_id < 120"), frame)
     score = {r.doc_id: r.score for r in score_quality(frame, model).collect()}
     assert np.mean([(score[i] >= 0.5) == bool(q) for i, _, q, _ in rows[120:]]) > 0.95
     assert len(score) == 242 and all(0 <= s <= 1 for s in score.values())
@@ -87,5 +87,8 @@ def test_quality_held_out(spark, words):
 
 def test_quality_is_learnt_from_whole_texts(spark, words):
     texts = [words.text(n) for n in (30, 3000, 5000, 100)]
-    model = train_quality_model(spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, quality int"))
+    # copies, repeated rows, and rows without a text, an id or a label don't change what is learnt
+    rows = [*enumerate(texts), (10, texts[2]), (0, texts[0]), (11, None), (None, "no id"), (12, "no label"), (13, "odd label")]
+    labels = [(0, 0), (1, 1), (2, 0), (3, 1), (10, 0), (11, 1), (12, None), (13, 7), (99, 1)]
+    model = train_quality_model(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, quality int"))
     assert np.allclose(model.mean, passages([t.encode() for t in texts])[0].mean(0), atol=1e-5)
