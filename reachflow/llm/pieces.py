@@ -57,12 +57,13 @@ class PieceCodec:
         if any(re.search(rf"[^{BLANK}]{BLANK}|\n|{_LETTER}(?!{_LETTER}|$)", p) for p in self.ids):
             raise ValueError("pieces that reach over the end of a word or a line are not supported")
         self.stretches = re.compile(rf"{BLANK}*{_MARK}*{_LETTER}+|{BLANK}*{_MARK}+|{BLANK}+|\n")
-        # how long the pieces are that end in the same two characters, longest first
+        # how long the pieces are that may end a text with these last three characters, longest first
         sizes: dict[str, set[int]] = {}
         for p in self.ids:
-            sizes.setdefault(p[-2:], {1}).add(len(p))
+            sizes.setdefault(p[-3:], {1, 2} if p[-2:] in self.ids else {1}).add(len(p))
         self.sizes = {end: sorted(n, reverse=True) for end, n in sizes.items()}
         self.known: dict[str, bytes] = {}
+        self.changed: set[str] = set()  # known stretches that do not decode to themselves
         self.pairs: dict[int, bool] = {}
 
     @classmethod
@@ -94,12 +95,12 @@ class PieceCodec:
 
     def encode_stretch(self, text: str) -> list[int]:
         """The ids of a text whose blanks are already written as BLANK."""
-        ids, sizes, longest, pairs, single = self.ids, self.sizes, self.longest, self.pairs, [1]
+        ids, sizes, longest, pairs, short = self.ids, self.sizes, self.longest, self.pairs, (2, 1)
         out: list[int] = []
         done = 0  # everything before is final
         starts, last = [0], [-1]  # by position from ``done`` on
         for end in range(1, len(text) + 1):
-            for size in sizes.get(text[end - 2 : end] if end > 1 else text[0], single):
+            for size in sizes.get(text[end - 3 : end], short) if end > 2 else short:
                 start = end - size
                 if start < done or (piece := ids.get(text[start:end])) is None:
                     continue
@@ -137,15 +138,25 @@ class PieceCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the model's own library gives them."""
+        return self.encode_checked(text)[0]
+
+    def encode_checked(self, text: str) -> tuple[np.ndarray, bool]:
+        """Ids of a text, and whether they decode to it. Each stretch is decoded when it is
+        first met; a text comes back if all its stretches do and it holds no BLANK of its own."""
         if not text:
-            return np.empty(0, np.int32)
+            return np.empty(0, np.int32), True
         stretches = self.stretches.findall(BLANK + text.replace(" ", BLANK))
         known = self.known
         if len(known) > CACHE_SIZE:
             known.clear()
-        for s in set(stretches).difference(known) if len(stretches) > 1 else stretches:
-            known[s] = np.array(self.encode_stretch(s), np.int32).tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32)
+            self.changed.clear()
+        for s in set(stretches).difference(known):
+            ids = self.encode_stretch(s)
+            known[s] = np.array(ids, np.int32).tobytes()
+            if b"".join(map(self.bytes.__getitem__, ids)) != s.replace(BLANK, " ").encode():
+                self.changed.add(s)
+        exact = BLANK not in text and self.changed.isdisjoint(stretches)
+        return np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32), exact
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of ids, as UTF-8."""
@@ -163,13 +174,13 @@ def encode_texts(docs: DataFrame, vocabulary: list[tuple[str, float, str]]) -> D
 
     def work(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
         codec = PieceCodec.of(shared.value)
-        ids = [codec.encode(t.decode("utf-8", "replace")) for t in texts]
+        ids, exact = zip(*(codec.encode_checked(t.decode("utf-8", "replace")) for t in texts), strict=True)
         sizes = [len(x) for x in ids]
         return {
             "doc_id": batch.column("doc_id"),
             "ids": list_column(np.concatenate(ids), np.cumsum([0, *sizes])),
             "n_tokens": pa.array(sizes, pa.int64()),
-            "exact": pa.array([codec.decode(x) == t for x, t in zip(ids, texts, strict=True)]),
+            "exact": pa.array(exact),
         }
 
     kind = docs.schema["doc_id"].dataType.simpleString()
