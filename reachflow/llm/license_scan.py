@@ -1,10 +1,12 @@
 """Finding licence notices by the places of their rare words.
 
 Each template is a run of words with phrases that it must contain. An index holds the
-words of every template that are rarest in the documents, with their positions. Where
-a text holds such words, each names the place where its template would begin; places
-named by enough of them are compared with the template word by word, and count if the
-mandatory phrases stand exactly where the template has them.
+rarest words of every such phrase, with their positions. Where a text holds such words,
+each names the place where its template would begin; places named by enough of them are
+read for the whole phrase. A notice counts if it has all its phrases in order and most of
+its other words. Between the phrases a few words may be added or missing, as in "and its
+associated documentation files", so each other word is looked for beside the phrases
+before and after it.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from reachflow.llm.tables import broadcast, map_texts
 class Template(NamedTuple):
     label: str
     text: str
-    phrases: tuple[str, ...]  # must match exactly; each occurs once in the text
+    phrases: tuple[str, ...]  # must match exactly; in order, each once in the text
 
 
 #: Short phrases whose every occurrence counts.
@@ -50,51 +52,73 @@ NOTICES = (
     Template("agpl", "licensed under the gnu affero general public license", ("affero general public license",)),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
              ("mozilla public license v 2 0",)),
+    Template("apache-2.0", "under the apache 2 0 license", ("apache 2 0 license",)),
+    Template("gpl-3.0", "gnu gpl v3", ("gnu gpl v3",)),
+    Template("gpl-2.0", "gnu gpl v2", ("gnu gpl v2",)),
     Template("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     Template("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
     Template("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 )
 
-#: Rare words looked up for each template, and the share of them that must name one place.
+#: Labels of the names that follow "SPDX-License-Identifier:" in source files.
+IDENTIFIERS = {
+    "apache 2 0": "apache-2.0", "mit": "mit", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "isc": "isc", "mpl 2 0": "mpl-2.0",
+    "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0", "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl", "unlicense": "unlicense",
+}
+TEMPLATES = (
+    *PHRASES,
+    *NOTICES,
+    *(Template(label, line, (line,)) for name, label in IDENTIFIERS.items() for line in [f"spdx license identifier {name}"]),
+)
+
+#: Rare words looked up for each phrase, and the share of them that must name one place.
 RARE_WORDS = 4
 LEAST_SHARE = 0.5
-#: The share of a notice's words that must match.
+#: The share of a notice's words that must match, and how many words may be added or missing
+#: between one phrase and the next.
 LEAST_MATCH = 0.6
+SLACK = 8
 
 
 def _hashes(text: str) -> np.ndarray:
     return hash_words([text.encode()], ALPHANUMERIC)[0]
 
 
+class _Phrase(NamedTuple):
+    at: int  # its first word's position in the template
+    words: np.ndarray
+    rare: np.ndarray  # positions in the template of its rarest words
+
+
 class _Pattern(NamedTuple):
     label: str
     base: bool
     words: np.ndarray
-    required: np.ndarray  # positions within mandatory phrases
-    rare: np.ndarray  # positions of the rarest words
+    phrases: list[_Phrase]
 
 
 def _patterns(rarity: dict[int, float]) -> list[_Pattern]:
     out = []
-    for template in (*PHRASES, *NOTICES):
+    for template in TEMPLATES:
         words = _hashes(template.text)
-        required: set[int] = set()
+        phrases = []
         for phrase in map(_hashes, template.phrases):
             at = next(i for i in range(len(words)) if np.array_equal(words[i : i + len(phrase)], phrase))
-            required |= set(range(at, at + len(phrase)))
-        by_rarity = sorted(required, key=lambda i: (-rarity[int(words[i])], i))
-        out.append(_Pattern(template.label, template in PHRASES, words, np.array(sorted(required)), np.array(by_rarity[:RARE_WORDS])))
+            by_rarity = sorted(range(at, at + len(phrase)), key=lambda i: (-rarity[int(words[i])], i))
+            phrases.append(_Phrase(at, phrase, np.array(by_rarity[:RARE_WORDS])))
+        out.append(_Pattern(template.label, template in PHRASES, words, phrases))
     return out
 
 
 class RareWordIndex:
-    """Postings (template, position) of the rarest words of each template."""
+    """Postings (phrase, position in its template) of the rarest words of each phrase."""
 
     def __init__(self, rarity: dict[int, float]):
         self.patterns = _patterns(rarity)
-        postings = sorted((int(p.words[i]), n, int(i)) for n, p in enumerate(self.patterns) for i in p.rare)
+        phrases = [phrase for pattern in self.patterns for phrase in pattern.phrases]
+        postings = sorted((int(p.words[i - p.at]), n, int(i)) for n, p in enumerate(phrases) for i in p.rare)
         self.words = np.array([w for w, _, _ in postings], np.uint64)
-        self.template = np.array([n for _, n, _ in postings])
+        self.phrase = np.array([n for _, n, _ in postings])
         self.position = np.array([i for _, _, i in postings])
 
     def matches(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -104,26 +128,65 @@ class RareWordIndex:
         each = last - first
         posting = np.repeat(first - np.cumsum(each) + each, each) + np.arange(each.sum())
         start = np.repeat(at, each) - self.position[posting]
-        text = np.repeat(np.searchsorted(bounds, at, "right") - 1, each)
-        places, votes = np.unique(np.stack([text, self.template[posting], start]), axis=1, return_counts=True)
-        found = []
+        places, votes = np.unique(np.stack([self.phrase[posting], start]), axis=1, return_counts=True)
+        found, n_phrase = [], 0
         for n, pattern in enumerate(self.patterns):
-            own = (places[1] == n) & (votes >= LEAST_SHARE * len(pattern.rare))
-            text, start = places[0, own], places[2, own]
-            where = start[:, None] + np.arange(len(pattern.words))
-            inside = (where >= bounds[text][:, None]) & (where < bounds[text + 1][:, None])
-            same = inside & (words[np.clip(where, 0, max(len(words) - 1, 0))] == pattern.words)
-            share = same.mean(1)
-            good = same[:, pattern.required].all(1) & (share >= LEAST_MATCH)
-            first = start + same.argmax(1) - bounds[text]
+            starts = []  # per phrase: where the template would begin
+            for phrase in pattern.phrases:
+                likely = places[1, (places[0] == n_phrase) & (votes >= LEAST_SHARE * len(phrase.rare))]
+                starts.append(likely[_same_words(words, bounds, likely + phrase.at, phrase.words)])
+                n_phrase += 1
+            text, first, share = _join_phrases(words, bounds, pattern, starts)
+            good = share >= LEAST_MATCH
             found.append(np.stack([text[good], np.full(good.sum(), n), first[good], share[good]]))
         out = np.concatenate(found, axis=1)
         return out[0].astype(int), out[1].astype(int), out[2].astype(int), out[3]
 
 
+def _same_words(words: np.ndarray, bounds: np.ndarray, at: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Whether the phrase stands at each place, within one text."""
+    inside = (at >= 0) & (at + len(phrase) <= len(words))
+    where = np.where(inside, at, 0)[:, None] + np.arange(len(phrase))
+    text = np.searchsorted(bounds, where[:, 0], "right")
+    inside &= np.searchsorted(bounds, where[:, -1], "right") == text
+    return inside & (words[np.minimum(where, max(len(words) - 1, 0))] == phrase).all(1) if len(words) else inside
+
+
+def _join_phrases(
+    words: np.ndarray, bounds: np.ndarray, pattern: _Pattern, starts: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first matching word and share of matching words wherever all phrases follow each other."""
+    chain = starts[0][None, :]
+    for before, phrase, here in zip(pattern.phrases, pattern.phrases[1:], starts[1:], strict=False):
+        if not len(here):
+            return np.empty(0, int), np.empty(0, int), np.empty(0)
+        # the place nearest to where the phrase before it says
+        right = np.searchsorted(here, chain[-1]).clip(max=len(here) - 1)
+        left = (right - 1).clip(min=0)
+        near = np.where(abs(here[left] - chain[-1]) <= abs(here[right] - chain[-1]), here[left], here[right])
+        text = np.searchsorted(bounds, chain[-1] + before.at, "right")
+        good = (abs(near - chain[-1]) <= SLACK) & (np.searchsorted(bounds, near + phrase.at, "right") == text)
+        good &= near + phrase.at >= chain[-1] + before.at + len(before.words)
+        chain = np.vstack([chain, near])[:, good]
+    text = np.searchsorted(bounds, chain[0] + pattern.phrases[0].at, "right") - 1
+    first = np.full(chain.shape[1], len(words))
+    matching = np.zeros(chain.shape[1])
+    after = np.searchsorted([p.at for p in pattern.phrases], np.arange(len(pattern.words)), "right")
+    for i, word in enumerate(pattern.words):
+        same = np.zeros(chain.shape[1], bool)
+        for k in {max(after[i] - 1, 0), min(after[i], len(chain) - 1)}:
+            where = chain[k] + i
+            hit = (where >= bounds[text]) & (where < bounds[text + 1])
+            hit[hit] = words[where[hit]] == word
+            first[hit] = np.minimum(first[hit], where[hit])
+            same |= hit
+        matching += same
+    return text, first - bounds[text], matching / len(pattern.words)
+
+
 def _word_rarity(docs: DataFrame) -> dict[int, float]:
     """Inverse document frequency of every word of the templates, over all documents."""
-    vocabulary = np.unique(np.concatenate([_hashes(t.text) for t in (*PHRASES, *NOTICES)]))
+    vocabulary = np.unique(np.concatenate([_hashes(t.text) for t in TEMPLATES]))
 
     def work(batch: pa.RecordBatch, texts: list[bytes]) -> dict:
         words, bounds = hash_words(texts, ALPHANUMERIC)

@@ -29,5 +29,23 @@ def test_phrases_and_notices(spark, words):
     assert labels[7] == {"apache-2.0"} and labels[8] == {"gpl", "gpl-3.0"} and labels[9] == set() and labels[10] == {"mit"} and labels[11] == set()
 
 
+def test_added_and_missing_words(spark, words):
+    """Notices that differ from their templates between the phrases, and short identifiers."""
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+    cases = [
+        (f"{grant} its associated documentation files", {"mit"}),
+        (f"{grant.replace('any person obtaining ', 'all who obtain ')} associated documentation files", {"mit"}),
+        (f"{grant} {words.text(9)} associated documentation files", set()),
+        (f"associated documentation files. {grant}", set()),
+        ("Licensed under the Apache-2.0 license", {"apache-2.0"}),
+        ("GNU GPL v3", {"gpl-3.0"}),
+        ("# SPDX-License-Identifier: BSD-3-Clause", {"bsd"}),
+        (grant, set()),
+        ("associated documentation files", set()),  # the notice must not reach over two texts
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: {n.label for n in r.notices} for r in scan_licenses(docs).collect()} == {i: x for i, (_, x) in enumerate(cases)}
+
+
 def test_no_documents(spark):
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
