@@ -12,7 +12,7 @@ replicating both sides into every window before a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachflow.functions.time import last_tick_start, shared_window_starts, window_bounds
@@ -21,6 +21,9 @@ from reachflow.settings import COMMENT, LIKE, PHOTO_UPLOAD, SLIDE_SECONDS, TICK_
 
 WINDOW = ["window_start", "window_end"]
 
+#: Windows that end within one span of so many ticks share a viewer's bitmap.
+SPAN_TICKS = 32
+
 #: Registers of an audience sketch, as a power of two.
 SKETCH_SIZE_LOG2 = 12
 
@@ -133,19 +136,71 @@ def all_seeds(pairs: DataFrame) -> DataFrame:
 def unique_reach(
     pairs: DataFrame, history: DataFrame, exact: bool = True, tick_seconds: int = TICK_SECONDS
 ) -> DataFrame:
-    """Distinct viewers per window and non-NULL tag (reach > 0).
-
-    Exact counting de-duplicates (window, tag, viewer) first, which Spark
-    shuffles on all three columns, so one huge brand audience is spread over
-    many tasks; the estimate uses mergeable sketches.
-    """
+    """Distinct viewers per window and non-NULL tag (reach > 0), exact or estimated."""
     seeds = all_seeds(pairs.where(F.col("tag").isNotNull()))
     return reach_counts(seeds, history, exact, tick_seconds)
 
 
 def reach_counts(seeds: DataFrame, history: DataFrame, exact: bool = True, tick_seconds: int = TICK_SECONDS) -> DataFrame:
-    """Reach per window and tag from distinct seeds, exact or estimated."""
-    return count_viewers(audience_of(seeds, history, tick_seconds), exact)
+    """Reach per window and tag from distinct seeds, exact or estimated.
+
+    Overlapping windows share most of their audience. The exact count therefore keeps one
+    row per brand and viewer with a bit for each window, instead of a row per window.
+    """
+    if not exact:
+        return count_viewers(audience_of(seeds, history, tick_seconds), exact)
+    return count_window_bits(audience_bitmaps(seeds, history, tick_seconds), tick_seconds)
+
+
+def audience_bitmaps(seeds: DataFrame, history: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """The viewers that follow a seed of a tag: one row per tag, viewer and span of ticks.
+
+    Bit i of ``windows`` is set if the viewer is reached in the window whose last tick is
+    number i of the span; ``length`` and ``tail`` (seconds from that tick's start to the
+    window's end) tell windows with the same last tick apart. Rows are merged by tag and
+    viewer before and after the shuffle, so one huge audience is spread over many tasks.
+    """
+    end = F.unix_seconds("window_end")
+    tick = F.floor((end - 1) / F.lit(tick_seconds)).cast("long")
+    key = ["tag", "length", "tail", "span"]
+    wanted = seeds.select(
+        "tag",
+        (end - F.unix_seconds("window_start")).alias("length"),
+        (end - tick * tick_seconds).alias("tail"),
+        F.floor(tick / F.lit(SPAN_TICKS)).alias("span"),
+        F.col("seed").alias("followed_username"),
+        _bit(F.pmod(tick, F.lit(SPAN_TICKS))).alias("_bits"),
+    ).groupBy(*key, "followed_username").agg(F.bit_or("_bits").alias("_bits"))
+
+    def place(time: str, missing: int) -> Column:
+        """Number within the span of the first tick that starts at or after ``time``."""
+        first = F.ceil(F.unix_seconds(time) / F.lit(tick_seconds)) - F.col("span") * SPAN_TICKS
+        return F.greatest(F.least(F.coalesce(first, F.lit(missing)), F.lit(SPAN_TICKS)), F.lit(0))
+
+    # the ticks of the span in which the follow existed: all before its end but not before its start
+    present = _bit(place("valid_to", SPAN_TICKS)) - _bit(place("valid_from", 0))
+    followed = wanted.join(history.select("followed_username", "follower_username", "valid_from", "valid_to"), "followed_username")
+    return (
+        followed.select(*key, F.col("follower_username").alias("viewer"), F.col("_bits").bitwiseAND(present).alias("windows"))
+        .where("windows != 0")
+        .groupBy(*key, "viewer")
+        .agg(F.bit_or("windows").alias("windows"))
+    )
+
+
+def count_window_bits(audience: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Distinct viewers per window and tag, from ``audience_bitmaps``."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(SPAN_TICKS - 1)), lambda i: F.col("windows").bitwiseAND(_bit(i)) != 0)
+    counted = audience.select("tag", "length", "tail", "span", F.explode(places).alias("_place"))
+    counted = counted.groupBy("tag", "length", "tail", "span", "_place").agg(F.count(F.lit(1)).alias("reach"))
+    end = (F.col("span") * SPAN_TICKS + F.col("_place")) * tick_seconds + F.col("tail")
+    return counted.select(
+        F.timestamp_seconds(end - F.col("length")).alias("window_start"), F.timestamp_seconds(end).alias("window_end"), "tag", "reach"
+    )
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
 def count_viewers(audience: DataFrame, exact: bool = True) -> DataFrame:
