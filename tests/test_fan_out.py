@@ -29,7 +29,7 @@ def popular_owner(spark):
     return TL.reaction_deltas(events), history
 
 
-@pytest.mark.parametrize(("fan_out", "who"), [(TL.fan_out_likes, "liker")])
+@pytest.mark.parametrize(("fan_out", "who"), [(TL.fan_out_likes, "liker"), (TL.fan_out_comments, "commenter")])
 @pytest.mark.parametrize("slice_items", [1, 256])
 def test_each_reaction_once_and_not_shuffled(spark, monkeypatch, fan_out, who, slice_items):
     monkeypatch.setattr(TL, "SLICE_ITEMS", slice_items)
