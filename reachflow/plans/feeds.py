@@ -62,8 +62,13 @@ def home_timelines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timeline_page(spark: SparkSession, root: str) -> DataFrame:
-    """The newest 20 rows of every home feed (stub rows count)."""
-    return reports.timeline_page(home_timelines(spark, root))
+    """The newest 20 rows of every home feed (stub rows count).
+
+    Rows are ranked by their keys alone; likes and comments are gathered for the page only.
+    """
+    stored, events, history = _timelines(spark, root), inputs.photo_events(spark, root), inputs.history(spark, root)
+    page = reports.timeline_page(TL.newest_feed_keys(stored, events, history))
+    return TL.feed_rows(page, stored, events, history)
 
 
 def feed_cards(spark: SparkSession, root: str) -> DataFrame:
