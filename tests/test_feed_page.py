@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import os
 import random
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from reachflow.operators import reports
 from reachflow.operators import timelines as TL
 from reachflow.operators.graph import edge_changes, follow_history
+from reachflow.plans import feeds
 from reachflow.sources.events import clean_events
 from tests.conftest import Log, at
 
@@ -55,3 +58,17 @@ def test_old_photos_are_not_looked_up(spark):
     events = clean_events(log.frame(spark), None, COLUMNS)
     empty = spark.createDataFrame([], TL.TIMELINE_SCHEMA)
     assert TL.newest_feed_keys(empty, events, follow_history(edges, edge_changes(events)), 2).count() == 18
+
+
+def below(plan: str, name: str) -> str:
+    """The steps of a plan that feed the first one with the name."""
+    lines = plan.split("\n")
+    start = next(i for i, line in enumerate(lines) if name in line)
+    depth = lines[start].index("- ")
+    return "\n".join(itertools.takewhile(lambda line: line.find("- ") > depth, lines[start + 1 :]))
+
+
+@pytest.mark.parametrize("job", [feeds.feed_cards], ids=lambda job: job.__name__)
+def test_ranking_carries_no_likes_or_comments(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list(" not in below(plan, "WindowGroupLimit")
