@@ -68,7 +68,7 @@ def below(plan: str, name: str) -> str:
     return "\n".join(itertools.takewhile(lambda line: line.find("- ") > depth, lines[start + 1 :]))
 
 
-@pytest.mark.parametrize("job", [feeds.feed_cards], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [feeds.feed_cards, feeds.feed_comments], ids=lambda job: job.__name__)
 def test_ranking_carries_no_likes_or_comments(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "collect_list(" not in below(plan, "WindowGroupLimit")
