@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from reachflow.operators import reach
 from reachflow.operators.reach import reach_counts
 
 UTC = dt.timezone.utc
@@ -43,3 +44,33 @@ def test_same_as_plain_count(spark, length, slide, tick):
         tick_seconds=tick,
     ).selectExpr("unix_seconds(window_start)", "unix_seconds(window_end)", "tag", "reach")
     assert {tuple(r[:3]): r[3] for r in found.collect()} == {k: len(v) for k, v in reached.items()}
+
+
+@pytest.fixture(scope="module")
+def star(spark):
+    """Made-up seeds of 40 windows: a star whom 300 users follow, some only for a while, and someone with ten followers."""
+    tick = 90
+    seeds = [(at(k * tick), at((k + 4) * tick), tag, who) for k in range(40) for tag in ("a", None) for who in ("star", "other")]
+    fans = [("star", f"u{i}", None if i % 3 else at(i % 20 * tick), at((20 + i % 20) * tick) if i % 5 == 0 else None) for i in range(300)]
+    few = [("other", f"u{i}", None, None) for i in range(295, 305)]
+    crowd = [(f"known{n}", f"v{i}", None, None) for n in range(7) for i in range(20)]
+    return (
+        spark.createDataFrame(seeds, "window_start timestamp, window_end timestamp, tag string, seed string"),
+        spark.createDataFrame(fans + few + crowd, "followed_username string, follower_username string, valid_from timestamp, valid_to timestamp"),
+    )
+
+
+def expected(star):
+    seeds, history = (df.collect() for df in star)
+    last = dt.timedelta(seconds=90)
+    return {
+        (s.window_start, s.tag, h.follower_username)
+        for s in seeds for h in history
+        if h.followed_username == s.seed and (h.valid_from is None or h.valid_from <= s.window_end - last)
+        and (h.valid_to is None or s.window_end - last < h.valid_to)
+    }
+
+
+def test_followers_of_popular_accounts_are_not_listed_to_count_them(star):
+    listed = reach._reached_by_others(*reach._by_popularity(*star, 90))
+    assert listed.count() < 100
