@@ -74,3 +74,12 @@ def expected(star):
 def test_followers_of_popular_accounts_are_not_listed_to_count_them(star):
     listed = reach._reached_by_others(*reach._by_popularity(*star, 90))
     assert listed.count() < 100
+
+
+def test_estimate_with_popular_accounts(star):
+    counts = {}
+    for start, tag, _ in expected(star):
+        counts[start, tag] = counts.get((start, tag), 0) + 1
+    found = {(r.window_start, r.tag): r.reach for r in reach_counts(*star, exact=False).collect()}
+    assert found.keys() == counts.keys()
+    assert all(abs(found[k] - n) <= 0.01 * n for k, n in counts.items())
