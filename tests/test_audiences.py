@@ -8,7 +8,7 @@ import random
 import pytest
 
 from reachflow.operators import reach
-from reachflow.operators.reach import reach_counts
+from reachflow.operators.reach import audience_of, reach_counts
 
 UTC = dt.timezone.utc
 
@@ -83,3 +83,9 @@ def test_estimate_with_popular_accounts(star):
     found = {(r.window_start, r.tag): r.reach for r in reach_counts(*star, exact=False).collect()}
     assert found.keys() == counts.keys()
     assert all(abs(found[k] - n) <= 0.01 * n for k, n in counts.items())
+
+
+def test_audience_lists_each_viewer_once(star):
+    rows = [(r.window_start, r.tag, r.viewer) for r in audience_of(*star).collect()]
+    assert len(rows) == len(set(rows))
+    assert set(rows) == expected(star)
