@@ -6,6 +6,7 @@ import pytest
 
 from reachflow.operators import timelines as TL
 from reachflow.operators.graph import edge_changes, follow_history
+from reachflow.plans.inputs import PHOTO_COLUMNS
 from reachflow.sources.events import clean_events
 from tests.conftest import Log, at
 
@@ -38,3 +39,23 @@ def test_each_reaction_once_and_not_shuffled(spark, monkeypatch, fan_out, who, s
     assert "Exchange" not in plan[: plan.index("Join")]
     expected = [(f"fan{i:02}", name) for i in range(30) for name in ("ann", "bob", "cat") if (i, name) != (0, "cat")]
     assert sorted((r["timeline_username"], r[who]) for r in fanned.collect()) == expected
+
+
+@pytest.mark.parametrize("slice_items", [1, 256])
+def test_feeds_are_not_shuffled(spark, monkeypatch, slice_items):
+    """Invented events: a stored row is completed, other rows are delivered where the photo lies."""
+    monkeypatch.setattr(TL, "SLICE_ITEMS", slice_items)
+    log = Log()
+    for i in range(5):
+        log.add(0, "follow", follower_username=f"fan{i}", followed_username="star")
+        log.add(100 * i, "photo-upload", username="star", tags="b")
+    log.add(500, "like", follower_username="ann", followed_username="star", photo_id=at(0))
+    events = clean_events(log.frame(spark), None, PHOTO_COLUMNS)
+    history = follow_history(spark.createDataFrame([], "followed_username string, follower_username string"), edge_changes(events))
+    stored = spark.createDataFrame([("fan0", at(0), "star", [], ["old"], None, None, None, None)], TL.TIMELINE_SCHEMA)
+    feeds = TL.home_timelines(stored, events, history)
+    plan = feeds._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("Join")]
+    got = {(r["timeline_username"], r["photo_id"]): (r["g_likes"], r["g_tags"]) for r in feeds.collect()}
+    assert feeds.count() == len(got) == 25
+    assert got["fan0", at(0)] == (["ann", "old"], "b") and got["fan1", at(0)] == (["ann"], "b") and got["fan1", at(100)] == ([], "b")
