@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachflow.operators import timelines as TL
 from reachflow.operators.graph import edge_changes, follow_history
@@ -59,3 +60,15 @@ def test_feeds_are_not_shuffled(spark, monkeypatch, slice_items):
     got = {(r["timeline_username"], r["photo_id"]): (r["g_likes"], r["g_tags"]) for r in feeds.collect()}
     assert feeds.count() == len(got) == 25
     assert got["fan0", at(0)] == (["ann", "old"], "b") and got["fan1", at(0)] == (["ann"], "b") and got["fan1", at(100)] == ([], "b")
+
+
+def test_live_upload_comes_first(spark):
+    """Invented events: the same photo in the archive and, with smaller coordinates, among live messages."""
+    log = Log().add(0, "follow", follower_username="fan", followed_username="star")
+    live = clean_events(log.add(0, "photo-upload", username="star", tags="live").frame(spark), None, PHOTO_COLUMNS)
+    old = Log().add(0, "like").add(0, "like").add(0, "photo-upload", username="star", tags="archived")
+    archived = clean_events(old.frame(spark), None, PHOTO_COLUMNS)
+    history = follow_history(spark.createDataFrame([], "followed_username string, follower_username string"), edge_changes(live))
+    events = archived.withColumn("live", F.lit(False)).unionByName(live.withColumn("live", F.lit(True)))
+    feeds = TL.home_timelines(spark.createDataFrame([], TL.TIMELINE_SCHEMA), events, history)
+    assert [(r["timeline_username"], r["g_tags"]) for r in feeds.collect()] == [("fan", "live")]
