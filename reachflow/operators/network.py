@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachflow.settings import PAGE_SIZE
-from reachflow.sources.tables import new_run_dir
+from reachflow.sources.tables import store
 
 #: Share of a score that goes on to the accounts a user follows.
 DAMPING = 0.85
@@ -25,14 +25,6 @@ BITS = 62
 TURNS_STORED = 5
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the shared folder and read back, so that a loop's plan doesn't grow
-    and a lost executor costs one round."""
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def influencer_rank(edges: DataFrame, error: float = 1e-3, most_rounds: int = 200) -> DataFrame:
     """Standing of every user (username, followers, score): users pass 85% of their score in equal
     parts to those they follow, and the rest evenly to all. Who follows nobody passes on
@@ -40,10 +32,11 @@ def influencer_rank(edges: DataFrame, error: float = 1e-3, most_rounds: int = 20
 
     Rounds go on until no score changes by more than ``error`` times the least possible score.
     Scaled up or down by ``error``, the scores then bound the exact ones from above and below,
-    so each lies within that share of the exact score.
+    so each lies within that share of the exact score. Every round reads the links by user
+    numbers, which are shorter than names.
     """
     names = ["followed_username", "follower_username"]
-    links = _stored(edges.select(*names).filter("followed_username <> follower_username"), "rank-links")
+    edges = store(edges.select(*names), "rank-edges")
     counted = F.col("followed_username") != F.col("follower_username")
     ends = edges.select(
         F.explode(F.array(
@@ -52,28 +45,32 @@ def influencer_rank(edges: DataFrame, error: float = 1e-3, most_rounds: int = 20
         )).alias("x")
     ).select("x.*")
     users = ends.groupBy("username").agg(F.sum("followers").alias("followers"), F.sum("follows").alias("follows"))
-    users = _stored(users, "rank-users")
+    users = store(users.withColumn("id", F.monotonically_increasing_id()), "rank-users")
     n = users.count()
     if n == 0:
         return users.select("username", "followers", F.lit(0.0).alias("score"))
-    state = users.withColumns({"score": F.lit(1.0 / n), "change": F.lit(1.0)})
+    links = edges.filter("followed_username <> follower_username")
+    for name, end in zip(names, ("followed", "follower")):
+        links = links.join(users.select(F.col("username").alias(name), F.col("id").alias(end)), name).drop(name)
+    links = store(links.select("followed", "follower"), "rank-links")
+    state = users.select("id", "follows", F.lit(1.0 / n).alias("score"))
     for _ in range(most_rounds):
         idle = state.agg(F.sum(F.when(F.col("follows") == 0, F.col("score")))).first()[0] or 0.0
-        shares = state.filter("follows > 0").select(F.col("username").alias("follower_username"), (F.col("score") / F.col("follows")).alias("share"))
-        received = links.join(shares, "follower_username").select(F.col("followed_username").alias("username"), "share")
+        shares = state.filter("follows > 0").select(F.col("id").alias("follower"), (F.col("score") / F.col("follows")).alias("share"))
+        received = links.join(shares, "follower").select(F.col("followed").alias("id"), "share")
         # each user's own row keeps those without followers
-        nothing = {c: F.lit(None).cast("long") for c in ("followers", "follows")} | {"score": F.lit(None).cast("double")}
-        own = state.select("username", F.lit(0.0).alias("share"), "followers", "follows", "score")
-        total = received.withColumns(nothing).union(own).groupBy("username").agg(
-            F.max("followers").alias("followers"), F.max("follows").alias("follows"), F.max("score").alias("before"), F.sum("share").alias("got")
+        nothing = {"follows": F.lit(None).cast("long"), "score": F.lit(None).cast("double")}
+        own = state.select("id", F.lit(0.0).alias("share"), "follows", "score")
+        total = received.withColumns(nothing).union(own).groupBy("id").agg(
+            F.max("follows").alias("follows"), F.max("score").alias("before"), F.sum("share").alias("got")
         )
         score = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.col("got")
-        state = _stored(total.select("username", "followers", "follows", score.alias("score"), F.abs(score - F.col("before")).alias("change")), "rank-round")
+        state = store(total.select("id", "follows", score.alias("score"), F.abs(score - F.col("before")).alias("change")), "rank-round")
         if state.agg(F.max("change")).first()[0] <= error * (1 - DAMPING) / n:
             break
     else:
         raise RuntimeError(f"scores still change after {most_rounds} rounds")
-    return state.select("username", "followers", "score")
+    return users.drop("follows").join(state, "id").select("username", "followers", "score")
 
 
 def follow_suggestions(edges: DataFrame, k: int = PAGE_SIZE, hub_slice: int = HUB_SLICE) -> DataFrame:
@@ -111,17 +108,17 @@ def campaign_influencers(uploaders: DataFrame, edges: DataFrame, k: int = PAGE_S
     """
     candidates = uploaders.select("tag", "username").dropna().distinct()
     followers = edges.select(F.col("followed_username").alias("username"), F.col("follower_username").alias("viewer"))
-    left = _stored(candidates.join(followers, "username").select("tag", "username", "viewer"), "campaign-audiences")
+    left = store(candidates.join(followers, "username").select("tag", "username", "viewer"), "campaign-audiences")
     chosen, before = [], None
     while not left.isEmpty():
-        picks = _stored(_choose(left, before, k, bits), "campaign-choices")
+        picks = store(_choose(left, before, k, bits), "campaign-choices")
         chosen.append(picks)
         # reach and number of choices so far; a tag that ran out of candidates or rounds is done
         before = picks.groupBy("tag").agg(F.max("rank").alias("done"), F.max("total_reach").alias("reached"), F.bool_or("open").alias("open"))
         before = before.filter((F.col("done") < k) & F.col("open")).select("tag", "done", "reached")
         going = left.join(before.select("tag"), "tag", "left_semi")
         covered = going.join(picks.select("tag", "username"), ["tag", "username"], "left_semi").select("tag", "viewer").distinct()
-        left = _stored(going.join(covered, ["tag", "viewer"], "left_anti").select("tag", "username", "viewer"), "campaign-audiences")
+        left = store(going.join(covered, ["tag", "viewer"], "left_anti").select("tag", "username", "viewer"), "campaign-audiences")
     if not chosen:
         return left.select("tag", F.lit(0).alias("rank"), "username", F.lit(0).cast("long").alias("added_reach"), F.lit(0).cast("long").alias("total_reach"))
     return reduce(DataFrame.union, chosen).select("tag", "rank", "username", "added_reach", "total_reach")
@@ -132,7 +129,7 @@ def _choose(left: DataFrame, before: DataFrame | None, k: int, bits: int) -> Dat
     and ``open``: whether the tag may have more."""
     by_gain = Window.partitionBy("tag").orderBy(F.desc("gain"), "username")
     gains = left.groupBy("tag", "username").agg(F.count("*").alias("gain"))
-    top = _stored(gains.withColumn("place", F.row_number().over(by_gain) - 1).filter(F.col("place") <= bits), "campaign-candidates")
+    top = store(gains.withColumn("place", F.row_number().over(by_gain) - 1).filter(F.col("place") <= bits), "campaign-candidates")
     # names in order, and the best of those who aren't compared
     compared = F.col("place") < bits
     tags = top.groupBy("tag").agg(
@@ -142,7 +139,7 @@ def _choose(left: DataFrame, before: DataFrame | None, k: int, bits: int) -> Dat
     place = Window.partitionBy("tag").orderBy("username")  # at most ``bits`` rows a tag
     bit = top.filter(compared).select("tag", "username", (F.row_number().over(place) - 1).alias("bit"))
     masks = left.join(bit, ["tag", "username"]).groupBy("tag", "viewer").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-    masks = _stored(masks.groupBy("tag", "mask").agg(F.count("*").alias("n")), "campaign-masks")
+    masks = store(masks.groupBy("tag", "mask").agg(F.count("*").alias("n")), "campaign-masks")
     step = "struct<bit:int,gain:bigint>"
     state = tags.select("tag", F.lit(0).cast("long").alias("taken"), F.array().cast(f"array<{step}>").alias("steps"))
     masks = masks.withColumnRenamed("tag", "of")
@@ -158,7 +155,7 @@ def _choose(left: DataFrame, before: DataFrame | None, k: int, bits: int) -> Dat
             F.when(F.isnull("x.gain"), F.col("x.steps")).otherwise(added).alias("steps"),
         )
         if turn % TURNS_STORED == 0 or turn == k:
-            state = _stored(state, "campaign-turn")
+            state = store(state, "campaign-turn")
             if state.filter(F.size("steps") == turn).isEmpty():
                 break
     return _standing(state.join(tags, "tag"), before, k)

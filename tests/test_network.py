@@ -126,3 +126,11 @@ def test_brand_rules(spark):
     frame = spark.createDataFrame([("t", 0, i, *u) for i, u in enumerate(uploads)], "msg_topic string, msg_partition int, msg_offset long, tags string, photo_link string")
     rows = brands.resolve_brands(frame, spark.createDataFrame(catalogue, "tag string, link string")).collect()
     assert [(r["brand"], r["matched_by"]) for r in sorted(rows, key=lambda r: r["msg_offset"])] == want
+
+
+def test_rank_passes_no_names_between_rounds(spark, monkeypatch):
+    kept, store = {}, network.store
+    monkeypatch.setattr(network, "store", lambda df, label: kept.update({label: dict(df.dtypes)}) or store(df, label))
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("a", "c")], "followed_username string, follower_username string")
+    assert {r.username for r in network.influencer_rank(edges).collect()} == {"a", "b", "c"}
+    assert "string" not in {*kept["rank-links"].values(), *kept["rank-round"].values()}
