@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
 
 from reachflow.operators import reach
 from reachflow.operators.reach import audience_of, reach_counts
+from reachflow.plans.reach import unique_reach
 
 UTC = dt.timezone.utc
 
@@ -89,3 +91,14 @@ def test_audience_lists_each_viewer_once(star):
     rows = [(r.window_start, r.tag, r.viewer) for r in audience_of(*star).collect()]
     assert len(rows) == len(set(rows))
     assert set(rows) == expected(star)
+
+
+def test_log_is_not_read_again_for_each_count(spark, data_root):
+    found = unique_reach(spark, os.path.join(data_root, "sf0.001"))
+    assert not [f for f in found.inputFiles() if "event_log" in f or "follow_edges" in f]
+
+
+def test_repeated_seeds_count_once(star):
+    seeds, history = star
+    once, twice = ({(r.window_start, r.tag): r.reach for r in reach_counts(s, history).collect()} for s in (seeds, seeds.union(seeds)))
+    assert once == twice
