@@ -66,14 +66,22 @@ def timeline_page(spark: SparkSession, root: str) -> DataFrame:
 
     Rows are ranked by their keys alone; likes and comments are gathered for the page only.
     """
-    stored, events, history = _timelines(spark, root), inputs.photo_events(spark, root), inputs.history(spark, root)
+    return _page(spark, root)
+
+
+def _page(spark: SparkSession, root: str, unused: tuple[str, ...] = ()) -> DataFrame:
+    """``timeline_page``, where the ``unused`` fields of events and stored feeds are not read, but null."""
+    events = inputs.photo_events(spark, root, [c for c in inputs.PHOTO_COLUMNS if c not in unused])
+    events = events.withColumns({c: F.lit(None).cast("string") for c in inputs.PHOTO_COLUMNS if c in unused})
+    stored, history = _timelines(spark, root), inputs.history(spark, root)
+    stored = stored.select([F.lit(None).cast(t).alias(c) if c in unused else F.col(c) for c, t in stored.dtypes])
     page = reports.timeline_page(TL.newest_feed_keys(stored, events, history))
     return TL.feed_rows(page, stored, events, history)
 
 
 def feed_cards(spark: SparkSession, root: str) -> DataFrame:
     """Cards of each feed page: rows with a photo link, like count and likers."""
-    return reports.feed_cards(timeline_page(spark, root))
+    return reports.feed_cards(_page(spark, root, ("text", "latitude", "longitude", "g_comments")))
 
 
 def feed_comments(spark: SparkSession, root: str) -> DataFrame:

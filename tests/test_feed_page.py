@@ -11,7 +11,7 @@ import pytest
 from reachflow.operators import reports
 from reachflow.operators import timelines as TL
 from reachflow.operators.graph import edge_changes, follow_history
-from reachflow.plans import feeds
+from reachflow.plans import feeds, inputs
 from reachflow.sources.events import clean_events
 from tests.conftest import Log, at
 
@@ -72,3 +72,11 @@ def below(plan: str, name: str) -> str:
 def test_ranking_carries_no_likes_or_comments(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "collect_list(" not in below(plan, "WindowGroupLimit")
+
+
+@pytest.mark.parametrize("job,unread", [(feeds.feed_cards, "text")], ids=["cards"])
+def test_only_what_is_shown_is_read(spark, data_root, monkeypatch, job, unread):
+    read, columns = inputs.photo_events, []
+    monkeypatch.setattr(inputs, "photo_events", lambda s, root, wanted=inputs.PHOTO_COLUMNS: columns.extend(wanted) or read(s, root, wanted))
+    job(spark, os.path.join(data_root, "sf0.001"))
+    assert columns and unread not in columns
