@@ -86,7 +86,7 @@ def feed_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_comments(spark: SparkSession, root: str) -> DataFrame:
     """One row per comment shown on the feed cards, in set order."""
-    return reports.feed_comments(timeline_page(spark, root))
+    return reports.feed_comments(_page(spark, root, ("tags", "latitude", "longitude", "g_likes")))
 
 
 def conform_posts_to_timeline(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,7 @@ def test_ranking_carries_no_likes_or_comments(spark, data_root, job):
     assert "collect_list(" not in below(plan, "WindowGroupLimit")
 
 
-@pytest.mark.parametrize("job,unread", [(feeds.feed_cards, "text")], ids=["cards"])
+@pytest.mark.parametrize("job,unread", [(feeds.feed_cards, "text"), (feeds.feed_comments, "latitude")], ids=["cards", "comments"])
 def test_only_what_is_shown_is_read(spark, data_root, monkeypatch, job, unread):
     read, columns = inputs.photo_events, []
     monkeypatch.setattr(inputs, "photo_events", lambda s, root, wanted=inputs.PHOTO_COLUMNS: columns.extend(wanted) or read(s, root, wanted))
