@@ -10,7 +10,7 @@ import pytest
 
 from reachflow.operators import reach
 from reachflow.operators.reach import audience_of, reach_counts
-from reachflow.plans.reach import unique_reach
+from reachflow.plans import reach as jobs
 
 UTC = dt.timezone.utc
 
@@ -93,8 +93,9 @@ def test_audience_lists_each_viewer_once(star):
     assert set(rows) == expected(star)
 
 
-def test_log_is_not_read_again_for_each_count(spark, data_root):
-    found = unique_reach(spark, os.path.join(data_root, "sf0.001"))
+@pytest.mark.parametrize("job", [jobs.unique_reach, jobs.brand_reach_approx], ids=lambda job: job.__name__)
+def test_log_is_not_read_again_for_each_count(spark, data_root, job):
+    found = job(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in found.inputFiles() if "event_log" in f or "follow_edges" in f]
 
 
