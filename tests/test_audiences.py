@@ -93,7 +93,7 @@ def test_audience_lists_each_viewer_once(star):
     assert set(rows) == expected(star)
 
 
-@pytest.mark.parametrize("job", [jobs.unique_reach, jobs.brand_reach_approx], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.unique_reach, jobs.brand_reach_approx, jobs.top_engagement_by_window], ids=lambda job: job.__name__)
 def test_log_is_not_read_again_for_each_count(spark, data_root, job):
     found = job(spark, os.path.join(data_root, "sf0.001"))
     assert not [f for f in found.inputFiles() if "event_log" in f or "follow_edges" in f]
